@@ -1,10 +1,29 @@
-"""Job names and the functions that run them, for the command line."""
+"""Job names and the functions that run them, for the command line and tests."""
 
 from __future__ import annotations
 
-from kedai.plans import baselines
+from kedai.plans import baselines, grab_reports
 
 JOBS = {
     "harmonize_grab": baselines.harmonize_grab,
     "grab_baseline": baselines.grab_baseline,
+    "dedupe_transactions": grab_reports.dedupe_transactions,
+    "valid_orders": grab_reports.valid_orders,
+    "value_counts": grab_reports.value_counts,
+    "category_status_crosstab": grab_reports.category_status_crosstab,
+    "duplicate_orders": grab_reports.duplicate_orders,
+    "zero_sales_anomalies": grab_reports.zero_sales_anomalies,
+    "reconcile_sales": grab_reports.reconcile_sales,
+    "adjustment_audit": grab_reports.adjustment_audit,
+    "grab_weekly_master": grab_reports.grab_weekly_master,
+    "master_stats": grab_reports.master_stats,
+    "latest_export": grab_reports.latest_export,
+    "monthly_summary": grab_reports.monthly_summary,
+    "account_wide": grab_reports.account_wide,
+    "scan_report_folder": grab_reports.scan_report_folder,
+    "scan_csv_exports": grab_reports.scan_csv_exports,
+    "parse_export_times": grab_reports.parse_export_times,
+    "add_calendar": grab_reports.add_calendar,
+    "brand_grab_master": grab_reports.brand_grab_master,
+    "publish_grab_sheet": grab_reports.publish_grab_sheet,
 }
