@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kedai.plans import baselines, grab_reports
+from kedai.plans import baselines, grab_reports, shopee_reports
 
 JOBS = {
     "harmonize_grab": baselines.harmonize_grab,
@@ -27,3 +27,16 @@ JOBS = {
     "brand_grab_master": grab_reports.brand_grab_master,
     "publish_grab_sheet": grab_reports.publish_grab_sheet,
 }
+
+JOBS.update({
+    "clean_money": shopee_reports.clean_money,
+    "clean_order_ids": shopee_reports.clean_order_ids,
+    "parse_indonesian_times": shopee_reports.parse_indonesian_times,
+    "shopee_net_sales": shopee_reports.shopee_net_sales,
+    "shopee_order_metrics": shopee_reports.shopee_order_metrics,
+    "attribute_files": shopee_reports.attribute_files,
+    "shopee_weekly_master": shopee_reports.shopee_weekly_master,
+    "shopee_baseline": shopee_reports.shopee_baseline,
+    "format_rupiah": shopee_reports.format_rupiah,
+    "new_order_ids": shopee_reports.new_order_ids,
+})
