@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from kedai.plans import baselines, grab_reports, shopee_reports
+from kedai.plans import roster_reports as _r
 
 JOBS = {
     "harmonize_grab": baselines.harmonize_grab,
@@ -40,3 +41,25 @@ JOBS.update({
     "format_rupiah": shopee_reports.format_rupiah,
     "new_order_ids": shopee_reports.new_order_ids,
 })
+
+JOBS.update({
+    "live_roster": _r.live_roster,
+    "filter_by_names": _r.filter_by_names,
+    "eligible_portals": _r.eligible_portals,
+    "preferred_account": _r.preferred_account,
+    "outlets_by_account": _r.outlets_by_account,
+    "list_outlets": _r.list_outlets,
+    "union_outlet_lists": _r.union_outlet_lists,
+    "normalize_keys": _r.normalize_keys,
+    "normalize_contacts": _r.normalize_contacts,
+    "add_partition_label": _r.add_partition_label,
+    "resolve_outlet_merchants": _r.resolve_outlet_merchants,
+    "lookup_owner": _r.lookup_owner,
+    "scan_ragged_csv": _r.scan_ragged_csv,
+    "merchants_for_manager": _r.merchants_for_manager,
+    "assign_staff": _r.assign_staff,
+    "pending_work": _r.pending_work,
+    "add_report_window": _r.add_report_window,
+    "normalize_dates": _r.normalize_dates,
+    "clean_money_variants": _r.clean_money_variants,
+})
