@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from kedai.plans import baselines, grab_reports, shopee_reports
+from kedai.plans import gofood_reports as _g
 from kedai.plans import roster_reports as _r
 
 JOBS = {
@@ -63,3 +64,17 @@ JOBS.update({
     "normalize_dates": _r.normalize_dates,
     "clean_money_variants": _r.clean_money_variants,
 })
+
+JOBS.update({
+    "daily_bookings": _g.daily_bookings,
+    "daily_cancellations": _g.daily_cancellations,
+    "period_comparison": _g.period_comparison,
+    "flatten_histograms": _g.flatten_histograms,
+    "period_metrics": _g.period_metrics,
+    "spread_total": _g.spread_total,
+    "store_totals": _g.store_totals,
+    "monthly_metrics": _g.monthly_metrics,
+    "gofood_daily_master": _g.gofood_daily_master,
+    "gofood_calendar_baseline": _g.gofood_calendar_baseline,
+    "store_daily_operations": _g.store_daily_operations,
+})
