@@ -5,6 +5,7 @@ from __future__ import annotations
 from kedai.plans import baselines, grab_reports, shopee_reports
 from kedai.plans import gofood_reports as _g
 from kedai.plans import roster_reports as _r
+from kedai.plans import warehouse_jobs as _w
 
 JOBS = {
     "harmonize_grab": baselines.harmonize_grab,
@@ -78,3 +79,15 @@ JOBS.update({
     "gofood_calendar_baseline": _g.gofood_calendar_baseline,
     "store_daily_operations": _g.store_daily_operations,
 })
+
+JOBS.update({
+    "stage_grab_orders": _w.stage_grab_orders,
+    "stage_shopee_orders": _w.stage_shopee_orders,
+    "sync_merchant_dim": _w.sync_merchant_dim,
+    "enrich_with_merchant": _w.enrich_with_merchant,
+    "grab_fact_rows": _w.grab_fact_rows,
+    "refresh_warehouse": _w.refresh_warehouse,
+    "fee_ratios": _w.fee_ratios,
+    "upsert_fact_replay": _w.upsert_fact_replay,
+    "cross_platform_monthly_sales": _w.cross_platform_monthly_sales,
+})

@@ -10,12 +10,18 @@ returns typed buckets, and everything after it is Spark SQL.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's helpers to Python workers by value, so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Metrics whose bucket value is the document count rather than a sum.
 COUNT_METRICS = ("orders", "cancellations")
 

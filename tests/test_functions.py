@@ -108,3 +108,21 @@ def test_text_keys(spark):
 
 def test_indonesian_long_date(spark):
     assert _one(spark, [dt.date(2027, 1, 10)], times.indonesian_long_date, "v date") == ["10 Januari 2027"]
+
+
+def test_fee_ratio_text(spark):
+    from decimal import Decimal
+
+    from kedai.operators.warehouse import fee_ratios
+    rows = [(Decimal("90000"), Decimal("-18000"), Decimal("20000"), Decimal("70000")),
+            (Decimal("80000"), Decimal("20500"), Decimal("20500"), Decimal("61500")),
+            (Decimal("90500"), Decimal("-17100"), Decimal("17100"), Decimal("73400")),
+            (Decimal("0"), Decimal("5"), None, Decimal("1")),
+            (None, Decimal("5"), Decimal("5"), Decimal("1")),
+            (Decimal("100"), None, Decimal("0"), Decimal("-0.001"))]
+    df = spark.createDataFrame(rows, "net_sales decimal(15,2), commission decimal(15,2), "
+                                     "ofd_fees decimal(15,2), revenue decimal(15,2)")
+    got = [(r.gmv_vs_ofd_commission, r.gmv_vs_ofd_fees, r.gmv_vs_revenue) for r in fee_ratios(df).collect()]
+    assert got == [("-20.00%", "22.22%", "77.78%"), ("25.63%", "25.63%", "76.88%"),
+                   ("-18.90%", "18.90%", "81.10%"), ("0%", "0%", "0%"), ("0%", "0%", "0%"),
+                   (None, "0.00%", "0.00%")]
