@@ -83,3 +83,113 @@ def baseline_wide(long: DataFrame, n_months: int, key_cols=("merchant", "aplikas
     return wide.select(
         F.col("merchant").alias("Merchant"), F.col("aplikasi").alias("Aplikasi"), *cells,
         F.col("avg_sales").alias("Rata-rata Omzet"), F.col("avg_orders").alias("Rata-rata Order"))
+
+
+COMBINED_COLUMNS = ("merchant", "aplikasi", "month_no", "sales", "orders", "avg_sales", "avg_orders")
+
+
+def combine_baselines(parts: list[DataFrame], n_months: int | None = None) -> DataFrame:
+    """Stack platform baselines aligned by month number, zero-filled to the widest N.
+
+    Each part has ``merchant``, ``aplikasi``, ``month_no``, ``sales``,
+    ``orders``, ``avg_sales``, ``avg_orders`` and optionally ``row_id``
+    (a merchant row identity when names can repeat, such as GoFood stores).
+    Averages are carried unchanged from the input rows.
+    """
+    shaped = []
+    for p in parts:
+        row_id = F.col("row_id") if "row_id" in p.columns else F.col("merchant")
+        shaped.append(p.select(row_id.cast("string").alias("row_id"), "merchant", "aplikasi",
+                               F.col("month_no").cast("int"), F.col("sales").cast("bigint"),
+                               F.col("orders").cast("bigint"), F.col("avg_sales").cast("double"),
+                               F.col("avg_orders").cast("bigint")))
+    stacked = shaped[0]
+    for s in shaped[1:]:
+        stacked = stacked.unionByName(s)
+    stacked = stacked.persist()
+    if n_months is None:
+        n_months = stacked.agg(F.max("month_no")).collect()[0][0] or 0
+    rows = stacked.groupBy("aplikasi", "row_id").agg(
+        F.first("merchant").alias("merchant"), F.first("avg_sales").alias("avg_sales"),
+        F.first("avg_orders").alias("avg_orders"))
+    grid = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(max(n_months, 1)))).alias("month_no"))
+    if n_months == 0:
+        grid = grid.limit(0)
+    cells = stacked.select("aplikasi", "row_id", "month_no", "sales", "orders")
+    out = grid.join(cells, ["aplikasi", "row_id", "month_no"], "left")
+    return out.select("row_id", "merchant", "aplikasi", F.col("month_no").cast("int"),
+                      F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
+                      F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+                      "avg_sales", "avg_orders")
+
+
+def platform_label(aplikasi: str = "aplikasi") -> Column:
+    """'grab', 'shopee' or 'go' from a platform label."""
+    a = F.lower(F.col(aplikasi))
+    return F.when(a.contains("grab"), "grab").when(a.contains("shopee"), "shopee").otherwise("go")
+
+
+PLATFORMS = ("grab", "shopee", "go")
+
+
+def platform_summary(combined: DataFrame, n_months: int) -> DataFrame:
+    """Per platform: merchant rows and platform-level monthly averages (half-even).
+
+    All three platforms appear, with zeros when absent.
+    """
+    n = max(n_months, 1)
+    per = combined.groupBy(platform_label().alias("platform")).agg(
+        F.count_distinct("aplikasi", "row_id").alias("merchants"), F.sum("sales").alias("s"),
+        F.sum("orders").alias("o"))
+    spark = combined.sparkSession
+    names = spark.createDataFrame([(p,) for p in PLATFORMS], "platform string")
+    out = names.join(per, "platform", "left")
+    return out.select("platform", F.coalesce("merchants", F.lit(0)).cast("bigint").alias("merchants"),
+                      F.coalesce(half_even_ratio(F.col("s"), n), F.lit(0)).cast("bigint").alias("avg_sales"),
+                      F.coalesce(half_even_ratio(F.col("o"), n), F.lit(0)).cast("bigint").alias("avg_orders"))
+
+
+def recompute_averages(wide: DataFrame, month_prefixes=("Omzet Bulan ke-", "Order Bulan ke-")) -> DataFrame:
+    """Recompute each wide baseline row's averages from its month cells.
+
+    Month columns are found by prefix; a missing or non-numeric cell counts
+    as 0.  Sales are truncated, orders rounded half to even, over N columns.
+    """
+    sales_cols = [c for c in wide.columns if c.startswith(month_prefixes[0])]
+    order_cols = [c for c in wide.columns if c.startswith(month_prefixes[1])]
+    n = max(len(sales_cols), 1)
+
+    def total(cols):
+        cells = [F.coalesce(F.col(f"`{c}`").cast("string").try_cast("decimal(38,6)"), F.lit(0)) for c in cols]
+        return F.aggregate(F.array(*cells), F.lit(0).cast("decimal(38,6)"), lambda acc, x: acc + x) \
+            if cells else F.lit(0)
+    return wide.withColumns({
+        "Rata-rata Omzet": truncated_ratio(total(sales_cols), n),
+        "Rata-rata Order": half_even_ratio(total(order_cols), n),
+    })
+
+
+def outlet_scorecard(combined: DataFrame, n_months: int, owners: DataFrame, report_date: Column) -> DataFrame:
+    """Per outlet: per-platform mean monthly sales and orders, totals before rounding, owner, date."""
+    n = float(max(n_months, 1))
+    p = platform_label()
+    agg = combined.groupBy(F.col("merchant").alias("outlet")).agg(*[
+        F.sum(F.when(p == plat, F.col(m)).otherwise(F.lit(0))).alias(f"{plat}_{m}_sum")
+        for plat in PLATFORMS for m in ("sales", "orders")])
+    means = {f"{plat}_{m}": F.col(f"{plat}_{m}_sum").cast("decimal(38,6)") / F.lit(n).cast("decimal(38,6)")
+             for plat in PLATFORMS for m in ("sales", "orders")}
+    total_sales = sum((means[f"{p}_sales"] for p in PLATFORMS), F.lit(0))
+    total_orders = sum((means[f"{p}_orders"] for p in PLATFORMS), F.lit(0))
+
+    def trunc(c):
+        return c.cast("bigint")
+
+    def half_even(c):
+        return F.bround(c, 0).cast("bigint")
+    out = agg.select("outlet", *[(trunc(means[k]) if k.endswith("sales") else half_even(means[k])).alias(k)
+                                 for k in means],
+                     trunc(total_sales).alias("total_sales"), half_even(total_orders).alias("total_orders"))
+    out = out.join(owners.withColumnRenamed("outlet", "outlet"), "outlet", "left")
+    return out.select("outlet", "grab_sales", "grab_orders", "shopee_sales", "shopee_orders", "go_sales",
+                      "go_orders", "total_sales", "total_orders", F.coalesce("owner", F.lit("-")).alias("owner"),
+                      report_date.alias("report_date"))

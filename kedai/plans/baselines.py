@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kedai.catalog import Tables
+from kedai.functions.times import indonesian_long_date
 from kedai.operators import baseline, grab
+from kedai.operators import roster as ro
 
 # The default three-month report range of a baseline run.
 RANGE_START, RANGE_END = "2026-02-01", "2026-04-30"
@@ -31,3 +36,75 @@ def grab_baseline_sheet(spark: SparkSession, root: str, start: str = RANGE_START
     long = grab_baseline(spark, root, start, end).persist()
     n = long.agg({"month_no": "max"}).collect()[0][0] or 0
     return baseline.baseline_wide(long, n)
+
+
+# Date the scorecard reports as its issue date.
+REPORT_AS_OF = "2027-01-10"
+
+
+def _platform_parts(spark: SparkSession, root: str) -> list[DataFrame]:
+    from kedai.plans import gofood_reports, shopee_reports
+    go = gofood_reports.gofood_calendar_baseline(spark, root).withColumn("row_id", F.col("store_id"))
+    return [grab_baseline(spark, root), shopee_reports.shopee_baseline(spark, root), go]
+
+
+def combined_baselines(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """The stacked baselines and their month count N (the widest platform's)."""
+    combined = baseline.combine_baselines(_platform_parts(spark, root)).persist()
+    n = combined.agg(F.max("month_no")).collect()[0][0] or 0
+    return combined, n
+
+
+def combine_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Grab, Shopee and GoFood baselines stacked, months aligned by number."""
+    combined, _ = combined_baselines(spark, root)
+    return combined.select(*baseline.COMBINED_COLUMNS)
+
+
+def platform_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform of the combined baseline: merchants and average monthly sales and orders."""
+    combined, n = combined_baselines(spark, root)
+    return baseline.platform_summary(combined, n)
+
+
+def combined_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The combined baseline in sheet layout."""
+    combined, n = combined_baselines(spark, root)
+    return baseline.baseline_wide(combined, n, key_cols=("row_id", "merchant", "aplikasi")).drop("row_id")
+
+
+def recompute_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Each combined row's averages recomputed from its month cells."""
+    wide = baseline.recompute_averages(combined_sheet(spark, root))
+    return wide.select(F.col("Aplikasi").alias("aplikasi"), F.col("Merchant").alias("merchant"),
+                       F.col("Rata-rata Omzet").alias("avg_sales"), F.col("Rata-rata Order").alias("avg_orders"))
+
+
+def outlet_scorecard(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Per outlet: platform averages, their totals, owner and an Indonesian report date."""
+    combined, n = combined_baselines(spark, root)
+    outlets = combined.select(F.col("merchant").alias("outlet")).distinct()
+    owners = ro.lookup_owner(outlets, Tables(spark, root).roster)
+    date = indonesian_long_date(F.lit(dt.date.fromisoformat(as_of)))
+    return baseline.outlet_scorecard(combined, n, owners, date)
+
+
+def baseline_report(spark: SparkSession, root: str) -> DataFrame:
+    """The full baseline report's main table: the combined baseline in sheet layout."""
+    return combined_sheet(spark, root)
+
+
+def write_baseline_report(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the per-platform baselines, combined table, platform summary and scorecard."""
+    outputs = {
+        "grab_baseline": grab_baseline(spark, root),
+        "combined": combined_sheet(spark, root),
+        "platform_summary": platform_summary(spark, root),
+        "outlet_scorecard": outlet_scorecard(spark, root),
+    }
+    paths = {}
+    for name, df in outputs.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        paths[name] = path
+    return paths

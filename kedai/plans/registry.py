@@ -91,3 +91,11 @@ JOBS.update({
     "upsert_fact_replay": _w.upsert_fact_replay,
     "cross_platform_monthly_sales": _w.cross_platform_monthly_sales,
 })
+
+JOBS.update({
+    "combine_baselines": baselines.combine_baselines,
+    "platform_summary": baselines.platform_summary,
+    "recompute_averages": baselines.recompute_averages,
+    "outlet_scorecard": baselines.outlet_scorecard,
+    "baseline_report": baselines.baseline_report,
+})
