@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from kedai.plans import baselines, grab_reports, shopee_reports
 from kedai.plans import gofood_reports as _g
+from kedai.plans import page_jobs as _p
 from kedai.plans import roster_reports as _r
 from kedai.plans import warehouse_jobs as _w
 
@@ -99,3 +100,9 @@ JOBS.update({
     "outlet_scorecard": baselines.outlet_scorecard,
     "baseline_report": baselines.baseline_report,
 })
+
+JOBS.update({
+    "flatten_grab_json": _p.flatten_grab_json,
+    "flatten_merchant_listings": _p.flatten_merchant_listings,
+    "flatten_report_listings": _p.flatten_report_listings,
+})
