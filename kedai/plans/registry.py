@@ -106,3 +106,7 @@ JOBS.update({
     "flatten_merchant_listings": _p.flatten_merchant_listings,
     "flatten_report_listings": _p.flatten_report_listings,
 })
+
+JOBS.update({
+    "wallet_master": _r.wallet_master,
+})

@@ -135,3 +135,13 @@ def clean_money_variants(spark: SparkSession, root: str) -> DataFrame:
     df = Tables(spark, root).grab_insights
     return df.select("source_file", "source_row", digits_number("net_sales_rp").alias("net_sales"),
                      digits_number("number_of_transactions").alias("transactions"))
+
+
+def wallet_master(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet rows of eligible brand portals, money cleaned, payment IDs filtered."""
+    from kedai.operators import wallet
+    t = Tables(spark, root)
+    m = wallet.wallet_master(t.wallet_rows, ro.eligible_portals(t.portals))
+    return m.select("portal", "sheet", "source_file", "source_row", "order_id", "amount", "order_amount",
+                    "commission", "net_income", "wallet_adjustment_amount", "ads_bill_amount",
+                    "actual_ads_deduction_amount")
