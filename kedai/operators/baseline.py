@@ -193,3 +193,28 @@ def outlet_scorecard(combined: DataFrame, n_months: int, owners: DataFrame, repo
     return out.select("outlet", "grab_sales", "grab_orders", "shopee_sales", "shopee_orders", "go_sales",
                       "go_orders", "total_sales", "total_orders", F.coalesce("owner", F.lit("-")).alias("owner"),
                       report_date.alias("report_date"))
+
+
+def update_baseline_rows(sheet: DataFrame, updates: DataFrame, key: str, order: str, n_months: int = 3):
+    """Write month values onto the first sheet row per key; never insert.
+
+    ``updates`` has ``key``, ``month_no``, ``sales`` and ``orders``; missing
+    months are written as 0 on matched rows.  Returns the updated sheet and
+    the update keys no sheet row has.
+    """
+    months = list(range(1, n_months + 1))
+    wide = updates.where(F.col("month_no").isin(months)).groupBy(key).pivot("month_no", months).agg(
+        F.first("sales").alias("sales"), F.first("orders").alias("orders"))
+    cells = {}
+    for i in months:
+        cells[f"sales_{i}"] = F.coalesce(F.col(f"{i}_sales"), F.lit(0)).cast("bigint")
+        cells[f"orders_{i}"] = F.coalesce(F.col(f"{i}_orders"), F.lit(0)).cast("bigint")
+    wide = wide.select(key, *[c.alias(n) for n, c in cells.items()])
+    first = sheet.groupBy(key).agg(F.min(order).alias("_first"))
+    marked = sheet.join(first, key, "left").withColumn("_is_first", F.col(order) == F.col("_first"))
+    out = marked.join(wide.withColumn("_hit", F.lit(True)), key, "left")
+    values = {n: F.when(F.col("_is_first") & F.col("_hit"), F.col(n)) for n in cells}
+    updated = out.select(*sheet.columns, *[v.alias(n) for n, v in values.items()],
+                         F.coalesce(F.col("_is_first") & F.col("_hit"), F.lit(False)).alias("updated"))
+    unmatched = wide.select(key).join(sheet.select(key).distinct(), key, "left_anti")
+    return updated, unmatched

@@ -282,3 +282,126 @@ def first_roster_row(roster: DataFrame, key: Column, cols: list[str]) -> DataFra
     """The first roster row (by source_row) per key, with ``cols``."""
     return roster.where(key.isNotNull()).groupBy(key.alias("key")).agg(
         F.min(F.struct("source_row", *cols)).alias("f")).select("key", *[F.col(f"f.{c}").alias(c) for c in cols])
+
+
+def outlet_label(outlet: str = "nama_outlet", branch=None) -> Column:
+    """'outlet_branch' with spaces as '_' (branch: cabang, else brand)."""
+    b = branch if branch is not None else F.coalesce(F.col("cabang"), F.col("brand"))
+    text = F.concat_ws(" ", F.trim(F.col(outlet)), F.trim(b))
+    return F.regexp_replace(text, " ", "_")
+
+
+def fan_out_accounts(ledger: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each account's export rows copied to every live Grab outlet of that account.
+
+    A ledger row belongs to the account of the roster row with its store ID;
+    it is then repeated once per outlet of the account, labelled
+    'outlet_branch'.  Both roster-derived sides are bounded by the roster and
+    broadcast after a size check, so the ledger is never shuffled.
+    """
+    live = live_grab(roster).select(F.trim("store_id").alias("store_id"), login_account().alias("account"),
+                                    "source_row", outlet_label().alias("label"))
+    store_account = live.groupBy("store_id").agg(F.min_by("account", "source_row").alias("account"))
+    outlets = live.select("account", "label").distinct()
+    sa = checked_broadcast(store_account)
+    ou = checked_broadcast(outlets)
+    rows = ledger.withColumn("store_id", F.trim("store_id"))
+    rows = rows.join(sa if sa is not None else store_account, "store_id")
+    return rows.join(ou if ou is not None else outlets, "account")
+
+
+def contact_key(email: str = "email", phone: str = "phone") -> Column:
+    """Normalised email when it holds '@', else the normalised phone."""
+    from kedai.functions.text import normalize_email, normalize_phone
+    e = F.trim(F.col(email))
+    return F.when(F.coalesce(e.contains("@"), F.lit(False)), normalize_email(email)) \
+        .otherwise(normalize_phone(phone))
+
+
+def store_directory(roster: DataFrame) -> DataFrame:
+    """Contact-keyed store directory of GoFood roster rows.
+
+    Store-ID cells are split on ',', ';', '/', '\\' and '|'.  Per contact key
+    (and per outlet-name key plus contact) the distinct store IDs are listed
+    in roster order, each with the branch of its first row; ``name`` is the
+    first non-empty outlet name.  Rows with a blank platform or status pass.
+    """
+    from kedai.functions.text import name_key
+    plat = lower_trim("aplikasi")
+    stat = lower_trim("status")
+    rows = roster.where((plat.isNull() | (plat == "") | (plat == "gofood"))
+                        & (stat.isNull() | (stat == "") | (stat == "live")))
+    rows = rows.select("source_row", contact_key().alias("contact"), F.trim("nama_outlet").alias("name"),
+                       name_key("nama_outlet").alias("nkey"), F.coalesce(F.trim("cabang"), F.lit("")).alias("cabang"),
+                       F.posexplode(F.split(F.coalesce(F.col("store_id"), F.lit("")), r"[,;/\\|]")).alias("pos", "id"))
+    rows = rows.withColumn("id", F.trim("id")).where(F.col("contact").isNotNull() & (F.col("contact") != ""))
+    ids = rows.where(F.col("id") != "")
+
+    def directory(kind: str, key: Column) -> DataFrame:
+        keyed = rows.withColumn("key", key).where(F.col("key").isNotNull())
+        names = keyed.where(F.col("name").isNotNull() & (F.col("name") != "")).groupBy("key").agg(
+            F.min_by("name", F.struct("source_row", "pos")).alias("name"))
+        firsts = ids.withColumn("key", key).where(F.col("key").isNotNull()).groupBy("key", "id").agg(
+            F.min(F.struct("source_row", "pos", "cabang")).alias("f"))
+        lists = firsts.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
+            F.col("f.source_row"), F.col("f.pos"), F.col("id"), F.col("f.cabang")))).alias("l"))
+        keys = keyed.select("key").distinct()
+        return keys.join(names, "key", "left").join(lists, "key", "left").select(
+            F.lit(kind).alias("kind"), "key", "name",
+            F.coalesce(F.transform("l", lambda x: F.struct(x["id"].alias("id"), x["cabang"].alias("cabang"))),
+                       F.array().cast("array<struct<id:string,cabang:string>>")).alias("store_ids"))
+    by_contact = directory("contact", F.col("contact"))
+    by_name = directory("name_contact", F.when(F.col("nkey") != "", F.concat_ws("|", "nkey", "contact")))
+    return by_contact.unionByName(by_name)
+
+
+def suffixes(c: Column, min_len: int = 1) -> Column:
+    """All suffixes of ``c`` at least ``min_len`` long."""
+    n = F.length(c)
+    return F.transform(F.sequence(F.lit(1), F.greatest(n - min_len + 1, F.lit(1))), lambda i: F.substring(c, i, 1 << 20))
+
+
+def match_contacts(requests: DataFrame, directory: DataFrame, order_col: str = "dir_row") -> DataFrame:
+    """Match request contacts to directory keys: exact key, else a suffix match either way.
+
+    ``requests`` has ``request_id`` and ``contact`` (normalised);
+    ``directory`` has ``key`` and ``order_col`` (directory order).  The
+    suffix match is two equi-joins on generated suffixes, never a pairwise
+    comparison.  Unmatched requests keep a null key.
+    """
+    req = requests.where(F.col("contact").isNotNull() & (F.col("contact") != ""))
+    d = directory.select("key", order_col)
+    exact = req.join(d, req["contact"] == d["key"]).select("request_id", "key", order_col, F.lit(1).alias("rank"))
+    req_sfx = req.select("request_id", F.explode(F.array_distinct(suffixes(F.col("contact")))).alias("sfx"))
+    dir_is_suffix = req_sfx.join(d, req_sfx["sfx"] == d["key"]).select("request_id", "key", order_col)
+    dir_sfx = d.select("key", order_col, F.explode(F.array_distinct(suffixes(F.col("key")))).alias("sfx"))
+    req_is_suffix = req.join(dir_sfx, req["contact"] == dir_sfx["sfx"]).select("request_id", "key", order_col)
+    suffix = dir_is_suffix.unionByName(req_is_suffix).withColumn("rank", F.lit(2))
+    best = exact.unionByName(suffix).groupBy("request_id").agg(
+        F.min(F.struct("rank", order_col, "key")).alias("b"))
+    return requests.join(best, "request_id", "left").select(
+        *requests.columns, F.col("b.key").alias("matched_key"),
+        F.when(F.col("b.rank") == 1, "exact").when(F.col("b.rank") == 2, "suffix").alias("match"))
+
+
+def expand_account_stores(roster: DataFrame) -> DataFrame:
+    """Each GoFood account (contact email) expanded to its stores.
+
+    An account's stores are the GoFood roster rows sharing its email; a row
+    naming a store ID expands to that store only.  The outlet name is the
+    branch unless blank or 'Tanpa Cabang', else the outlet name.  An account
+    without any store keeps its roster row with a null store.
+    """
+    go = live_gofood(roster).select("source_row", F.lower(F.trim("email")).alias("account"),
+                                    F.trim("store_id").alias("store_id"), "nama_outlet", "cabang")
+    stores = go.where(usable("store_id")).select(
+        "account", F.col("store_id").alias("listed_id"), F.col("nama_outlet").alias("listed_name"),
+        F.col("cabang").alias("listed_branch"))
+    j = go.join(stores, (go["account"] == stores["account"])
+                & (~usable("store_id") | (go["store_id"] == stores["listed_id"])), "left").drop(stores["account"])
+    branch = F.trim("listed_branch")
+    resolved = F.when(branch.isNotNull() & (branch != "") & (F.lower(branch) != "tanpa cabang"), branch) \
+        .otherwise(F.coalesce("listed_name", "nama_outlet"))
+    return j.select("source_row", "account", F.coalesce("listed_id", "store_id").alias("store_id"),
+                    F.when(F.col("listed_id").isNotNull(), resolved).otherwise(F.col("nama_outlet")).alias("outlet_name"),
+                    F.coalesce("listed_branch", "cabang").alias("cabang")).distinct()

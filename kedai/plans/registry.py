@@ -110,3 +110,20 @@ JOBS.update({
 JOBS.update({
     "wallet_master": _r.wallet_master,
 })
+
+JOBS.update({
+    "fan_out_accounts": _r.fan_out_accounts,
+    "store_directory": _r.store_directory,
+    "match_contacts": _r.match_contacts,
+    "expand_account_stores": _r.expand_account_stores,
+    "update_baseline_rows": _r.update_baseline_rows,
+})
+
+JOBS.update({
+    "duplicate_orders_preview": grab_reports.duplicate_orders_preview,
+    "date_rejects": _r.date_rejects,
+    "grab_staging_rejects": _w.grab_staging_rejects,
+    "unmatched_baseline_accounts": _r.unmatched_baseline_accounts,
+    "grab_sheet": grab_reports.grab_sheet,
+    "combined_sheet": baselines.combined_sheet,
+})

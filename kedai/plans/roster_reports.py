@@ -145,3 +145,55 @@ def wallet_master(spark: SparkSession, root: str) -> DataFrame:
     return m.select("portal", "sheet", "source_file", "source_row", "order_id", "amount", "order_amount",
                     "commission", "net_income", "wallet_adjustment_amount", "ads_bill_amount",
                     "actual_ads_deduction_amount")
+
+
+def fan_out_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's ledger rows copied to every outlet of the account."""
+    t = Tables(spark, root)
+    out = ro.fan_out_accounts(t.grab_ledger, t.roster)
+    return out.select("label", "account", "source_file", "source_row", "transaction_id", "long_order_id")
+
+
+def store_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Contact-keyed GoFood store directory."""
+    return ro.store_directory(Tables(spark, root).roster)
+
+
+def match_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Roster contacts of every platform matched to the GoFood store directory."""
+    t = Tables(spark, root)
+    directory = ro.store_directory(t.roster).where(F.col("kind") == "contact")
+    # Directory order: the roster order of each key's first store row.
+    first_rows = t.roster.select(ro.contact_key().alias("key"), "source_row").groupBy("key").agg(
+        F.min("source_row").alias("dir_row"))
+    directory = directory.join(first_rows, "key", "left")
+    requests = t.roster.select(F.col("source_row").alias("request_id"), ro.contact_key().alias("contact"))
+    return ro.match_contacts(requests, directory)
+
+
+def expand_account_stores(spark: SparkSession, root: str) -> DataFrame:
+    """GoFood accounts expanded to their stores."""
+    return ro.expand_account_stores(Tables(spark, root).roster)
+
+
+def update_baseline_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Three months of Grab sales and orders written onto the first sheet row per outlet."""
+    from kedai.operators.baseline import update_baseline_rows as _update
+    from kedai.plans import grab_reports
+    t = Tables(spark, root)
+    sheet = ro.live_grab(t.roster).select("source_row", ro.outlet_label().alias("account"), "nama_outlet")
+    updates = grab_reports.account_wide(spark, root).select(
+        "account", "month_no", F.col("sales").cast("bigint").alias("sales"), "orders")
+    updated, _ = _update(sheet, updates, "account", "source_row")
+    return updated
+
+
+def unmatched_baseline_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with monthly values but no baseline sheet row."""
+    from kedai.operators.baseline import update_baseline_rows as _update
+    from kedai.plans import grab_reports
+    t = Tables(spark, root)
+    sheet = ro.live_grab(t.roster).select("source_row", ro.outlet_label().alias("account"))
+    updates = grab_reports.account_wide(spark, root).select(
+        "account", "month_no", F.col("sales").cast("bigint").alias("sales"), "orders")
+    return _update(sheet, updates, "account", "source_row")[1]
