@@ -21,18 +21,13 @@ def _last_index(s: Column, ch: str) -> Column:
     return F.when(rev > 0, F.length(s) - rev + 1).otherwise(F.lit(0))
 
 
-def locale_money(c) -> Column:
-    """Mixed-locale money text to whole rupiah (bigint); unparsable gives 0.
+def money_chars(c) -> Column:
+    """Money text reduced to digits, '.', ',' and '-'."""
+    return F.regexp_replace(as_col(c), r"[^0-9.,\-]", "")
 
-    1. Keep only digits, '.', ',' and '-'; empty or a lone '-' gives 0.
-    2. With both separators, the one occurring last is the decimal mark: cut
-       at its first occurrence and delete the other separator.
-    3. With one kind and exactly three characters after its last occurrence,
-       the separators group thousands and are deleted.
-    4. With one kind otherwise it is a decimal mark; truncate toward zero.
-    5. Whatever still fails to parse gives 0.
-    """
-    s = F.regexp_replace(as_col(c), r"[^0-9.,\-]", "")
+
+def money_from_chars(s: Column) -> Column:
+    """Whole rupiah from text already reduced by :func:`money_chars` (rules 2-5)."""
     has_dot = F.instr(s, ".") > 0
     has_comma = F.instr(s, ",") > 0
     last_dot = _last_index(s, ".")
@@ -43,19 +38,46 @@ def locale_money(c) -> Column:
         last_dot > last_comma,
         F.regexp_replace(F.substring_index(s, ".", 1), ",", ""),
     ).otherwise(F.regexp_replace(F.substring_index(s, ",", 1), r"\.", ""))
-    one_sep = F.when(has_dot, F.lit(".")).otherwise(F.lit(","))
     last_one = F.when(has_dot, last_dot).otherwise(last_comma)
     grouped = (F.length(s) - last_one) == 3
-    one_text = F.when(grouped, F.regexp_replace(s, r"[.,]", "")).otherwise(
-        F.regexp_replace(s, ",", "."))
-    text = (F.when(both, both_text)
-            .when(has_dot | has_comma, one_text)
-            .otherwise(s))
-    number = text.try_cast(_WIDE)
-    whole = F.coalesce(number.try_cast("bigint"), F.lit(0).cast("bigint"))
+    # Only a lone decimal mark needs a decimal parse; every other branch is
+    # whole-number text and parses straight to bigint.
+    decimal_mark = ~both & (has_dot | has_comma) & ~grouped
+    whole_text = (F.when(both, both_text)
+                  .when(has_dot | has_comma, F.regexp_replace(s, r"[.,]", ""))
+                  .otherwise(s))
+    parsed = F.when(decimal_mark, F.regexp_replace(s, ",", ".").try_cast(_WIDE).try_cast("bigint")) \
+        .otherwise(whole_text.try_cast("bigint"))
+    whole = F.coalesce(parsed, F.lit(0).cast("bigint"))
     return F.when(s.isNull() | (s == "") | (s == "-"), F.lit(0).cast("bigint")).otherwise(whole)
 
 
+def locale_money(c) -> Column:
+    """Mixed-locale money text to whole rupiah (bigint); unparsable gives 0.
+
+    1. Keep only digits, '.', ',' and '-'; empty or a lone '-' gives 0.
+    2. With both separators, the one occurring last is the decimal mark: cut
+       at its first occurrence and delete the other separator.
+    3. With one kind and exactly three characters after its last occurrence,
+       the separators group thousands and are deleted.
+    4. With one kind otherwise it is a decimal mark; truncate toward zero.
+    5. Whatever still fails to parse gives 0.
+    """
+    return money_from_chars(money_chars(c))
+
+
+def with_locale_money(df: DataFrame, cols: list[str], keep_raw: dict[str, str] | None = None) -> DataFrame:
+    """Replace money columns by whole rupiah in two projections.
+
+    The character filter runs once per cell in the first projection; the
+    rules then read its result, so the regular expression is not repeated in
+    every branch of the rules.
+    """
+    tmp = {c: f"__chars_{c}" for c in cols}
+    staged = df.withColumns({t: money_chars(c) for c, t in tmp.items()})
+    return staged.withColumns({c: money_from_chars(F.col(t)) for c, t in tmp.items()}).drop(*tmp.values())
+
+
 def digits_number(c) -> Column:
     """Digits mode: remove every '.' and ',' and read a whole number, else 0.
 
@@ -85,7 +107,7 @@ def is_zero_or_blank(c) -> Column:
 
 def clean_money(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace each money column by whole rupiah per :func:`locale_money`."""
-    return df.withColumns({c: locale_money(c) for c in cols})
+    return with_locale_money(df, cols)
 
 
 def clean_money_variants(df: DataFrame, cols: list[str]) -> DataFrame:

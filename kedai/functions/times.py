@@ -60,14 +60,31 @@ def export_time(c) -> Column:
     return parse_first(c, EXPORT_FORMATS)
 
 
-def translate_months(c) -> Column:
-    """Replace Indonesian month tokens by English abbreviations."""
-    s = as_col(c)
+def _replace_all_tokens(s: Column) -> Column:
+    """Substring replacement of every month token, longest first, ignoring case."""
     for token in sorted(INDONESIAN_MONTHS, key=len, reverse=True):
         s = F.regexp_replace(s, f"(?i){token}", INDONESIAN_MONTHS[token])
     return s
 
 
+def translate_months(c) -> Column:
+    """Replace Indonesian month tokens by English abbreviations.
+
+    Text with no letters is left as is, and text whose only word is a known
+    token has that word mapped directly; both give exactly what replacing
+    every token as a substring (longest first, ignoring case) gives.  Other
+    text takes the full replacement.
+    """
+    s = as_col(c)
+    lookup = F.create_map(*[F.lit(x) for k, v in INDONESIAN_MONTHS.items() for x in (k.lower(), v)])
+    word = F.regexp_extract(s, "[A-Za-z]+", 0)
+    mapped = F.element_at(lookup, F.lower(word))
+    one_word = s.rlike("^[^A-Za-z]*[A-Za-z]+[^A-Za-z]*$")
+    return (F.when(~s.rlike("[A-Za-z]"), s)
+            .when(one_word & mapped.isNotNull(), F.regexp_replace(s, F.lit("[A-Za-z]+"), mapped))
+            .otherwise(_replace_all_tokens(s)))
+
+
 def indonesian_time(c) -> Column:
     """Shopee completion time ('07 Mei 2026 23:16' and fallbacks) to a timestamp."""
     return parse_first(translate_months(as_col(c)), INDONESIAN_FORMATS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kedai.functions.money import locale_money
+from kedai.functions.money import with_locale_money
 from kedai.functions.text import clean_order_id, file_name, is_earlier_output
 from kedai.functions.times import indonesian_time, render_or_keep
 
@@ -92,7 +92,7 @@ def shopee_weekly_master(orders: DataFrame, roster: DataFrame) -> DataFrame:
     files = usable_files(orders)
     owners = attribute_files(files, shopee_merchants(roster))
     rows = orders.join(owners, "source_file")
-    rows = rows.withColumns({c: locale_money(c) for c in SHOPEE_MONEY_COLUMNS})
+    rows = with_locale_money(rows, SHOPEE_MONEY_COLUMNS)
     order_id = clean_order_id("transaction_id")
     ts = indonesian_time("complete_time")
     metrics = order_metrics(F.col("transaction_amount"), F.col("food_original_price"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kedai.functions.money import locale_money
+from kedai.functions.money import with_locale_money
 from kedai.functions.text import is_plain_id
 from kedai.operators.shopee import file_prefixes
 
@@ -41,9 +41,11 @@ def wallet_master(rows: DataFrame, eligible: DataFrame) -> DataFrame:
     owners = attribute_wallet_files(rows, eligible)
     kept = rows.join(owners, "source_file").where(
         (F.col("sheet") != PAYMENT_SHEET) | is_plain_id("order_id"))
-    cleaned = {c: F.when(F.col("sheet").isin(*[s for s, cols in WALLET_SHEETS.items() if c in cols]),
-                         locale_money(c)).cast("bigint") for c in MONEY_COLUMNS}
-    return kept.withColumns(cleaned)
+    cleaned = with_locale_money(kept.withColumns({f"__m_{c}": F.col(c) for c in MONEY_COLUMNS}),
+                                [f"__m_{c}" for c in MONEY_COLUMNS])
+    return cleaned.withColumns({
+        c: F.when(F.col("sheet").isin(*[s for s, cols in WALLET_SHEETS.items() if c in cols]),
+                  F.col(f"__m_{c}")).cast("bigint") for c in MONEY_COLUMNS}).drop(*[f"__m_{c}" for c in MONEY_COLUMNS])
 
 
 def write_sheet_tables(master: DataFrame, out_dir: str) -> dict[str, str]:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kedai.functions.money import decimal_or_null, locale_money
+from kedai.functions.money import decimal_or_null, with_locale_money
 from kedai.functions.text import clean_order_id, is_earlier_output
 from kedai.functions.times import export_time, indonesian_time, iso_week_label, month_name_padded
 from kedai.operators.roster import login_account
@@ -57,7 +57,9 @@ def conform_grab(ledger: DataFrame) -> DataFrame:
 
 def conform_shopee(orders: DataFrame) -> DataFrame:
     """Landed Shopee order rows conformed to staging names and types, with ``_key``."""
-    money = {c: locale_money(c) for c in SHOPEE_MONEY_COLUMNS}
+    raw = raw_json(orders)
+    orders = with_locale_money(orders.withColumn("_raw", raw), SHOPEE_MONEY_COLUMNS)
+    money = {c: F.col(c) for c in SHOPEE_MONEY_COLUMNS}
     amount = money["transaction_amount"].cast(MONEY_15_2)
     commission = (amount * F.lit("0.25").cast("decimal(4,2)")).cast(MONEY_15_2)
     return orders.select(
@@ -68,7 +70,7 @@ def conform_shopee(orders: DataFrame) -> DataFrame:
                                       "merchant_voucher_subsidy", "food_voucher_subsidy", "transaction_amount"]],
         (money["food_original_price"] - money["item_discounts"]).cast(MONEY_15_2).alias("net_sales"),
         commission.alias("commission"), (amount - commission).cast(MONEY_15_2).alias("revenue"),
-        F.lit("").alias("move_to_oe_op"), raw_json(orders).alias("raw_metadata"),
+        F.lit("").alias("move_to_oe_op"), F.col("_raw").alias("raw_metadata"),
         F.col("landed_at").alias("ingested_at"))
 
 

@@ -21,7 +21,7 @@ def stage_grab_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def grab_staging_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Ledger rows quarantined from staging for a null or blank long order ID."""
-    return wh.rejects(wh.conform_grab(Tables(spark, root).grab_ledger))
+    return wh.rejects(wh.conform_grab(Tables(spark, root).grab_ledger)).drop("_key")
 
 
 def stage_shopee_orders(spark: SparkSession, root: str) -> DataFrame:
