@@ -102,14 +102,30 @@ def rejects(rows: DataFrame) -> DataFrame:
     return rows.where(~has_key())
 
 
-def stage_grab(ledger: DataFrame) -> DataFrame:
-    """The Grab staging table after every landed file, one row per long order ID."""
-    return collapse_batches(conform_grab(ledger), "long_order_id", GRAB_STAGE_COLUMNS, GRAB_UPDATES)
+def _without_raw(cols: list[str]) -> list[str]:
+    return [c for c in cols if c != "raw_metadata"]
 
 
-def stage_shopee(orders: DataFrame) -> DataFrame:
+def stage_grab(ledger: DataFrame, with_raw: bool = True) -> DataFrame:
+    """The Grab staging table after every landed file, one row per long order ID.
+
+    ``with_raw=False`` leaves out the raw-row JSON, for consumers (the fact
+    build) that do not read it; it is never computed or shuffled then.
+    """
+    rows = conform_grab(ledger)
+    if with_raw:
+        return collapse_batches(rows, "long_order_id", GRAB_STAGE_COLUMNS, GRAB_UPDATES)
+    return collapse_batches(rows.drop("raw_metadata"), "long_order_id", _without_raw(GRAB_STAGE_COLUMNS),
+                            _without_raw(GRAB_UPDATES))
+
+
+def stage_shopee(orders: DataFrame, with_raw: bool = True) -> DataFrame:
     """The Shopee staging table after every landed file, one row per order ID."""
-    return collapse_batches(conform_shopee(orders), "transaction_id", SHOPEE_STAGE_COLUMNS, SHOPEE_UPDATES)
+    rows = conform_shopee(orders)
+    if with_raw:
+        return collapse_batches(rows, "transaction_id", SHOPEE_STAGE_COLUMNS, SHOPEE_UPDATES)
+    return collapse_batches(rows.drop("raw_metadata"), "transaction_id", _without_raw(SHOPEE_STAGE_COLUMNS),
+                            _without_raw(SHOPEE_UPDATES))
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, key: str, updates: list[str]) -> DataFrame:

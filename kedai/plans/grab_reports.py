@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from kedai.catalog import Tables
 from kedai.functions import times
 from kedai.operators import audit, grab, masters, publish
 from kedai.operators.dedupe import dedupe_transactions as _dedupe
+from kedai.operators.dedupe import usable_transaction_id
 from kedai.operators.validity import GRAB_PROFILES, profile_condition
 from kedai.sources import reports
 
@@ -31,21 +30,23 @@ def dedupe_transactions(spark: SparkSession, root: str) -> DataFrame:
                    keep=["source_file", "source_row", "transaction_id", "long_order_id"])
 
 
+def _profiles_kept(df: DataFrame, profiles, id_col: str) -> DataFrame:
+    """One row per input row and profile that keeps it, from a single scan."""
+    kept = F.array_compact(F.array(*[F.when(profile_condition(p, id_col), F.lit(p)) for p in profiles]))
+    return df.select("*", F.explode(kept).alias("profile"))
+
+
 def valid_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Rows kept by each of the eight order-validity profiles."""
+    """Rows kept by each of the eight order-validity profiles (each table scanned once)."""
     t = Tables(spark, root)
-    ledger = t.grab_ledger
-    parts = [ledger.where(profile_condition(p, "long_order_id")).select(
-        F.lit(p).alias("profile"), "source_file", F.lit(None).cast("string").alias("sheet"), "source_row")
-        for p in GRAB_PROFILES]
-    shopee = t.shopee_orders
-    parts.append(shopee.where(profile_condition("shopee_baseline", "transaction_id")).select(
-        F.lit("shopee_baseline").alias("profile"), "source_file",
-        F.lit(None).cast("string").alias("sheet"), "source_row"))
-    wallet = t.wallet_rows.where(F.col("sheet") == "Order_Payment_Details")
-    parts.append(wallet.where(profile_condition("wallet", "order_id")).select(
-        F.lit("wallet").alias("profile"), "source_file", "sheet", "source_row"))
-    return reduce(DataFrame.unionByName, parts)
+    sheet_null = F.lit(None).cast("string").alias("sheet")
+    grab = _profiles_kept(t.grab_ledger, GRAB_PROFILES, "long_order_id").select(
+        "profile", "source_file", sheet_null, "source_row")
+    shopee = _profiles_kept(t.shopee_orders, ["shopee_baseline"], "transaction_id").select(
+        "profile", "source_file", sheet_null, "source_row")
+    wallet = _profiles_kept(t.wallet_rows.where(F.col("sheet") == "Order_Payment_Details"), ["wallet"],
+                            "order_id").select("profile", "source_file", "sheet", "source_row")
+    return grab.unionByName(shopee).unionByName(wallet)
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -90,10 +91,22 @@ def grab_weekly_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per report range of the Grab master: rows before and after dedupe, merchants, removed."""
-    before = reports.scan_report_folder(Tables(spark, root).grab_ledger).withColumn(
+    """Per report range of the Grab master: rows before and after dedupe, merchants, removed.
+
+    One pass: the dedupe groups are counted as they are formed, so the
+    ledger is scanned and shuffled once.
+    """
+    rows = reports.scan_report_folder(Tables(spark, root).grab_ledger).withColumn(
         "range", reports.report_range())
-    return audit.master_stats(before, grab_weekly_master(spark, root))
+    has_id = usable_transaction_id()
+    key = F.when(has_id, F.col("transaction_id")).otherwise(F.col("long_order_id"))
+    groups = rows.groupBy("range", has_id.alias("_has_id"), key.alias("_key")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("source_file", "source_row", "merchant")).alias("f"))
+    return groups.groupBy("range").agg(
+        F.sum("n").alias("rows_before"), F.count(F.lit(1)).alias("rows_after"),
+        F.count_distinct("f.merchant").alias("merchants")).select(
+        "range", "rows_before", "rows_after", "merchants",
+        (F.col("rows_before") - F.col("rows_after")).alias("removed"))
 
 
 def latest_export(spark: SparkSession, root: str) -> DataFrame:

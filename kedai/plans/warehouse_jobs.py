@@ -38,10 +38,11 @@ def enrich_with_merchant(spark: SparkSession, root: str) -> DataFrame:
     """Staged orders of both platforms with merchant attributes and fallbacks."""
     dim = sync_merchant_dim(spark, root)
     cols = ["platform", "external_id", "store_id", "merchant_id", "group_code", "outlet_name", "branch_name"]
-    g = wh.enrich_with_merchant(stage_grab_orders(spark, root), dim, "GrabFood").select(
+    t = Tables(spark, root)
+    g = wh.enrich_with_merchant(wh.stage_grab(t.grab_ledger, with_raw=False), dim, "GrabFood").select(
         "platform", F.col("long_order_id").alias("external_id"), "store_id",
         F.col("fact_merchant_id").alias("merchant_id"), "group_code", "outlet_name", "branch_name")
-    s = wh.enrich_with_merchant(stage_shopee_orders(spark, root), dim, "ShopeeFood").select(
+    s = wh.enrich_with_merchant(wh.stage_shopee(t.shopee_orders, with_raw=False), dim, "ShopeeFood").select(
         "platform", F.col("transaction_id").alias("external_id"), "store_id",
         F.col("fact_merchant_id").alias("merchant_id"), "group_code", "outlet_name", "branch_name")
     return g.unionByName(s).select(*cols)
@@ -49,12 +50,12 @@ def enrich_with_merchant(spark: SparkSession, root: str) -> DataFrame:
 
 def grab_fact_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per staged Grab order: recomputed net sales, OFD fees and revenue."""
-    return wh.grab_fact_rows(stage_grab_orders(spark, root))
+    return wh.grab_fact_rows(wh.stage_grab(Tables(spark, root).grab_ledger, with_raw=False))
 
 
 def _facts(spark: SparkSession, root: str, ledger: DataFrame, orders: DataFrame, as_of: str) -> DataFrame:
     dim = wh.sync_merchant_dim(None, Tables(spark, root).roster, as_of)
-    return wh.fact_rows(wh.stage_grab(ledger), wh.stage_shopee(orders), dim, as_of)
+    return wh.fact_rows(wh.stage_grab(ledger, with_raw=False), wh.stage_shopee(orders, with_raw=False), dim, as_of)
 
 
 def refresh_warehouse(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
