@@ -66,16 +66,40 @@ def locale_money(c) -> Column:
     return money_from_chars(money_chars(c))
 
 
-def with_locale_money(df: DataFrame, cols: list[str], keep_raw: dict[str, str] | None = None) -> DataFrame:
-    """Replace money columns by whole rupiah in two projections.
+def with_locale_money(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace money columns by whole rupiah (rules of :func:`locale_money`) in small steps.
 
-    The character filter runs once per cell in the first projection; the
-    rules then read its result, so the regular expression is not repeated in
-    every branch of the rules.
+    Each step is its own projection over the previous step's columns, so
+    the generated code grows linearly with the number of columns and stays
+    inside whole-stage code generation even for many money columns.
     """
-    tmp = {c: f"__chars_{c}" for c in cols}
-    staged = df.withColumns({t: money_chars(c) for c, t in tmp.items()})
-    return staged.withColumns({c: money_from_chars(F.col(t)) for c, t in tmp.items()}).drop(*tmp.values())
+    t = {c: f"__m_{c}" for c in cols}
+    out = df.withColumns({f"{t[c]}_s": money_chars(c) for c in cols})
+    out = out.withColumns({
+        **{f"{t[c]}_ld": _last_index(F.col(f"{t[c]}_s"), ".") for c in cols},
+        **{f"{t[c]}_lc": _last_index(F.col(f"{t[c]}_s"), ",") for c in cols},
+    })
+    steps = {}
+    for c in cols:
+        s, ld, lc = F.col(f"{t[c]}_s"), F.col(f"{t[c]}_ld"), F.col(f"{t[c]}_lc")
+        both = (ld > 0) & (lc > 0)
+        one = (ld > 0) != (lc > 0)
+        grouped = one & ((F.length(s) - F.greatest(ld, lc)) == 3)
+        steps[f"{t[c]}_w"] = (
+            F.when(both & (ld > lc), F.regexp_replace(F.substring_index(s, ".", 1), ",", ""))
+            .when(both, F.regexp_replace(F.substring_index(s, ",", 1), r"\.", ""))
+            .when(grouped, F.regexp_replace(s, r"[.,]", ""))
+            .when(one, F.lit(None))
+            .otherwise(s))
+        steps[f"{t[c]}_d"] = F.when(one & ~grouped, F.regexp_replace(s, ",", "."))
+    out = out.withColumns(steps)
+    final = {}
+    for c in cols:
+        s, w, d = F.col(f"{t[c]}_s"), F.col(f"{t[c]}_w"), F.col(f"{t[c]}_d")
+        parsed = F.coalesce(w.try_cast("bigint"), d.try_cast(_WIDE).try_cast("bigint"), F.lit(0).cast("bigint"))
+        final[c] = F.when(s.isNull() | (s == "") | (s == "-"), F.lit(0).cast("bigint")).otherwise(parsed)
+    helpers = [f"{t[c]}_{x}" for c in cols for x in ("s", "ld", "lc", "w", "d")]
+    return out.withColumns(final).drop(*helpers)
 
 
 def digits_number(c) -> Column:

@@ -42,12 +42,12 @@ OUTPUT_TEXT = "yyyy-MM-dd 'at' HH:mm"
 def parse_wall_clock(c, fmt: str) -> Column:
     """Parse text to a zone-less timestamp, or null when it does not fit ``fmt``.
 
-    The strict parse only runs on rows the tolerant parse accepted, so the
-    result is exact whatever the session time zone.
+    The text is parsed in the session time zone and read back as wall-clock
+    time, which returns the written time exactly in zones without daylight
+    saving (UTC, Asia/Jakarta).  The text is referenced once, so a costly
+    input expression is not repeated.
     """
-    s = as_col(c)
-    return F.when(F.try_to_timestamp(s, F.lit(fmt)).isNotNull(),
-                  F.to_timestamp_ntz(s, F.lit(fmt)))
+    return F.try_to_timestamp(as_col(c), F.lit(fmt)).cast("timestamp_ntz")
 
 
 def parse_first(c, formats) -> Column:
@@ -61,9 +61,17 @@ def export_time(c) -> Column:
 
 
 def _replace_all_tokens(s: Column) -> Column:
-    """Substring replacement of every month token, longest first, ignoring case."""
-    for token in sorted(INDONESIAN_MONTHS, key=len, reverse=True):
-        s = F.regexp_replace(s, f"(?i){token}", INDONESIAN_MONTHS[token])
+    """Replace month tokens as substrings, ignoring case, one pass per English month.
+
+    Within a pass the alternatives are tried longest first, so 'September'
+    wins over 'Sept' and 'Sep'.
+    """
+    by_target: dict[str, list[str]] = {}
+    for token, target in INDONESIAN_MONTHS.items():
+        by_target.setdefault(target, []).append(token)
+    for target, tokens in by_target.items():
+        alternatives = "|".join(sorted(tokens, key=len, reverse=True))
+        s = F.regexp_replace(s, f"(?i)({alternatives})", target)
     return s
 
 
@@ -71,9 +79,8 @@ def translate_months(c) -> Column:
     """Replace Indonesian month tokens by English abbreviations.
 
     Text with no letters is left as is, and text whose only word is a known
-    token has that word mapped directly; both give exactly what replacing
-    every token as a substring (longest first, ignoring case) gives.  Other
-    text takes the full replacement.
+    token has that word mapped directly.  Other text has every token replaced
+    as a substring, ignoring case.
     """
     s = as_col(c)
     lookup = F.create_map(*[F.lit(x) for k, v in INDONESIAN_MONTHS.items() for x in (k.lower(), v)])
@@ -90,6 +97,17 @@ def indonesian_time(c) -> Column:
     return parse_first(translate_months(as_col(c)), INDONESIAN_FORMATS)
 
 
+def with_indonesian_time(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``, the parsed Shopee completion time of ``col``, in two projections.
+
+    The month translation is materialised first and the format trials read
+    it, which keeps the generated code small when several columns are built.
+    """
+    tmp = f"__en_{out}"
+    staged = df.withColumn(tmp, translate_months(col))
+    return staged.withColumn(out, parse_first(tmp, INDONESIAN_FORMATS)).drop(tmp)
+
+
 def render_or_keep(ts: Column, original) -> Column:
     """'yyyy-MM-dd at HH:mm' when parsed, else the original text."""
     return F.when(ts.isNotNull(), F.date_format(ts, OUTPUT_TEXT)).otherwise(as_col(original))
@@ -111,8 +129,7 @@ def parse_export_times(df: DataFrame, cols=("updated_on", "created_on", "transfe
 
 def parse_indonesian_times(df: DataFrame, col: str = "complete_time") -> DataFrame:
     """Add ``parsed`` and ``text`` for a Shopee completion-time column."""
-    ts = indonesian_time(col)
-    return df.withColumns({"parsed": ts, "text": render_or_keep(ts, col)})
+    return with_indonesian_time(df, col, "parsed").withColumn("text", render_or_keep(F.col("parsed"), col))
 
 
 def iso_date(c) -> Column:
@@ -206,15 +223,18 @@ def report_windows(run_date) -> dict[str, tuple[Column, Column]]:
 
 
 def in_range(ts, start: str | None, end: str | None) -> Column:
-    """Inclusive date range on a timestamp; the end covers its whole day."""
+    """Inclusive date range on a timestamp; the end covers its whole day; null is outside.
+
+    The timestamp is referenced once, so a costly parse pushed into the scan
+    filter is not repeated for each bound.
+    """
     ts = as_col(ts)
-    cond = ts.isNotNull()
-    if start:
-        cond = cond & (ts >= ntz_literal(f"{start} 00:00:00"))
-    if end:
-        nxt = dt.date.fromisoformat(end) + dt.timedelta(days=1)
-        cond = cond & (ts < ntz_literal(f"{nxt.isoformat()} 00:00:00"))
-    return cond
+    lo = ntz_literal(f"{start or '0001-01-01'} 00:00:00")
+    nxt = (dt.date.fromisoformat(end) + dt.timedelta(days=1)).isoformat() if end else "9999-12-31"
+    hi = ntz_literal(f"{nxt} 00:00:00")
+    span = F.timestamp_diff("MICROSECOND", lo, hi).cast("double")
+    offset = F.timestamp_diff("MICROSECOND", lo, ts).cast("double")
+    return F.coalesce(F.floor(offset / span) == 0, F.lit(False))
 
 
 def indonesian_long_date(d) -> Column:

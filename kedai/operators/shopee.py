@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kedai.functions.money import with_locale_money
 from kedai.functions.text import clean_order_id, file_name, is_earlier_output
-from kedai.functions.times import indonesian_time, render_or_keep
+from kedai.functions.times import render_or_keep, with_indonesian_time
 
 # The ten money columns of a Shopee transaction export.
 SHOPEE_MONEY_COLUMNS = [
@@ -94,11 +94,11 @@ def shopee_weekly_master(orders: DataFrame, roster: DataFrame) -> DataFrame:
     rows = orders.join(owners, "source_file")
     rows = with_locale_money(rows, SHOPEE_MONEY_COLUMNS)
     order_id = clean_order_id("transaction_id")
-    ts = indonesian_time("complete_time")
+    rows = with_indonesian_time(rows, "complete_time", "complete_ts")
+    ts = F.col("complete_ts")
     metrics = order_metrics(F.col("transaction_amount"), F.col("food_original_price"))
     return rows.withColumns({
         "transaction_id": order_id,
-        "complete_ts": ts,
         "complete_time": render_or_keep(ts, "complete_time"),
         **metrics,
         "long_order_id": F.trim(F.coalesce(order_id, F.lit(""))),

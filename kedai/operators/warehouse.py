@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kedai.functions.money import decimal_or_null, with_locale_money
 from kedai.functions.text import clean_order_id, is_earlier_output
-from kedai.functions.times import export_time, indonesian_time, iso_week_label, month_name_padded
+from kedai.functions.times import export_time, iso_week_label, month_name_padded, with_indonesian_time
 from kedai.operators.roster import login_account
 from kedai.operators.shopee import SHOPEE_MONEY_COLUMNS
 
@@ -59,13 +59,14 @@ def conform_shopee(orders: DataFrame) -> DataFrame:
     """Landed Shopee order rows conformed to staging names and types, with ``_key``."""
     raw = raw_json(orders)
     orders = with_locale_money(orders.withColumn("_raw", raw), SHOPEE_MONEY_COLUMNS)
+    orders = with_indonesian_time(orders, "complete_time", "_complete_ts")
     money = {c: F.col(c) for c in SHOPEE_MONEY_COLUMNS}
     amount = money["transaction_amount"].cast(MONEY_15_2)
     commission = (amount * F.lit("0.25").cast("decimal(4,2)")).cast(MONEY_15_2)
     return orders.select(
         clean_order_id(F.trim("transaction_id")).alias("_key"), "source_file", "source_row", "landed_at",
         "store_id", "store_name", "transaction_type", "status",
-        indonesian_time("complete_time").alias("complete_time"),
+        F.col("_complete_ts").alias("complete_time"),
         *[money[c].alias(c) for c in ["food_original_price", "item_discounts", "flash_sale_discount",
                                       "merchant_voucher_subsidy", "food_voucher_subsidy", "transaction_amount"]],
         (money["food_original_price"] - money["item_discounts"]).cast(MONEY_15_2).alias("net_sales"),
