@@ -127,3 +127,7 @@ JOBS.update({
     "grab_sheet": grab_reports.grab_sheet,
     "combined_sheet": baselines.combined_sheet,
 })
+
+JOBS.update({
+    "grab_baseline_sheet": baselines.grab_baseline_sheet,
+})
