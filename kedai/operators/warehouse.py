@@ -107,26 +107,37 @@ def _without_raw(cols: list[str]) -> list[str]:
     return [c for c in cols if c != "raw_metadata"]
 
 
-def stage_grab(ledger: DataFrame, with_raw: bool = True) -> DataFrame:
+# Staged columns the fact build reads; a fact refresh stages only these.
+GRAB_FACT_INPUTS = ["long_order_id", "store_id", "merchant_id", "merchant_name", "status", "created_on", "amount",
+                    "discount_merchant_funded", "delivery_fee_discount_merchant_funded", "marketing_success_fee",
+                    "order_commission", "ingested_at"]
+SHOPEE_FACT_INPUTS = ["transaction_id", "store_id", "store_name", "status", "complete_time", "food_original_price",
+                      "item_discounts", "transaction_amount", "revenue", "ingested_at"]
+
+
+def _stage(rows: DataFrame, key: str, columns: list[str], updates: list[str], with_raw: bool,
+           only: list[str] | None) -> DataFrame:
+    cols = list(columns)
+    if not with_raw:
+        rows, cols = rows.drop("raw_metadata"), _without_raw(cols)
+    if only is not None:
+        cols = [c for c in cols if c in only]
+    return collapse_batches(rows, key, cols, [u for u in updates if u in cols])
+
+
+def stage_grab(ledger: DataFrame, with_raw: bool = True, only: list[str] | None = None) -> DataFrame:
     """The Grab staging table after every landed file, one row per long order ID.
 
-    ``with_raw=False`` leaves out the raw-row JSON, for consumers (the fact
-    build) that do not read it; it is never computed or shuffled then.
+    ``with_raw=False`` leaves out the raw-row JSON and ``only`` keeps just the
+    named columns, for consumers (the fact build) that read less; what is
+    left out is never computed or shuffled.
     """
-    rows = conform_grab(ledger)
-    if with_raw:
-        return collapse_batches(rows, "long_order_id", GRAB_STAGE_COLUMNS, GRAB_UPDATES)
-    return collapse_batches(rows.drop("raw_metadata"), "long_order_id", _without_raw(GRAB_STAGE_COLUMNS),
-                            _without_raw(GRAB_UPDATES))
+    return _stage(conform_grab(ledger), "long_order_id", GRAB_STAGE_COLUMNS, GRAB_UPDATES, with_raw, only)
 
 
-def stage_shopee(orders: DataFrame, with_raw: bool = True) -> DataFrame:
+def stage_shopee(orders: DataFrame, with_raw: bool = True, only: list[str] | None = None) -> DataFrame:
     """The Shopee staging table after every landed file, one row per order ID."""
-    rows = conform_shopee(orders)
-    if with_raw:
-        return collapse_batches(rows, "transaction_id", SHOPEE_STAGE_COLUMNS, SHOPEE_UPDATES)
-    return collapse_batches(rows.drop("raw_metadata"), "transaction_id", _without_raw(SHOPEE_STAGE_COLUMNS),
-                            _without_raw(SHOPEE_UPDATES))
+    return _stage(conform_shopee(orders), "transaction_id", SHOPEE_STAGE_COLUMNS, SHOPEE_UPDATES, with_raw, only)
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, key: str, updates: list[str]) -> DataFrame:

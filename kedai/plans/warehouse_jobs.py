@@ -55,7 +55,9 @@ def grab_fact_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def _facts(spark: SparkSession, root: str, ledger: DataFrame, orders: DataFrame, as_of: str) -> DataFrame:
     dim = wh.sync_merchant_dim(None, Tables(spark, root).roster, as_of)
-    return wh.fact_rows(wh.stage_grab(ledger, with_raw=False), wh.stage_shopee(orders, with_raw=False), dim, as_of)
+    grab = wh.stage_grab(ledger, with_raw=False, only=wh.GRAB_FACT_INPUTS)
+    shopee = wh.stage_shopee(orders, with_raw=False, only=wh.SHOPEE_FACT_INPUTS)
+    return wh.fact_rows(grab, shopee, dim, as_of)
 
 
 def refresh_warehouse(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
