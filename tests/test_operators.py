@@ -177,3 +177,16 @@ def test_update_baseline_rows_first_row_only(spark):
     assert (rows[1].sales_1, rows[1].sales_2, rows[1].sales_3, rows[1].updated) == (10, 0, 30, True)
     assert rows[2].sales_1 is None and not rows[3].updated
     assert [m.account for m in missing.collect()] == ["Z"]
+
+
+def test_union_conform_and_sort(spark):
+    from kedai.operators import tables
+    a = spark.createDataFrame([("m2", "2026-01-02", "5")], "merchant string, time string, ` Net Sales ` string")
+    b = spark.createDataFrame([("m1", None)], "merchant string, time string")
+    u = tables.union_exports([a, b])
+    assert sorted(u.columns) == sorted(a.columns)
+    c = tables.conform_schema(u, {"net sales": "net_sales"}, ["merchant", "net_sales", "commission"],
+                              defaults={"commission": 0}, keep_extra=True)
+    assert c.columns == ["merchant", "net_sales", "commission", "time"]
+    rows = tables.sort_report(c, time="time").collect()
+    assert [(r.merchant, r.net_sales, r.commission) for r in rows] == [("m1", None, 0), ("m2", "5", 0)]
