@@ -64,3 +64,30 @@ def latest_export(exports: DataFrame, account_col: str = "merchant", path_col: s
         F.max(F.struct(landed_col, path_col, "rows")).alias("b"))
     return best.select(account_col, F.col(f"b.{path_col}").alias(path_col),
                        F.col(f"b.{landed_col}").alias(landed_col), F.col("b.rows").alias("rows"))
+
+
+def read_csv_exports(spark, path: str, glob: str = "*.csv") -> DataFrame:
+    """Landed CSV exports as (source_file, source_row, cells) with each file's own header.
+
+    Files differ in column order and in which columns they carry, so one
+    schema cannot be imposed on a multi-file read.  Each file is read whole
+    (exports are per outlet and week), split into numbered lines, and every
+    data line is zipped with its own file's header into a cell map; earlier
+    outputs are skipped.  ``source_row`` is the 1-based data-line number.
+    Quoted fields spanning lines are not supported.
+    """
+    from kedai.sources.ragged_csv import csv_fields
+    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+             .text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("source_file"), "value"))
+    files = files.where(~is_earlier_output("source_file"))
+    lines = files.select("source_file", F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n"))
+                         .alias("line_no", "line"))
+    header = lines.where(F.col("line_no") == 0).select(
+        "source_file", F.transform(csv_fields(F.col("line")), lambda h: F.trim(h)).alias("header"))
+    data = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    joined = data.join(header, "source_file")
+    fields = csv_fields(F.col("line"))
+    n = F.least(F.size("header"), F.size(fields))
+    cells = F.map_from_arrays(F.slice("header", 1, n), F.slice(fields, 1, n))
+    return joined.select("source_file", F.col("line_no").cast("bigint").alias("source_row"), cells.alias("cells"))

@@ -54,3 +54,21 @@ def test_resolve_headers(spark):
     got = [tuple(r) for r in df.select(*[c.alias(k) for k, c in cols.items()]).collect()]
     assert got == [("1", "5"), ("7", None)]
     assert workbooks.resolve_header(["Store", "Store ID"], ["store id", "store"]) == "Store ID"
+
+
+def test_csv_exports_each_with_own_header(spark):
+    from kedai.sources.reports import read_csv_exports
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "A_Outlet.csv"), "w") as f:
+        f.write('Long Order ID,Net Sales,Category\nA-1,100,Payment\n"A-2","1,5",Adjustment\n\n')
+    with open(os.path.join(folder, "B_Outlet.csv"), "w") as f:
+        f.write("Category,Long Order ID\r\nPayment,B-1\r\n")
+    with open(os.path.join(folder, "MASTER_all.csv"), "w") as f:
+        f.write("Long Order ID\nX\n")
+    rows = read_csv_exports(spark, folder).collect()
+    got = sorted((os.path.basename(r.source_file), r.source_row, tuple(sorted(r.cells.items()))) for r in rows)
+    assert got == [
+        ("A_Outlet.csv", 1, (("Category", "Payment"), ("Long Order ID", "A-1"), ("Net Sales", "100"))),
+        ("A_Outlet.csv", 2, (("Category", "Adjustment"), ("Long Order ID", "A-2"), ("Net Sales", "1,5"))),
+        ("B_Outlet.csv", 1, (("Category", "Payment"), ("Long Order ID", "B-1"))),
+    ]
