@@ -139,7 +139,7 @@ def platform_summary(combined: DataFrame, n_months: int) -> DataFrame:
     """
     n = max(n_months, 1)
     per = combined.groupBy(platform_label().alias("platform")).agg(
-        F.count_distinct("aplikasi", "row_id").alias("merchants"), F.sum("sales").alias("s"),
+        F.count_distinct(F.struct("aplikasi", "row_id")).alias("merchants"), F.sum("sales").alias("s"),
         F.sum("orders").alias("o"))
     spark = combined.sparkSession
     names = spark.createDataFrame([(p,) for p in PLATFORMS], "platform string")
