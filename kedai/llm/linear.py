@@ -42,10 +42,13 @@ class Sample:
         return out
 
 
-def sample_rows(df: DataFrame, most: int, *extra: Column) -> tuple[Sample, list]:
+def sample_rows(df: DataFrame, most: int, *extra: Column, codes: np.ndarray = PLAIN) -> tuple[Sample, list]:
     """About ``most`` rows of ``df`` at most, chosen by a hash of the text, as hashed words and other columns."""
     share = min(1.0, most / max(1, df.count()))
-    hashed = F.arrow_udf(lambda texts: pa.array([b.tobytes() for b in word_buckets(texts)], pa.binary()), "binary")
+
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([b.tobytes() for b in word_buckets(texts, codes)], pa.binary())
+    hashed = F.arrow_udf(words, "binary")
     chosen = df.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = chosen.select(hashed("text").alias("words"), *extra).collect()
     return Sample([np.frombuffer(r[0], np.int32) for r in rows]), rows
@@ -72,10 +75,9 @@ def fit(slopes: Callable[[np.ndarray], np.ndarray], data: Sample, start: float,
     return weights
 
 
-def score(text: Column, weights: np.ndarray) -> Column:
+def score(text: Column, weights: np.ndarray, codes: np.ndarray = PLAIN) -> Column:
     """Probability of the positive class for whole texts; null texts count as empty."""
     def run(texts: pa.Array) -> pa.Array:
-        rows = Sample(word_buckets(texts))
-        return pa.array(1 / (1 + np.exp(-np.clip(rows.scores(kept), -30, 30))))
-    kept = weights
+        rows = Sample(word_buckets(texts, codes))
+        return pa.array(1 / (1 + np.exp(-np.clip(rows.scores(weights), -30, 30))))
     return F.arrow_udf(run, "double")(text)
