@@ -33,8 +33,8 @@ FLAGS = 1 << 20
 #: 64-bit words of a bitmap.
 BITMAP = 16
 #: Passes that compare the nodes of a family with its head and then with so many other members.
-STAR_PASSES = 3
-STARS = 16
+STAR_PASSES = 2
+STARS = 4
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -243,9 +243,11 @@ def node_groups(docs: DataFrame, width: int, percent: int, scratch: Scratch) ->
     most = placed.groupBy("family").agg(F.mode("root", True).alias("most"))
     x, y = placed.join(most, "family").where("root <> most").alias("x"), placed.alias("y")
     within = x.join(y, F.expr(f"x.family = y.family and x.root <> y.root and {_may_link(percent)}"))
-    placed = tiles.join(placed, "node")
-    most = placed.groupBy("tile").agg(F.mode("family", True).alias("most"))
-    x, y = placed.join(most, "tile").where("family <> most").alias("x"), placed.alias("y")
+    crossed = tiles.join(placed.select("node", "family"), "node")
+    most = scratch.keep(crossed.groupBy("tile").agg(F.mode("family", True).alias("most"), F.min("family").alias("low"), F.max("family").alias("high"))
+                        .where("low <> high").select("tile", "most"))
+    crossed = tiles.join(most, "tile").join(placed, "node")
+    x, y = crossed.where("family <> most").alias("x"), crossed.alias("y")
     across = x.join(y, F.expr(f"x.tile = y.tile and x.family <> y.family and x.root <> y.root and {_may_link(percent)}"))
     roots = merge(within.select("x.node", "y.node").union(across.select("x.node", "y.node")).toDF("a", "b").distinct())
     return roots
