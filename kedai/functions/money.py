@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from kedai.functions.text import as_col
 
-_WIDE = "decimal(38,6)"
 
 
 def _last_index(s: Column, ch: str) -> Column:
@@ -21,6 +20,10 @@ def _last_index(s: Column, ch: str) -> Column:
     return F.when(rev > 0, F.length(s) - rev + 1).otherwise(F.lit(0))
 
 
+# A number with one mark; what follows the mark is cut off.
+_FRACTION = r"^(-?[0-9]*)[.,][0-9]*$"
+
+
 def money_chars(c) -> Column:
     """Money text reduced to digits, '.', ',' and '-'."""
     return F.regexp_replace(as_col(c), r"[^0-9.,\-]", "")
@@ -46,7 +49,7 @@ def money_from_chars(s: Column) -> Column:
     whole_text = (F.when(both, both_text)
                   .when(has_dot | has_comma, F.regexp_replace(s, r"[.,]", ""))
                   .otherwise(s))
-    parsed = F.when(decimal_mark, F.regexp_replace(s, ",", ".").try_cast(_WIDE).try_cast("bigint")) \
+    parsed = F.when(decimal_mark, F.regexp_replace(s, _FRACTION, "$1").try_cast("bigint")) \
         .otherwise(whole_text.try_cast("bigint"))
     whole = F.coalesce(parsed, F.lit(0).cast("bigint"))
     return F.when(s.isNull() | (s == "") | (s == "-"), F.lit(0).cast("bigint")).otherwise(whole)
@@ -91,12 +94,12 @@ def with_locale_money(df: DataFrame, cols: list[str]) -> DataFrame:
             .when(grouped, F.regexp_replace(s, r"[.,]", ""))
             .when(one, F.lit(None))
             .otherwise(s))
-        steps[f"{t[c]}_d"] = F.when(one & ~grouped, F.regexp_replace(s, ",", "."))
+        steps[f"{t[c]}_d"] = F.when(one & ~grouped, F.regexp_replace(s, _FRACTION, "$1"))
     out = out.withColumns(steps)
     final = {}
     for c in cols:
         s, w, d = F.col(f"{t[c]}_s"), F.col(f"{t[c]}_w"), F.col(f"{t[c]}_d")
-        parsed = F.coalesce(w.try_cast("bigint"), d.try_cast(_WIDE).try_cast("bigint"), F.lit(0).cast("bigint"))
+        parsed = F.coalesce(w.try_cast("bigint"), d.try_cast("bigint"), F.lit(0).cast("bigint"))
         final[c] = F.when(s.isNull() | (s == "") | (s == "-"), F.lit(0).cast("bigint")).otherwise(parsed)
     helpers = [f"{t[c]}_{x}" for c in cols for x in ("s", "ld", "lc", "w", "d")]
     return out.withColumns(final).drop(*helpers)
@@ -113,7 +116,8 @@ def digits_number(c) -> Column:
 
 def decimal_or_null(c, precision: int = 18, scale: int = 2) -> Column:
     """Plain signed decimal text to ``decimal(p,s)``; anything else is null."""
-    return F.trim(as_col(c)).try_cast(f"decimal({precision},{scale})")
+    text = F.trim(as_col(c))
+    return F.when(text.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def decimal_or_zero(c, precision: int = 18, scale: int = 2) -> Column:

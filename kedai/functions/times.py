@@ -205,7 +205,7 @@ def epoch_seconds_jakarta(epoch_s) -> Column:
 def report_windows(run_date) -> dict[str, tuple[Column, Column]]:
     """Report date windows a run on ``run_date`` downloads.
 
-    weekly: the Monday-to-Sunday week before the week holding the run date;
+    last_week: the Monday-to-Sunday week before the week holding the run date;
     monday_to_monday: the same Monday to the following Monday;
     last_7_days: six days before the run date to the run date;
     last_3_months: the three whole months before the run date's month.
@@ -215,7 +215,7 @@ def report_windows(run_date) -> dict[str, tuple[Column, Column]]:
     prev_monday = F.date_sub(this_monday, 7)
     first_this_month = F.trunc(t, "month")
     return {
-        "weekly": (prev_monday, F.date_add(prev_monday, 6)),
+        "last_week": (prev_monday, F.date_add(prev_monday, 6)),
         "monday_to_monday": (prev_monday, F.date_add(prev_monday, 7)),
         "last_7_days": (F.date_sub(t, 6), t),
         "last_3_months": (F.add_months(first_this_month, -3), F.date_sub(first_this_month, 1)),

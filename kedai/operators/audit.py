@@ -18,25 +18,15 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
             .orderBy("column_name", F.desc("n"), "value"))
 
 
-# Largest column vocabulary a crosstab accepts; beyond it the caller should
-# aggregate without zero-filling.
-MAX_CROSSTAB_VALUES = 10_000
-
-
 def category_status_crosstab(df: DataFrame, row: str = "category", col: str = "status") -> DataFrame:
     """Counts for every pair of an occurring row value and column value, zero-filled.
 
-    Pair counts are aggregated first (map-side combined).  The column
-    vocabulary (statuses) is collected, checked against a size bound, and each
-    distinct row value is expanded over it to zero-fill.
+    The result has a row for each pair by definition, so the two lists of
+    distinct values are crossed, on the executors.
     """
     rows = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    counts = rows.groupBy(row, col).agg(F.count(F.lit(1)).alias("n")).persist()
-    values = [r[0] for r in counts.select(col).distinct().limit(MAX_CROSSTAB_VALUES + 1).collect()]
-    if len(values) > MAX_CROSSTAB_VALUES:
-        raise ValueError(f"more than {MAX_CROSSTAB_VALUES} distinct {col} values")
-    vocab = F.array(*[F.lit(v) for v in sorted(values)]) if values else F.array().cast("array<string>")
-    grid = counts.select(row).distinct().select(row, F.explode(vocab).alias(col))
+    counts = rows.groupBy(row, col).agg(F.count(F.lit(1)).alias("n"))
+    grid = counts.select(row).distinct().crossJoin(counts.select(col).distinct())
     return (grid.join(counts, [row, col], "left")
             .select(row, col, F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 

@@ -54,14 +54,14 @@ def baseline_long(monthly: DataFrame, aplikasi: str, months: list | None = None)
     One row per merchant with data and per month number 1..N.  Average sales
     is total / N unrounded; average orders is total / N rounded half to even.
     """
-    monthly = monthly.persist()
     if months is None:
         months = observed_months(monthly)
     n = max(len(months), 1)
     totals = monthly.groupBy("merchant").agg(F.sum("sales").alias("tot_sales"),
                                              F.sum("orders").alias("tot_orders"))
     grid = month_grid(totals, months)
-    out = grid.join(monthly, ["merchant", "month_start"], "left")
+    cells = monthly.select(F.col("merchant").alias("_m"), F.col("month_start").alias("_at"), "sales", "orders")
+    out = grid.join(cells, F.expr("merchant <=> _m and month_start = _at"), "left")
     return out.select(
         "merchant", F.lit(aplikasi).alias("aplikasi"), "month_no", "month_start",
         F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
@@ -106,7 +106,6 @@ def combine_baselines(parts: list[DataFrame], n_months: int | None = None) -> Da
     stacked = shaped[0]
     for s in shaped[1:]:
         stacked = stacked.unionByName(s)
-    stacked = stacked.persist()
     if n_months is None:
         n_months = stacked.agg(F.max("month_no")).collect()[0][0] or 0
     rows = stacked.groupBy("aplikasi", "row_id").agg(
@@ -115,8 +114,9 @@ def combine_baselines(parts: list[DataFrame], n_months: int | None = None) -> Da
     grid = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(max(n_months, 1)))).alias("month_no"))
     if n_months == 0:
         grid = grid.limit(0)
-    cells = stacked.select("aplikasi", "row_id", "month_no", "sales", "orders")
-    out = grid.join(cells, ["aplikasi", "row_id", "month_no"], "left")
+    cells = stacked.select(F.col("aplikasi").alias("_a"), F.col("row_id").alias("_r"), F.col("month_no").alias("_n"),
+                           "sales", "orders")
+    out = grid.join(cells, F.expr("aplikasi = _a and row_id <=> _r and month_no = _n"), "left")
     return out.select("row_id", "merchant", "aplikasi", F.col("month_no").cast("int"),
                       F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
                       F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
@@ -178,8 +178,10 @@ def outlet_scorecard(combined: DataFrame, n_months: int, owners: DataFrame, repo
         for plat in PLATFORMS for m in ("sales", "orders")])
     means = {f"{plat}_{m}": F.col(f"{plat}_{m}_sum").cast("decimal(38,6)") / F.lit(n).cast("decimal(38,6)")
              for plat in PLATFORMS for m in ("sales", "orders")}
-    total_sales = sum((means[f"{p}_sales"] for p in PLATFORMS), F.lit(0))
-    total_orders = sum((means[f"{p}_orders"] for p in PLATFORMS), F.lit(0))
+    # Sums are added before the one division, so thirds of a rupiah aren't lost.
+    total_sales, total_orders = (
+        sum((F.col(f"{p}_{m}_sum") for p in PLATFORMS), F.lit(0)).cast("decimal(38,6)") / F.lit(n).cast("decimal(38,6)")
+        for m in ("sales", "orders"))
 
     def trunc(c):
         return c.cast("bigint")

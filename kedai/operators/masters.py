@@ -1,4 +1,4 @@
-"""Weekly masters: the cleaned, merged table of each platform's landed exports."""
+"""Masters: the cleaned, merged table of each platform's landed exports."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from kedai.sources.reports import report_range, scan_report_folder
 GRAB_TIME_COLUMNS = ("updated_on", "created_on", "transfer_date")
 
 
-def grab_weekly_master(ledger: DataFrame) -> DataFrame:
+def grab_range_master(ledger: DataFrame) -> DataFrame:
     """Landed Grab exports per date range: tagged, merged, deduped, times normalised.
 
     Earlier outputs are skipped, each row is tagged with its file stem as

@@ -74,7 +74,7 @@ def period_metrics(responses: DataFrame) -> DataFrame:
     """Per store and Jakarta day: gross, net, commission, ad spend, orders, cancellations,
     deduction (gross - net) and average order value (trunc(gross / orders), 0 without orders).
     """
-    used = used_responses(responses).persist()
+    used = used_responses(responses)
     values = bucket_values(used)
     spread = spread_total(used).select("store_id", "day", F.lit("cancellations").alias("metric"),
                                        F.col("cancellations").cast("decimal(38,6)").alias("value"))

@@ -12,15 +12,6 @@ from pyspark.sql import functions as F
 
 from kedai.functions.text import as_col, usable
 
-# Largest roster-side table broadcast for a non-equi lookup.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS):
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``None``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else None
-
 
 def lower_trim(c) -> Column:
     return F.lower(F.trim(as_col(c)))
@@ -164,30 +155,28 @@ def resolve_outlet_merchants(roster: DataFrame, aplikasi: str = "ShopeeFood") ->
         F.when(F.col("t1").isNotNull(), 1).when(F.col("t2").isNotNull(), 2).otherwise(3).alias("tier"))
 
 
-def substrings(c: Column, max_len: int = 200) -> Column:
-    """Every non-empty substring of ``c`` (for exact contains-joins on short names)."""
-    n = F.least(F.length(c), F.lit(max_len))
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.transform(F.sequence(F.lit(1), F.greatest(n - i + 1, F.lit(1))),
-                              lambda ln: F.substring(c, i, ln))))
+def substrings(c: Column) -> Column:
+    """Every substring of ``c``, the empty one included (for exact contains-joins on names)."""
+    n = F.length(c)
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.transform(
+        F.sequence(F.lit(1), F.greatest(n - i + 1, F.lit(1))), lambda size: F.substring(c, i, size))))
+    return F.array_distinct(F.concat(parts, F.array(F.lit(""))))
 
 
 def lookup_owner(outlets: DataFrame, roster: DataFrame, outlet_col: str = "outlet") -> DataFrame:
-    """Owner per outlet: first exact roster name match, else first containing name, else '-'."""
+    """Owner per outlet: first exact roster name match, else first containing name, else '-'.
+
+    Names are compared trimmed and in lower case.  A containing name is one
+    that has the outlet among its substrings, so both steps are equi-joins.
+    """
     names = roster.select("source_row", lower_trim("nama_outlet").alias("name"), "owner") \
         .where(F.col("name").isNotNull())
-    keyed = outlets.select(outlet_col, F.lower(F.col(outlet_col)).alias("okey"))
-    exact = names.groupBy(F.col("name").alias("okey")).agg(
-        F.min(F.struct("source_row", "owner")).alias("e"))
-    small = checked_broadcast(names)
-    if small is not None:
-        cont = keyed.join(small, F.instr(small["name"], keyed["okey"]) > 0).groupBy("okey").agg(
-            F.min(F.struct("source_row", "owner")).alias("c"))
-    else:
-        subs = names.select("source_row", "owner", F.explode(F.array_distinct(substrings(F.col("name")))).alias("okey"))
-        cont = subs.join(keyed.select("okey").distinct(), "okey", "left_semi").groupBy("okey").agg(
-            F.min(F.struct("source_row", "owner")).alias("c"))
+    keyed = outlets.select(outlet_col, lower_trim(outlet_col).alias("okey"))
+    row = F.min(F.struct("source_row", "owner"))
+    exact = names.groupBy(F.col("name").alias("okey")).agg(row.alias("e"))
+    open_ = keyed.select("okey").distinct().join(exact, "okey", "left_anti")
+    parts = names.groupBy("name").agg(row.alias("r")).select("r.*", F.explode(substrings(F.col("name"))).alias("okey"))
+    cont = parts.join(open_, "okey", "left_semi").groupBy("okey").agg(row.alias("c"))
     out = keyed.join(exact, "okey", "left").join(cont, "okey", "left")
     chosen = F.coalesce(F.col("e"), F.col("c"))
     return out.select(outlet_col, F.coalesce(chosen["owner"], F.lit("-")).alias("owner"))
@@ -245,7 +234,7 @@ def shopee_live_accounts(roster: DataFrame) -> DataFrame:
                                    F.lit(False)))
 
 
-def weekly_ranges(first_monday: str, last_monday: str) -> Column:
+def week_ranges(first_monday: str, last_monday: str) -> Column:
     """Monday-to-Sunday weeks as an array of (start, end) structs."""
     starts = F.sequence(F.to_date(F.lit(first_monday)), F.to_date(F.lit(last_monday)),
                         F.expr("INTERVAL 7 DAYS"))
@@ -259,7 +248,7 @@ def pending_work(roster: DataFrame, manifest: DataFrame, first_monday: str, last
                 .unionByName(shopee_live_accounts(roster).select(F.lit("shopee").alias("platform"),
                                                                  acct.alias("account")))
                 .where(usable("account")).distinct())
-    weeks = expected.select("platform", "account", F.explode(weekly_ranges(first_monday, last_monday)).alias("w"))
+    weeks = expected.select("platform", "account", F.explode(week_ranges(first_monday, last_monday)).alias("w"))
     weeks = weeks.select("platform", "account", "w.start", "w.end",
                          F.concat(F.date_format("w.start", "yyyyMMdd"), F.lit("_"),
                                   F.date_format("w.end", "yyyyMMdd")).alias("range_key"))
@@ -296,18 +285,16 @@ def fan_out_accounts(ledger: DataFrame, roster: DataFrame) -> DataFrame:
 
     A ledger row belongs to the account of the roster row with its store ID;
     it is then repeated once per outlet of the account, labelled
-    'outlet_branch'.  Both roster-derived sides are bounded by the roster and
-    broadcast after a size check, so the ledger is never shuffled.
+    'outlet_branch'.  Adaptive execution broadcasts the
+    roster's sides where they are small.
     """
     live = live_grab(roster).select(F.trim("store_id").alias("store_id"), login_account().alias("account"),
                                     "source_row", outlet_label().alias("label"))
     store_account = live.groupBy("store_id").agg(F.min_by("account", "source_row").alias("account"))
     outlets = live.select("account", "label").distinct()
-    sa = checked_broadcast(store_account)
-    ou = checked_broadcast(outlets)
     rows = ledger.withColumn("store_id", F.trim("store_id"))
-    rows = rows.join(sa if sa is not None else store_account, "store_id")
-    return rows.join(ou if ou is not None else outlets, "account")
+    rows = rows.join(store_account, "store_id")
+    return rows.join(outlets, "account")
 
 
 def contact_key(email: str = "email", phone: str = "phone") -> Column:

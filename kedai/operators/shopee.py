@@ -1,4 +1,4 @@
-"""Shopee order exports: file attribution, money metrics and the weekly master."""
+"""Shopee order exports: file attribution, money metrics and the per-week master."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ def usable_files(orders: DataFrame, required=("transaction_amount", "food_origin
     return present.where(cond).select("source_file")
 
 
-def shopee_weekly_master(orders: DataFrame, roster: DataFrame) -> DataFrame:
+def shopee_merged_master(orders: DataFrame, roster: DataFrame) -> DataFrame:
     """Landed Shopee exports merged into one master.
 
     Files are attributed to roster merchants (unmatched files and files

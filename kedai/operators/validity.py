@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kedai.functions.text import has_separator, is_plain_id
 
-GRAB_PROFILES = ("grab_strict", "grab_created", "grab_weekly", "unfiltered", "grab_baseline", "brand_grab")
+GRAB_PROFILES = ("grab_strict", "grab_created", "grab_range", "unfiltered", "grab_baseline", "brand_grab")
 PROFILES = GRAB_PROFILES + ("shopee_baseline", "wallet")
 
 
@@ -37,7 +37,7 @@ def profile_condition(profile: str, id_col: str, status: str = "status", categor
     """Row filter of one validity profile."""
     if profile in ("grab_strict", "grab_created"):
         return is_plain_id(id_col) & payment_or_adjustment(category) & not_cancelled(status)
-    if profile == "grab_weekly":
+    if profile == "grab_range":
         return is_plain_id(id_col) & not_cancelled(status)
     if profile == "unfiltered":
         return F.lit(True)

@@ -33,7 +33,7 @@ def grab_baseline(spark: SparkSession, root: str, start: str = RANGE_START,
 def grab_baseline_sheet(spark: SparkSession, root: str, start: str = RANGE_START,
                         end: str = RANGE_END) -> DataFrame:
     """The Grab baseline in sheet layout (interleaved month columns, then averages)."""
-    long = grab_baseline(spark, root, start, end).persist()
+    long = grab_baseline(spark, root, start, end)
     n = long.agg({"month_no": "max"}).collect()[0][0] or 0
     return baseline.baseline_wide(long, n)
 
@@ -50,7 +50,7 @@ def _platform_parts(spark: SparkSession, root: str) -> list[DataFrame]:
 
 def combined_baselines(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     """The stacked baselines and their month count N (the widest platform's)."""
-    combined = baseline.combine_baselines(_platform_parts(spark, root)).persist()
+    combined = baseline.combine_baselines(_platform_parts(spark, root))
     n = combined.agg(F.max("month_no")).collect()[0][0] or 0
     return combined, n
 

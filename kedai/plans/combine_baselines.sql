@@ -56,7 +56,7 @@ SELECT m.merchant, 'GrabFood' AS aplikasi, CAST(mo.month_no AS INTEGER) AS month
        CAST(round_even(CAST(m.tot_orders AS DECIMAL(38, 6)) / mo.n, 0) AS BIGINT) AS avg_orders
 FROM merchants m
 CROSS JOIN months mo
-LEFT JOIN monthly x ON x.merchant = m.merchant AND x.month_start = mo.month_start)
+LEFT JOIN monthly x ON x.merchant IS NOT DISTINCT FROM m.merchant AND x.month_start = mo.month_start)
     UNION ALL
     SELECT merchant, merchant, aplikasi, month_no, sales, orders, avg_sales, avg_orders FROM (WITH usable AS (
     SELECT source_file FROM shopee_orders
@@ -98,7 +98,7 @@ SELECT m.merchant, 'ShopeeFood' AS aplikasi, CAST(mo.month_no AS INTEGER) AS mon
        CAST(m.tot_sales AS DOUBLE) / mo.n AS avg_sales,
        CAST(round_even(CAST(m.tot_orders AS DECIMAL(38, 6)) / mo.n, 0) AS BIGINT) AS avg_orders
 FROM merchants_tot m CROSS JOIN months mo
-LEFT JOIN monthly x ON x.merchant = m.merchant AND x.month_start = mo.month_start)
+LEFT JOIN monthly x ON x.merchant IS NOT DISTINCT FROM m.merchant AND x.month_start = mo.month_start)
     UNION ALL
     SELECT store_id, merchant, aplikasi, month_no, sales, orders, CAST(avg_sales AS DOUBLE), avg_orders FROM (WITH RECURSIVE firsts AS (
     SELECT response_id, store_id, metric, range_from_ms, range_to_ms, fetched_at,
@@ -201,6 +201,6 @@ combined AS (
            CAST(coalesce(a.sales, 0) AS BIGINT) AS sales, CAST(coalesce(a.orders, 0) AS BIGINT) AS orders,
            r.avg_sales, r.avg_orders
     FROM merchant_rows r CROSS JOIN n CROSS JOIN range(1, n.n + 1) t(m)
-    LEFT JOIN allrows a ON a.aplikasi = r.aplikasi AND a.row_id = r.row_id AND a.month_no = t.m
+    LEFT JOIN allrows a ON a.aplikasi = r.aplikasi AND a.row_id IS NOT DISTINCT FROM r.row_id AND a.month_no = t.m
 )
 SELECT merchant, aplikasi, month_no, sales, orders, avg_sales, avg_orders FROM combined

@@ -188,8 +188,7 @@ groups AS (
     SELECT group_code, platform, CAST(date_trunc('month', transaction_date) AS DATE) AS month_start,
            CAST(net_sales AS DECIMAL(18, 2)) AS sales, 1 AS n
     FROM f
-    WHERE transaction_date IS NOT NULL
-      AND coalesce(NOT (lower(status) LIKE '%cancel%' OR lower(status) LIKE '%batal%'), true)
+    WHERE coalesce(NOT (lower(status) LIKE '%cancel%' OR lower(status) LIKE '%batal%'), true)
     UNION ALL
     SELECT coalesce(g.group_code, 'UNKNOWN'), 'GoFood', CAST(date_trunc('month', gd.tanggal) AS DATE),
            CAST(gd.penjualan_kotor AS DECIMAL(18, 2)), gd.order_sukses

@@ -36,4 +36,4 @@ SELECT m.merchant, 'GrabFood' AS aplikasi, CAST(mo.month_no AS INTEGER) AS month
        CAST(round_even(CAST(m.tot_orders AS DECIMAL(38, 6)) / mo.n, 0) AS BIGINT) AS avg_orders
 FROM merchants m
 CROSS JOIN months mo
-LEFT JOIN monthly x ON x.merchant = m.merchant AND x.month_start = mo.month_start
+LEFT JOIN monthly x ON x.merchant IS NOT DISTINCT FROM m.merchant AND x.month_start = mo.month_start

@@ -85,9 +85,9 @@ def adjustment_audit(spark: SparkSession, root: str, month: str = AUDIT_MONTH) -
     return audit.adjustment_audit(_landed(spark, root), month)
 
 
-def grab_weekly_master(spark: SparkSession, root: str) -> DataFrame:
+def grab_range_master(spark: SparkSession, root: str) -> DataFrame:
     """The Grab master of each report range: merged, deduped, times normalised."""
-    return masters.grab_weekly_master(Tables(spark, root).grab_ledger)
+    return masters.grab_range_master(Tables(spark, root).grab_ledger)
 
 
 def master_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,7 @@ def brand_grab_master(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_grab_sheet(spark: SparkSession, root: str) -> DataFrame:
     """Grab master rows tagged for the published sheet, nulls as ''."""
-    tagged = publish.tag_for_publish(grab_weekly_master(spark, root), "updated_on")
+    tagged = publish.tag_for_publish(grab_range_master(spark, root), "updated_on")
     cols = ["flag", "month", "merchant_name", "store_id", "updated_on", "status", "transaction_id",
             "long_order_id", "net_sales", "move_to_oe_op"]
     return publish.blank_nulls(tagged, cols).select(*cols, "source_file", "source_row")
@@ -170,5 +170,5 @@ def publish_grab_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 def grab_sheet(spark: SparkSession, root: str) -> DataFrame:
     """The Grab master in the full published header order."""
-    tagged = publish.tag_for_publish(grab_weekly_master(spark, root), "updated_on")
+    tagged = publish.tag_for_publish(grab_range_master(spark, root), "updated_on")
     return publish.conform_to_header(tagged, publish.GRAB_SHEET_HEADER, publish.GRAB_LEDGER_HEADERS)

@@ -24,9 +24,10 @@ AS_OF = "2026-07-01 00:00:00"
 def refresh_staging(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     """Upsert every landed file into the Grab and Shopee staging tables; returns new versions.
 
-    Files already applied are recognised by their landing time: only files
-    landed after the newest ``ingested_at`` of the current snapshot are new.
-    Quarantined rows are written beside each version.
+    The files that a version holds are listed beside it, and only others are
+    applied.  A file that landed before one already applied can't simply be put
+    on top, so the table is then built anew from all files.  Quarantined rows
+    are written beside each version.
     """
     t = Tables(spark, root)
     versions = {}
@@ -37,14 +38,19 @@ def refresh_staging(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     ]:
         path = f"{out}/{name}"
         current = read_snapshot(spark, path)
-        rows = conform(table)
+        fresh = table
         if current is not None:
-            newest = current.agg(F.max("ingested_at")).collect()[0][0]
-            if newest is not None:
-                rows = rows.where(F.col("landed_at") > F.lit(newest))
+            applied = spark.read.parquet(f"{path}/_files")
+            fresh = table.join(applied, "source_file", "left_anti")
+            newest = applied.agg(F.max("landed_at")).first()[0]
+            if not fresh.where(F.col("landed_at") <= F.lit(newest)).isEmpty():
+                current, fresh = None, table
+        rows = conform(fresh)
         merged = wh.upsert_staging(current, rows, key, cols, updates)
         v = write_snapshot(spark, merged, path)
         wh.rejects(rows).drop("_key").write.mode("overwrite").parquet(f"{path}/_rejects/v={v:08d}")
+        files = fresh.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+        files.write.mode("append" if current is not None else "overwrite").parquet(f"{path}/_files")
         versions[name] = v
     return versions
 
@@ -73,9 +79,9 @@ def refresh_warehouse_tables(spark: SparkSession, root: str, out: str, as_of: st
 
 
 def write_grab_masters(spark: SparkSession, root: str, out: str) -> None:
-    """The Grab weekly master and the brand-portal master, one folder per report range."""
+    """The Grab per-week master and the brand-portal master, one folder per report range."""
     ledger = Tables(spark, root).grab_ledger
-    grab_reports.grab_weekly_master(spark, root).write.mode("overwrite").partitionBy("range").parquet(
+    grab_reports.grab_range_master(spark, root).write.mode("overwrite").partitionBy("range").parquet(
         f"{out}/grab_master")
     brand = reports.scan_report_folder(ledger).withColumn("range", reports.report_range())
     brand = brand.where(F.coalesce(F.trim("long_order_id").rlike("[^A-Za-z0-9]"), F.lit(False)))
@@ -84,7 +90,7 @@ def write_grab_masters(spark: SparkSession, root: str, out: str) -> None:
 
 def publish_grab_sheet(spark: SparkSession, root: str, out: str, merchants: list[str] | None = None) -> str:
     """Publish the Grab master in sheet header order; a run for some merchants appends."""
-    master = grab_reports.grab_weekly_master(spark, root)
+    master = grab_reports.grab_range_master(spark, root)
     if merchants:
         master = master.where(F.col("merchant").isin(merchants))
     sheet = publish.conform_to_header(publish.tag_for_publish(master, "updated_on"),
@@ -108,7 +114,7 @@ def write_gofood_daily(spark: SparkSession, root: str, out: str) -> None:
     """The GoFood daily master, plus one folder per store, kept apart from the master."""
     t = Tables(spark, root)
     daily = metrics.gofood_daily_master(metrics.period_metrics(t.histogram_responses), t.roster).persist()
-    daily.write.mode("overwrite").partitionBy("store_id").parquet(f"{out}/gofood_daily/per_store")
+    daily.repartition("store_id").write.mode("overwrite").partitionBy("store_id").parquet(f"{out}/gofood_daily/per_store")
     daily.write.mode("overwrite").parquet(f"{out}/gofood_daily/master")
     daily.unpersist()
 

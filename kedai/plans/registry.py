@@ -19,7 +19,7 @@ JOBS = {
     "zero_sales_anomalies": grab_reports.zero_sales_anomalies,
     "reconcile_sales": grab_reports.reconcile_sales,
     "adjustment_audit": grab_reports.adjustment_audit,
-    "grab_weekly_master": grab_reports.grab_weekly_master,
+    "grab_range_master": grab_reports.grab_range_master,
     "master_stats": grab_reports.master_stats,
     "latest_export": grab_reports.latest_export,
     "monthly_summary": grab_reports.monthly_summary,
@@ -39,7 +39,7 @@ JOBS.update({
     "shopee_net_sales": shopee_reports.shopee_net_sales,
     "shopee_order_metrics": shopee_reports.shopee_order_metrics,
     "attribute_files": shopee_reports.attribute_files,
-    "shopee_weekly_master": shopee_reports.shopee_weekly_master,
+    "shopee_merged_master": shopee_reports.shopee_merged_master,
     "shopee_baseline": shopee_reports.shopee_baseline,
     "format_rupiah": shopee_reports.format_rupiah,
     "new_order_ids": shopee_reports.new_order_ids,

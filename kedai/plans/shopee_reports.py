@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kedai.catalog import Tables
 from kedai.functions import money, rupiah, text, times
 from kedai.operators import baseline, shopee
-from kedai.operators.masters import grab_weekly_master
+from kedai.operators.masters import grab_range_master
 from kedai.operators.validity import not_batal
 
 RANGE_START, RANGE_END = "2026-02-01", "2026-04-30"
@@ -64,10 +64,10 @@ def attribute_files(spark: SparkSession, root: str) -> DataFrame:
     return shopee.attribute_files(t.shopee_orders, shopee.shopee_merchants(t.roster))
 
 
-def shopee_weekly_master(spark: SparkSession, root: str) -> DataFrame:
+def shopee_merged_master(spark: SparkSession, root: str) -> DataFrame:
     """The merged Shopee master of all landed exports."""
     t = Tables(spark, root)
-    return shopee.shopee_weekly_master(t.shopee_orders, t.roster)
+    return shopee.shopee_merged_master(t.shopee_orders, t.roster)
 
 
 def shopee_baseline(spark: SparkSession, root: str, start: str = RANGE_START,
@@ -75,7 +75,7 @@ def shopee_baseline(spark: SparkSession, root: str, start: str = RANGE_START,
     """Per Shopee merchant: monthly net sales and orders numbered by observed month, with averages."""
     orders = Tables(spark, root).shopee_orders
     raw = orders.withColumns({"_raw_status": F.col("status"), "_raw_id": F.col("transaction_id")})
-    rows = shopee.shopee_weekly_master(raw, Tables(spark, root).roster)
+    rows = shopee.shopee_merged_master(raw, Tables(spark, root).roster)
     rows = rows.where(
         text.is_plain_id(text.clean_order_id(F.trim("_raw_id")))
         & not_batal("_raw_status") & times.in_range("complete_ts", start, end))
@@ -90,7 +90,7 @@ def shopee_baseline(spark: SparkSession, root: str, start: str = RANGE_START,
 
 def format_rupiah(spark: SparkSession, root: str) -> DataFrame:
     """Shopee master revenue as rupiah text in the report styles, and read back."""
-    m = shopee_weekly_master(spark, root)
+    m = shopee_merged_master(spark, root)
     compact = rupiah.rupiah_compact("revenue")
     return m.select("source_file", "source_row", compact.alias("compact"),
                     rupiah.rupiah_spaced("revenue", "truncate").alias("spaced_trunc"),
@@ -104,9 +104,9 @@ def new_order_ids(spark: SparkSession, root: str, registry: DataFrame | None = N
     An ID present on both platforms is appended once, as Grab.
     """
     t = Tables(spark, root)
-    grab_ids = grab_weekly_master(t.grab_ledger).select(
+    grab_ids = grab_range_master(t.grab_ledger).select(
         F.trim("long_order_id").alias("order_id"), F.lit(0).alias("rank"), F.lit("grab").alias("platform"))
-    shopee_ids = shopee.shopee_weekly_master(t.shopee_orders, t.roster).select(
+    shopee_ids = shopee.shopee_merged_master(t.shopee_orders, t.roster).select(
         F.trim("transaction_id").alias("order_id"), F.lit(1).alias("rank"), F.lit("shopee").alias("platform"))
     ids = grab_ids.unionByName(shopee_ids).where(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
     first = ids.groupBy("order_id").agg(F.min(F.struct("rank", "platform")).alias("p"))

@@ -9,7 +9,7 @@ WITH g AS (
 )
 SELECT 'grab_strict' AS profile, source_file, CAST(NULL AS VARCHAR) AS sheet, source_row FROM g WHERE plain AND pay_adj AND not_cancelled
 UNION ALL SELECT 'grab_created', source_file, NULL, source_row FROM g WHERE plain AND pay_adj AND not_cancelled
-UNION ALL SELECT 'grab_weekly', source_file, NULL, source_row FROM g WHERE plain AND not_cancelled
+UNION ALL SELECT 'grab_range', source_file, NULL, source_row FROM g WHERE plain AND not_cancelled
 UNION ALL SELECT 'unfiltered', source_file, NULL, source_row FROM g
 UNION ALL SELECT 'grab_baseline', source_file, NULL, source_row FROM g WHERE sep AND not_cancelled
 UNION ALL SELECT 'brand_grab', source_file, NULL, source_row FROM g WHERE sep

@@ -90,7 +90,7 @@ def cross_platform_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     facts = refresh_warehouse(spark, root)
     status = F.lower(F.col("status"))
     kept = facts.where(F.coalesce(~(status.contains("cancel") | status.contains("batal")), F.lit(True)))
-    fact_rows = kept.where(F.col("transaction_date").isNotNull()).select(
+    fact_rows = kept.select(
         "group_code", "platform", F.trunc("transaction_date", "month").alias("month_start"),
         F.col("net_sales").cast("decimal(18,2)").alias("sales"), F.lit(1).alias("n"))
     daily = metrics.gofood_daily_master(metrics.period_metrics(t.histogram_responses), t.roster)
@@ -106,7 +106,6 @@ def cross_platform_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     rows = fact_rows.unionByName(go_rows)
     per = rows.groupBy("group_code", "platform", "month_start").agg(
         F.sum("sales").cast("decimal(18,2)").alias("sales"), F.sum("n").cast("bigint").alias("orders"))
-    per = per.persist()
     total = per.groupBy("group_code", "month_start").agg(
         F.sum("sales").cast("decimal(18,2)").alias("sales"), F.sum("orders").cast("bigint").alias("orders"))
     return per.unionByName(total.select("group_code", F.lit("all").alias("platform"), "month_start",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kedai.session import run_dir
+
 from kedai.functions.text import file_name, file_stem, is_earlier_output
 
 
@@ -42,16 +44,18 @@ class MissingColumnsError(ValueError):
     """Raised when landed exports lack required columns."""
 
 
-def require_columns(exports: DataFrame, required: list[str], path_col: str = "source_file",
-                    max_listed: int = 50) -> DataFrame:
-    """Fail the run naming files and their missing columns; else return ``exports``.
+def require_columns(exports: DataFrame, required: list[str], path_col: str = "source_file") -> DataFrame:
+    """Fail the run where files lack columns; else return ``exports``.
 
-    Only the failing files (at most ``max_listed`` of them) reach the driver.
+    All failing files are written to a table that the error names, along with
+    the columns that any of them lacks.
     """
-    bad = missing_columns(exports, required, path_col).orderBy(path_col).limit(max_listed).collect()
-    if bad:
-        lines = [f"{r[path_col]}: {', '.join(r['missing'])}" for r in bad]
-        raise MissingColumnsError("exports lack required columns:\n" + "\n".join(lines))
+    path = run_dir(exports.sparkSession, "missing_columns")
+    missing_columns(exports, required, path_col).write.parquet(path)
+    bad = exports.sparkSession.read.parquet(path)
+    lacking = bad.agg(F.count("*").alias("n"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("missing")))).alias("c")).first()
+    if lacking["n"]:
+        raise MissingColumnsError(f"{lacking['n']} exports lack required columns ({', '.join(lacking['c'])}); {path} lists them")
     return exports
 
 

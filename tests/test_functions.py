@@ -89,7 +89,7 @@ def test_report_windows(spark):
     df = spark.createDataFrame([(dt.date(2027, 1, 10),)], "t date")
     w = times.report_windows(F.col("t"))
     r = df.select(*[c.alias(f"{k}_{i}") for k, pair in w.items() for i, c in enumerate(pair)]).collect()[0]
-    assert (r.weekly_0, r.weekly_1) == (dt.date(2026, 12, 28), dt.date(2027, 1, 3))
+    assert (r.last_week_0, r.last_week_1) == (dt.date(2026, 12, 28), dt.date(2027, 1, 3))
     assert r.monday_to_monday_1 == dt.date(2027, 1, 4)
     assert (r.last_7_days_0, r.last_3_months_0, r.last_3_months_1) == (
         dt.date(2027, 1, 4), dt.date(2026, 10, 1), dt.date(2026, 12, 31))
