@@ -35,6 +35,8 @@ BITMAP = 16
 #: Passes that compare the nodes of a family with its head and then with so many other members.
 STAR_PASSES = 2
 STARS = 4
+#: Pairs that are broadcast at most, 16 bytes each.
+MOST_SENT = 500_000
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -88,6 +90,7 @@ def _common(docs: DataFrame, width: int) -> np.ndarray:
 def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
     """``token, node, size``: the first values of each set, rare counters first.
 
+    Tokens keep 32 bits of a hash: a chance match costs a comparison, no more.
     Beyond what similarity needs, a fiftieth of the set is listed; so a node
     with a partner has that share of listed values in common with others.
     """
@@ -110,8 +113,8 @@ def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
                     nodes.append(np.full(len(tokens[-1]), key, np.int64))
                     sizes.append(np.full(len(tokens[-1]), len(values), np.int32))
                 if nodes:
-                    yield pa.RecordBatch.from_pydict({"token": np.concatenate(tokens).view(np.int64), "node": np.concatenate(nodes), "size": np.concatenate(sizes)})
-    return docs.mapInArrow(run, "token long, node long, size int")
+                    yield pa.RecordBatch.from_pydict({"token": (np.concatenate(tokens) >> np.uint64(32)).astype(np.uint32).view(np.int32), "node": np.concatenate(nodes), "size": np.concatenate(sizes)})
+    return docs.mapInArrow(run, "token int, node long, size int")
 
 
 def _sets(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
@@ -134,8 +137,8 @@ def _sets(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "node": pa.array(list(found), pa.int64()), "size": pa.array([len(v) for v in found.values()], pa.int32()),
                         "bits": pa.array([bitmap(v) for v in found.values()], pa.list_(pa.int64())),
-                        "members": pa.array([v.tobytes() for v in found.values()], pa.binary())})
-    made = docs.mapInArrow(run, "node long, size int, bits array<long>, members binary")
+                        "members": pa.array([v.view(np.int64) for v in found.values()], pa.list_(pa.int64()))})
+    made = docs.mapInArrow(run, "node long, size int, bits array<long>, members array<long>")
     return made.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
@@ -147,18 +150,17 @@ def _may_link(percent: int) -> str:
             f"and {100 + percent} * {most} >= {percent} * (x.size + y.size)")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                one, two = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(two) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    x, y = (sets.select(F.col("node").alias(a), F.col("members").alias(m)) for a, m in (("a", "x"), ("b", "y")))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets are similar enough.
+
+    While the pairs are few, they go to the sets, which are much larger.
+    """
+    pairs = scratch.keep(pairs)
+    sent = F.broadcast if pairs.count() <= MOST_SENT else lambda df: df
+    x = sets.select(F.col("node").alias("a"), F.col("members").alias("x"))
+    y = sets.select(F.col("node").alias("b"), F.col("members").alias("y")).join(sent(pairs.select("b").distinct()), "b", "left_semi")
+    both = F.size(F.array_intersect("x", "y"))
+    return x.join(sent(pairs), "a").join(y, "b").where((100 + percent) * both >= percent * (F.size("x") + F.size("y"))).select("a", "b")
 
 
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -203,7 +205,8 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 def node_groups(docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """``node, root`` for the set keys that have a similar set besides their own."""
     listed = _prefixes(docs, width, percent, _common(docs, width))
-    met = listed.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("token")
+    short = F.col("node").bitwiseAND(0x7FFFFFFF).cast("int")
+    met = listed.groupBy("token").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low <> high").select("token")
     # A partner may be smaller by the similarity, and so list fewer values.
     shared = scratch.keep(listed.join(met, "token").groupBy("node", "size").agg(F.collect_set("token").alias("tokens"))
                     .where(F.size("tokens") > F.floor(F.col("size") * percent / 5000)))
@@ -217,7 +220,7 @@ def node_groups(docs: DataFrame, width: int, percent: int, scratch: Scratch) ->
     small = sets.select("node", "size", "bits")
 
     def merge(pairs: DataFrame) -> DataFrame:
-        links = _linked(pairs, sets, percent)
+        links = _linked(pairs, sets, percent, scratch)
         own, other = (roots.select(F.col("node").alias(n), F.col("root").alias(r)) for n, r in (("a", "p"), ("b", "q")))
         new = components(links.join(own, "a").join(other, "b").select(F.col("p").alias("a"), F.col("q").alias("b")), scratch)
         new = new.select(F.col("node").alias("old"), F.col("root").alias("new"))
