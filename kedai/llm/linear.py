@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from kedai.llm.words import PLAIN, slices, word_hashes
 
 #: Hashed features of a scorer; the last weight is the intercept.
 BUCKETS = 1 << 18
+#: Hashed words that a fit takes at a time.
+BLOCK = 1 << 19
 
 
 def word_buckets(texts: pa.Array, codes: np.ndarray = PLAIN) -> list[np.ndarray]:
@@ -26,18 +28,27 @@ def word_buckets(texts: pa.Array, codes: np.ndarray = PLAIN) -> list[np.ndarray]
 
 
 class Sample:
-    """Rows of hashed words as one flat array."""
+    """Rows of hashed words as one flat array, worked through in blocks of bounded size."""
 
     def __init__(self, rows: list[np.ndarray]):
         self.size = len(rows)
-        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        self.row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
         self.bucket = np.concatenate([np.empty(0, np.int32), *rows])
 
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for i in range(0, len(self.row), BLOCK):
+            yield self.row[i:i + BLOCK], self.bucket[i:i + BLOCK]
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, weights[self.bucket], self.size) + weights[-1]
+        out = np.full(self.size, weights[-1])
+        for row, bucket in self.blocks():
+            out += np.bincount(row, weights[bucket], self.size)
+        return out
 
     def gradient(self, slopes: np.ndarray) -> np.ndarray:
-        out = np.bincount(self.bucket, slopes[self.row], BUCKETS + 1)
+        out = np.zeros(BUCKETS + 1)
+        for row, bucket in self.blocks():
+            out += np.bincount(bucket, slopes[row], BUCKETS + 1)
         out[-1] = slopes.sum()
         return out
 

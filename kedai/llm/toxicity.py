@@ -27,7 +27,7 @@ def train(toxic: Sample, unlabelled: Sample, prior: float) -> np.ndarray:
     """Weights that minimise the non-negative risk with the logistic loss."""
     both = Sample([])
     both.size = toxic.size + unlabelled.size
-    both.row = np.concatenate([toxic.row, unlabelled.row + toxic.size])
+    both.row = np.concatenate([toxic.row, unlabelled.row + np.int32(toxic.size)])
     both.bucket = np.concatenate([toxic.bucket, unlabelled.bucket])
     p, u = slice(0, toxic.size), slice(toxic.size, None)
 
@@ -53,8 +53,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
     total, positive = known.agg(F.count("*"), F.sum("toxic")).first()
     if not positive:
         return None
-    toxic, _ = sample_rows(docs.join(known.where("toxic = 1"), "doc_id", "left_semi"), MOST_TOXIC)
-    unlabelled, _ = sample_rows(docs, MOST_UNLABELLED)
+    toxic = sample_rows(docs.join(known.where("toxic = 1"), "doc_id", "left_semi"), MOST_TOXIC)[0]
+    unlabelled = sample_rows(docs, MOST_UNLABELLED)[0]
     return train(toxic, unlabelled, min(0.9, positive / total)) if toxic.size and unlabelled.size else None
 
 
