@@ -39,25 +39,44 @@ STARS = 4
 MOST_SENT = 500_000
 
 
-def shingle_sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; fewer words than ``width`` are one shingle."""
+def shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingle hashes of all texts in a row, and where each text's set begins and ends.
+
+    A text of fewer words than ``width`` is one shingle.
+    """
     words, bounds = word_hashes(batch.column("text"), SPACED)
-    out = []
+    counts = np.diff(bounds)
+    hashes, whole = np.zeros(len(words), np.uint64), np.ones(len(words), bool)
+    windows = window_hashes(words, width)
+    hashes[:len(windows)] = windows
+    for k in range(1, width):
+        whole[bounds[1:][counts >= k] - k] = False
+    for i in np.flatnonzero((counts > 0) & (counts < width)):
+        whole[bounds[i]] = True
+        hashes[bounds[i]] = window_hashes(words[bounds[i]:bounds[i + 1]], int(counts[i]))[0]
+    values, bounds = hashes[whole], np.append(0, np.cumsum(whole))[bounds]
     for i, j in zip(bounds[:-1], bounds[1:], strict=True):
-        out.append(np.unique(window_hashes(words[i:j], min(width, j - i))) if j > i else np.empty(0, np.uint64))
-    return out
+        values[i:j].sort()
+    fresh = np.append(True, values[1:] != values[:-1])[:len(values)]
+    fresh[bounds[:-1][np.diff(bounds) > 0]] = True
+    return values[fresh], np.append(0, np.cumsum(fresh))[bounds]
 
 
-def set_key(values: np.ndarray) -> int:
-    """A 64-bit key of a whole set."""
-    return int(mixed(np.add.reduce(mixed(values + np.uint64(len(values))), keepdims=True)).view(np.int64)[0])
+def set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit key of each whole set; 0 for empty sets."""
+    sizes = np.diff(bounds)
+    keys = np.zeros(len(sizes), np.uint64)
+    if len(values):
+        spread = mixed(values + np.repeat(sizes, sizes).astype(np.uint64))
+        keys[sizes > 0] = mixed(np.add.reduceat(spread, bounds[:-1][sizes > 0]))
+    return keys.view(np.int64)
 
 
-def bitmap(values: np.ndarray) -> list[int]:
-    """The set hashed to one bit a value."""
-    bits = np.zeros(BITMAP * 64, np.uint8)
-    bits[(values >> np.uint64(20)) % np.uint64(BITMAP * 64)] = 1
-    return np.packbits(bits).view(np.int64).tolist()
+def bitmaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each set hashed to one bit a value, as BITMAP numbers a set."""
+    bits = np.zeros(len(sizes) * BITMAP * 64, np.uint8)
+    bits[np.repeat(np.arange(len(sizes)), sizes) * BITMAP * 64 + ((values >> np.uint64(20)) % np.uint64(BITMAP * 64)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
 
 
 def _least_shared(size: int, percent: int) -> int:
@@ -65,26 +84,33 @@ def _least_shared(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _keys(docs: DataFrame, width: int) -> DataFrame:
+def _keys(docs: DataFrame, width: int, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
+    """``doc_id, tie, n_shingles, node`` of each row, and how many sets hold the shingles of each hashed counter.
+
+    Both come from one pass over the texts: each task adds a row with its counts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for part in slices(batch):
-                sets = shingle_sets(part, width)
+                values, bounds = shingle_sets(part, width)
+                counts += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                sizes = np.diff(bounds)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "node": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())})
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long")
-
+                    "doc_id": part.column("doc_id"), "tie": part.column("tie"), "n_shingles": pa.array(sizes.astype(np.int64)),
+                    "node": pa.array(set_keys(values, bounds), mask=sizes == 0), "counts": pa.nulls(len(sizes), pa.binary())})
+        one = pa.nulls(1, pa.int64())
+        yield pa.RecordBatch.from_pydict({"doc_id": one, "tie": one, "n_shingles": one, "node": one, "counts": pa.array([counts.astype(np.int32).tobytes()])})
 
-def _common(docs: DataFrame, width: int) -> np.ndarray:
-    def run(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(COUNTERS, np.int64)
+    def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for part in slices(batch):
-                for values in shingle_sets(part, width):
-                    np.add.at(counts, values % np.uint64(COUNTERS), 1)
-        return counts
-    return table_sum(docs, run, COUNTERS)
+            for counts in batch.column(0):
+                total += np.frombuffer(counts.as_py(), np.int32)
+        return total
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
+    made = scratch.keep(texts.mapInArrow(run, "doc_id long, tie long, n_shingles long, node long, counts binary"), result=True)
+    return made.where("counts is null").drop("counts"), table_sum(made.where("counts is not null").select("counts"), add, COUNTERS)
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
@@ -101,19 +127,21 @@ def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
         level = shared.value
         for batch in batches:
             for part in slices(batch):
-                tokens, nodes, sizes = [np.empty(0, np.uint64)], [], []
-                seen = set()
-                for values in shingle_sets(part, width):
-                    if not len(values) or (key := set_key(values)) in seen:
-                        continue
-                    seen.add(key)
-                    order = np.argsort(level[values % np.uint64(COUNTERS)], kind="stable")
-                    taken = len(values) - _least_shared(len(values), percent) + 1 + len(values) // 50
-                    tokens.append(values[order[:taken]])
-                    nodes.append(np.full(len(tokens[-1]), key, np.int64))
-                    sizes.append(np.full(len(tokens[-1]), len(values), np.int32))
-                if nodes:
-                    yield pa.RecordBatch.from_pydict({"token": (np.concatenate(tokens) >> np.uint64(32)).astype(np.uint32).view(np.int32), "node": np.concatenate(nodes), "size": np.concatenate(sizes)})
+                values, bounds = shingle_sets(part, width)
+                keys, levels = set_keys(values, bounds), level[values % np.uint64(COUNTERS)]
+                taken, nodes, sizes = [], [], []
+                for k in np.unique(keys, return_index=True)[1]:
+                    i, j = bounds[k], bounds[k + 1]
+                    if i < j:
+                        most = j - i - _least_shared(j - i, percent) + 1 + (j - i) // 50
+                        taken.append(i + np.argsort(levels[i:j], kind="stable")[:most])
+                        nodes.append(keys[k])
+                        sizes.append(j - i)
+                if taken:
+                    listed = [len(t) for t in taken]
+                    yield pa.RecordBatch.from_pydict({
+                        "token": (values[np.concatenate(taken)] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                        "node": np.repeat(np.array(nodes, np.int64), listed), "size": np.repeat(np.array(sizes, np.int32), listed)})
     return docs.mapInArrow(run, "token int, node long, size int")
 
 
@@ -129,15 +157,18 @@ def _sets(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = {}
-                for values in shingle_sets(part, width):
-                    if len(values) and flags.value[(key := set_key(values)) % (1 << 64) % FLAGS]:
-                        found[key] = values
-                if found:
+                values, bounds = shingle_sets(part, width)
+                keys, sizes = set_keys(values, bounds), np.diff(bounds)
+                first = np.zeros(len(keys), bool)
+                first[np.unique(keys, return_index=True)[1]] = True
+                chosen = first & (sizes > 0) & flags.value[keys.view(np.uint64) % np.uint64(FLAGS)]
+                if chosen.any():
+                    values, sizes = values[np.repeat(chosen, sizes)], sizes[chosen]
+                    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
                     yield pa.RecordBatch.from_pydict({
-                        "node": pa.array(list(found), pa.int64()), "size": pa.array([len(v) for v in found.values()], pa.int32()),
-                        "bits": pa.array([bitmap(v) for v in found.values()], pa.list_(pa.int64())),
-                        "members": pa.array([v.view(np.int64) for v in found.values()], pa.list_(pa.int64()))})
+                        "node": keys[chosen], "size": sizes.astype(np.int32),
+                        "bits": pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * BITMAP, bitmaps(values, sizes)),
+                        "members": pa.ListArray.from_arrays(ends, values.view(np.int64))})
     made = docs.mapInArrow(run, "node long, size int, bits array<long>, members array<long>")
     return made.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
@@ -174,8 +205,8 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     with Scratch(docs.sparkSession, "shingle_join") as scratch:
-        keys = scratch.keep(_keys(docs, width), result=True)
-        roots = scratch.keep(node_groups(docs, width, percent, scratch), result=True)
+        keys, counts = _keys(docs, width, scratch)
+        roots = scratch.keep(node_groups(docs, width, percent, counts, scratch), result=True)
     named = keys.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     least = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -188,23 +219,23 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     the smallest hash.  All rows without words stay.
     """
     own = docs.columns
-
-    def keys(texts: pa.Array) -> pa.Array:
-        found = (s for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])) for s in shingle_sets(part, width))
-        return pa.array([set_key(s) if len(s) else None for s in found], pa.int64())
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     with Scratch(docs.sparkSession, "one_of_each") as scratch:
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        roots = scratch.keep(node_groups(texts, width, percent, scratch), result=True)
-    rows = docs.select(F.struct("*").alias("row"), F.arrow_udf(keys, "long")("text").alias("node"), F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("tie")).alias("rank"))
-    rows = rows.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    first = rows.groupBy("group").agg(F.min("rank").alias("first"))
-    kept = rows.join(first, "group").where("rank = first").dropDuplicates(["group"])
-    return kept.unionByName(rows.where("group is null").withColumn("first", F.col("rank"))).select(*(F.col("row")[c].alias(c) for c in own))
-
-
-def node_groups(docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
+        keys, counts = _keys(texts, width, scratch)
+        roots = node_groups(texts, width, percent, counts, scratch)
+        rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "tie")
+        first = keys.where("node is not null").join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min(rank).alias("first"))
+        first = scratch.keep(first.select("first.*"), result=True)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+                       F.xxhash64(F.col("text").cast("string")).alias("tie"), F.coalesce(F.col("text").rlike("[^\\x20\\x09-\\x0D]"), F.lit(False)).alias("worded"))
+    place = ["no_id", "id", "tie"]
+    kept = rows.where("worded").join(first, place, "left_semi").dropDuplicates(place)
+    return kept.unionByName(rows.where("not worded")).select(*(F.col("row")[c].alias(c) for c in own))
+
+
+def node_groups(docs: DataFrame, width: int, percent: int, counts: np.ndarray, scratch: Scratch) -> DataFrame:
     """``node, root`` for the set keys that have a similar set besides their own."""
-    listed = _prefixes(docs, width, percent, _common(docs, width))
+    listed = scratch.keep(_prefixes(docs, width, percent, counts))
     short = F.col("node").bitwiseAND(0x7FFFFFFF).cast("int")
     met = listed.groupBy("token").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low <> high").select("token")
     # A partner may be smaller by the similarity, and so list fewer values.

@@ -105,5 +105,5 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     count = max(0, len(words) - size + 1)
     out = np.full(count, size, np.uint64)
     for k in range(size):
-        out = mixed(out * np.uint64(BASE) + words[k:k + count])
-    return out
+        out += words[k:k + count] * np.uint64(pow(BASE, k + 1, 1 << 64))
+    return mixed(out)
