@@ -235,12 +235,13 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
 def node_groups(docs: DataFrame, width: int, percent: int, counts: np.ndarray, scratch: Scratch) -> DataFrame:
     """``node, root`` for the set keys that have a similar set besides their own."""
-    listed = scratch.keep(_prefixes(docs, width, percent, counts))
     short = F.col("node").bitwiseAND(0x7FFFFFFF).cast("int")
-    met = listed.groupBy("token").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low <> high").select("token")
-    # A partner may be smaller by the similarity, and so list fewer values.
-    shared = scratch.keep(listed.join(met, "token").groupBy("node", "size").agg(F.collect_set("token").alias("tokens"))
-                    .where(F.size("tokens") > F.floor(F.col("size") * percent / 5000)))
+    with Scratch(docs.sparkSession, "shingles") as brief:
+        listed = brief.keep(_prefixes(docs, width, percent, counts))
+        met = listed.groupBy("token").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low <> high").select("token")
+        # A partner may be smaller by the similarity, and so list fewer values.
+        shared = scratch.keep(listed.join(met, "token").groupBy("node", "size").agg(F.collect_set("token").alias("tokens"))
+                        .where(F.size("tokens") > F.floor(F.col("size") * percent / 5000)))
     sets = scratch.keep(_sets(docs, width, shared.select("node")))
     band = F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100) + 1e-9)
     tiles = scratch.keep(shared.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("token", F.explode("tokens"))
