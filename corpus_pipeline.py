@@ -33,8 +33,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample whose tokens have the raked shares of source, language and topic."""
-    return mixing.mix(docs).where("kept").select(*docs.columns)
+    """The mixed documents with ``copies``; tokens times copies have the raked shares of source, language and topic."""
+    return mixing.mix(docs).where("kept").select(*docs.columns, "copies")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

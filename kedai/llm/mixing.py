@@ -2,7 +2,8 @@
 
 Token counts per (source, language, topic) cell are raked: scaled to the wanted
 total of each source, then language, then topic, again and again until all
-three fit.  A cell's scaled count over its true count is its sampling weight.
+three fit.  A cell's scaled count over its true count is its weight: how many
+copies of each of its documents the mix expects, below or above one.
 """
 
 from __future__ import annotations
@@ -51,12 +52,16 @@ def rake(cells: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER) -> Data
     return out.select(*MARGINS, "tokens", F.when(F.col("tokens") > 0, F.col("raked") / F.col("tokens")).otherwise(0.0).alias("weight"))
 
 
-def mix(docs: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER, seed: int = 7) -> DataFrame:
-    """``docs`` with ``tokens, topic, chance`` and ``kept``.
+def mix(docs: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER, seed: int = 7, tokens: int | None = None) -> DataFrame:
+    """``docs`` with ``tokens, topic, weight, chance, copies`` and ``kept``.
 
-    ``chance`` is the cell's weight over the largest weight, so expected tokens
-    have the raked shares exactly.  Whether a document is kept depends on its
-    id, text and ``seed`` alone.  Documents without words are never kept.
+    ``weight`` is the expected number of copies: the cell's raked weight, scaled
+    so that the mix expects ``tokens`` tokens, by default as many as there are.
+    ``copies`` is its whole part, and one more as often as the rest says, so
+    expected tokens have the raked shares exactly and a small cell is repeated
+    instead of thinning out the others.  ``chance`` is that of one copy or more,
+    and ``kept`` says whether there is one.  Copies depend on a document's id,
+    text and ``seed`` alone.  Documents without words are never kept.
     """
     own = docs.columns
     docs = docs.select(F.struct("*").alias("row"), F.col("source").alias("source"), F.col("lang").alias("lang"), F.arrow_udf(profile, "struct<tokens:long,topic:int>")("text").alias("p"))
@@ -64,8 +69,14 @@ def mix(docs: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER, seed: int
     with Scratch(docs.sparkSession, "mixing") as scratch:
         cells = scratch.keep(docs.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
         cells = scratch.keep(rake(cells, rounds, temper), result=True)
-    most = cells.agg(F.max("weight")).first()[0] or 1.0
-    cells = cells.select(*(F.col(m).alias(f"of_{m}") for m in MARGINS), (F.col("weight") / most).alias("chance"))
+    present, raked = cells.agg(F.sum("tokens"), F.sum(F.col("weight") * F.col("tokens"))).first()
+    scale = (present if tokens is None else tokens) / raked if raked else 0.0
+    cells = cells.select(*(F.col(m).alias(f"of_{m}") for m in MARGINS), (F.col("weight") * scale).alias("weight"))
     same = [docs[m].eqNullSafe(cells[f"of_{m}"]) for m in MARGINS]
     draw = F.pmod(F.xxhash64("row.doc_id", "row.text", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    return docs.join(cells, same).select(*(F.col("row")[c].alias(c) for c in own), "tokens", "topic", "chance", (draw < F.col("chance")).alias("kept"))
+    whole = F.floor("weight")
+    copies = (whole + (draw < F.col("weight") - whole).cast("long")).alias("copies")
+    own_weight = F.when(docs["tokens"] > 0, F.col("weight")).otherwise(0.0).alias("weight")
+    made = docs.join(cells, same).select("row", docs["tokens"], docs["topic"], own_weight)
+    made = made.select("row", "tokens", "topic", "weight", F.least("weight", F.lit(1.0)).alias("chance"), copies)
+    return made.select(*(F.col("row")[c].alias(c) for c in own), "tokens", "topic", "weight", "chance", "copies", (F.col("copies") > 0).alias("kept"))

@@ -15,7 +15,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's cell, sampling chance and whether the mix keeps it."""
+    """Every document's cell, its expected and drawn copies, and whether the mix keeps it."""
     return mixing.mix(table(spark, root, "documents").select("doc_id", "text", "lang", "source")).drop("text")
 
 

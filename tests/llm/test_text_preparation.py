@@ -67,6 +67,17 @@ def test_mix_keeps_columns_and_rows(docs):
     assert made.where("kept and text is null").isEmpty()
 
 
+def test_a_rare_source_is_repeated_and_thins_out_nothing(spark):
+    rows = [(i, prose(i), "en", "a") for i in range(400)]
+    kinds = "doc_id long, text string, lang string, source string"
+    made = mixing.mix(spark.createDataFrame([*rows, (1000, prose(1000), "xx", "b")], kinds)).toPandas()
+    assert made.weight[made.source == "b"].item() > 2 <= made.copies[made.source == "b"].item()
+    assert made.kept[made.source == "a"].mean() > 0.8
+    assert np.isclose((made.weight * made.tokens).sum(), made.tokens.sum())
+    half = mixing.mix(spark.createDataFrame(rows, kinds), tokens=24_000).toPandas()
+    assert np.isclose((half.weight * half.tokens).sum(), 24_000) and 0.4 < half.kept.mean() < 0.6
+
+
 def test_a_new_shard_only_takes_documents(spark):
     keys = spark.range(5000).select(*(sharding.shard_of(F.col("id"), sharding.even_shards(n)).alias(f"s{n}") for n in (40, 41))).toPandas()
     assert ((keys.s40 == keys.s41) | (keys.s41 == 40)).all() and 60 < (keys.s41 == 40).sum() < 200 and keys.s40.nunique() == 40
