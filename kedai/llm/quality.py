@@ -23,8 +23,8 @@ CORE, CONSISTENCY = 0.75, 1.486
 STEPS = 6
 #: Variance that is added to each feature, so that uniform groups don't reject small differences.
 FLOOR = 0.01
-#: Squared distance beyond which a document is an outlier: one in a million under normality.
-CUTOFF = 33.4
+#: Squared distance beyond which a document is an outlier: the 99 % quantile of chi-square for four features.
+CUTOFF = 13.277
 #: Groups with fewer distinct vectors share one estimate.
 LEAST_GROUP = 50
 

@@ -101,6 +101,11 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert all(got[i] for i in range(80)) and not got[100] and not got[101]
 
 
+def test_cutoff_rejects_one_ordinary_vector_in_a_hundred():
+    draws = np.random.default_rng(1).normal(size=(200_000, len(quality.FEATURES)))
+    assert 0.009 < ((draws ** 2).sum(1) > quality.CUTOFF).mean() < 0.011
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     rows = spark.createDataFrame([(1, "4337 1665 9846 4399 on 2024-02-29"), (2, "x 4337166598464399 and 29/02/2024, 4337166598464398"), (3, None), (4, "")], "doc_id long, text string")
     got = {r.doc_id: r for r in pseudonyms.pseudonymise(rows, "key").collect()}
