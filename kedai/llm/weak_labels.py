@@ -1,10 +1,12 @@
 """A quality classifier learned without labels.
 
-Simple rules vote on each document, or abstain.  Expectation-maximisation finds
-how far each rule can be trusted from how the rules agree, and so gives every
-pattern of votes a probability of good text.  A linear scorer over hashed word
+Simple rules vote on each document, or abstain.  Text can be bad in as many ways
+as there are rules, and most rules see nothing wrong with the others' faults.
+Expectation-maximisation finds how each rule votes on good text and on each kind
+of bad text, and so gives every pattern of votes a probability of good text.  A linear scorer over hashed word
 shapes learns these probabilities and then judges all documents, also where no
-rule votes.
+rule votes.  Faults that word shapes don't show, such as repeated words, are left
+to the rules: a text is as good as the worse of both judgements.
 """
 
 from __future__ import annotations
@@ -52,20 +54,26 @@ def votes(text: Column) -> dict[str, Column]:
 def rule_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """How often each rule is right on bad and on good text, and each pattern's probability of good text.
 
-    ``patterns`` has a row for each pattern of votes (nan: none).  A rule sees
-    one kind of fault only, so its two accuracies are separate.  The start takes
-    a text as bad once any rule says so.
+    ``patterns`` has a row for each pattern of votes (nan: none).  Texts are good
+    or of one kind of bad for each rule; a vote for, one against and none are
+    three outcomes, each with a chance of its own in each kind.  The start takes a
+    text as bad once any rule says so, in the kinds of the rules that do.
     """
     bad, good = patterns == 0, patterns == 1
+    seen = np.stack([bad, good, ~(bad | good)], 2).astype(float)
+    faults = bad + 0.01
     chance = np.where(bad.any(1), 0.1, 0.95)
+    kinds = np.column_stack([chance, faults * ((1 - chance) / faults.sum(1))[:, None]])
     for _ in range(rounds):
-        right = []
-        for votes_for, share in ((bad, (1 - chance) * counts), (good, chance * counts)):
-            wrong = good if votes_for is bad else bad
-            right.append(np.clip(((votes_for * share[:, None]).sum(0) + 0.5) / (((votes_for | wrong) * share[:, None]).sum(0) + 1), 0.001, 0.999))
-        prior = np.clip((chance * counts).sum() / counts.sum(), 0.02, 0.98)
-        odds = bad * np.log((1 - right[1]) / right[0]) + good * np.log(right[1] / (1 - right[0]))
-        chance = 1 / (1 + np.exp(-(np.log(prior / (1 - prior)) + odds.sum(1))))
+        mass = kinds * counts[:, None]
+        votes_of = np.einsum("pc,pko->cko", mass, seen) + 0.5
+        votes_of /= votes_of.sum(2, keepdims=True)
+        prior = (mass.sum(0) + 0.5) / (mass.sum() + 0.5 * mass.shape[1])
+        logs = np.log(prior) + np.einsum("pko,cko->pc", seen, np.log(votes_of))
+        kinds = np.exp(logs - logs.max(1, keepdims=True))
+        kinds /= kinds.sum(1, keepdims=True)
+    chance = kinds[:, 0]
+    right = [((own * share[:, None]).sum(0) + 0.5) / (((bad | good) * share[:, None]).sum(0) + 1) for own, share in ((bad, (1 - chance) * counts), (good, chance * counts))]
     return np.stack(right), chance
 
 
@@ -87,7 +95,8 @@ def with_quality(docs: DataFrame) -> DataFrame:
 
     def slopes(scores: np.ndarray) -> np.ndarray:
         return (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - wanted) / max(1, len(wanted))
-    made = docs.withColumn("score", score(F.col("text"), fit(slopes, sample, 0.0, sparsity=1e-4), shapes()))
+    by_rules = F.element_at(F.create_map(*(F.lit(x) for r, c in by_pattern.items() for x in (r, float(c)))), pattern)
+    made = docs.withColumn("score", F.least(score(F.col("text"), fit(slopes, sample, 0.0, sparsity=1e-4), shapes()), by_rules))
     return made.withColumn("kept", F.col("score") >= 0.5)
 
 

@@ -155,6 +155,12 @@ def test_rules_that_agree_are_trusted():
     assert chance[0] > 0.9 > 0.5 > chance[1] and chance[2] < 0.5 and accuracy.shape == (2, 3)
 
 
+def test_one_fault_outweighs_rules_that_see_none():
+    patterns = np.array([[1, 1, 1, 1], [0, 1, 1, 1], [1, 0, 0, 1], [1, 1, 1, 0], [0, 1, 1, np.nan], [1, 1, np.nan, 0]])
+    _, chance = weak_labels.rule_accuracies(patterns, np.array([5000, 150, 200, 130, 170, 40]))
+    assert chance[0] > 0.9 and (chance[1:] < 0.5).all()
+
+
 def test_empty_tables_stay_empty(spark):
     none = spark.createDataFrame([], DOCS)
     for made in (shingle_join.link_similar(none), shingle_join.one_of_each(none), mixing.mix(none), quality.flag_outliers(none), weak_labels.with_quality(none),
