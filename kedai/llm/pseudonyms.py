@@ -19,7 +19,10 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\d/-]|\.\d)"
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"
 PHONE = r"(?<![\w.])\+?\d{0,3}[ -]?\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\w)|(?<![\w.])\+\d{1,3}(?:[ -]?\d{2,4}){2,5}(?!\w)"
-ANY = "|".join((EMAIL, ADDRESS, DATE, CARD, PHONE))
+#: Grouped numbers without a country's plus sign: a leading zero and 9 to 12 digits, or three, three and four digits.
+NATIONAL = (r"(?<![\w.+-])(?:(?=(?:\d[ .-]?){8,11}\d(?![\w-]))0\d{1,4}(?:[ .-]\d{2,8}){1,4}"
+            r"|(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4})(?![\w-]|\.\d)")
+ANY = "|".join((EMAIL, ADDRESS, DATE, NATIONAL, CARD, PHONE))
 ROUNDS = 8
 #: Dates from 1900-01-01 on as a number below 251 * 291; both parts are mixed in turn.
 FIRST_DAY, HIGH, LOW = "1900-01-01", 251, 291
@@ -84,14 +87,20 @@ def _card(value: Column, digits: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
+    """Dates with slashes or dots are read day first, or month first where only that is a date, and keep their order."""
+    def parsed(day: int, month: int) -> Column:
+        return F.try_to_date(F.concat_ws("-", value.substr(7, 4), value.substr(month, 2), value.substr(day, 2)), "yyyy-MM-dd")
+    day_first = parsed(1, 4)
+
     def moved(day: Column) -> Column:
         pair = permute_pair(F.floor(day / LOW), day % LOW, HIGH, LOW, key)
         date = F.date_add(F.lit(FIRST_DAY).cast("date"), let(pair, lambda p: p["a"] * LOW + p["b"]).cast("int"))
         mark = value.substr(3, 1)
-        text = F.when(value.rlike("^[0-9]{4}-"), F.date_format(date, "yyyy-MM-dd")).otherwise(F.concat_ws("", F.date_format(date, "dd"), mark, F.date_format(date, "MM"), mark, F.date_format(date, "yyyy")))
+        first, second = (F.when(day_first.isNotNull(), F.date_format(date, a)).otherwise(F.date_format(date, b)) for a, b in (("dd", "MM"), ("MM", "dd")))
+        text = F.when(value.rlike("^[0-9]{4}-"), F.date_format(date, "yyyy-MM-dd")).otherwise(F.concat_ws("", first, mark, second, mark, F.date_format(date, "yyyy")))
         return F.when(day.between(0, HIGH * LOW - 1), text).otherwise(value)
-    iso = F.when(value.rlike("^[0-9]{4}-"), value).otherwise(F.concat_ws("-", value.substr(7, 4), value.substr(4, 2), value.substr(1, 2)))
-    return let(F.date_diff(F.try_to_date(iso, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")), moved)
+    found = F.when(value.rlike("^[0-9]{4}-"), F.try_to_date(value, "yyyy-MM-dd")).otherwise(F.coalesce(day_first, parsed(4, 1)))
+    return let(F.date_diff(found, F.lit(FIRST_DAY).cast("date")), moved)
 
 
 def _address(value: Column, key: Column) -> Column:

@@ -117,6 +117,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pairs.distinct().count() == 251 * 4
 
 
+def test_month_first_dates_and_national_phones_are_replaced(spark):
+    # All numbers and dates are made up for this test.
+    phones = ["555-123-4567", "0812-3456-7890", "021 555 1234", "(021) 555-1234", "1-555-123-4567"]
+    plain = ["13/13/2024", "01-02-2024", "3.14159", "1000 2000 3000", "4337 1665 9846 4398"]
+    texts = ["12/25/2024", "2024-12-25", "call 555-123-4567 555-123-4568.", *phones, *plain]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in pseudonyms.pseudonymise(rows, "key").orderBy("doc_id").collect()]
+    assert dt.datetime.strptime(got[0], "%m/%d/%Y").date() == dt.date.fromisoformat(got[1]) != dt.date(2024, 12, 25)
+    assert "555-123-456" not in got[2]
+    for old, new in zip(phones, got[3:8], strict=True):
+        assert new != old and [c.isdigit() for c in new] == [c.isdigit() for c in old]
+    assert got[8:] == plain
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def at(hours):
         return dt.datetime(2026, 1, 1) + dt.timedelta(hours=hours)
