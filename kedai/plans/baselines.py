@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from kedai.catalog import Tables
 from kedai.functions.times import indonesian_long_date
 from kedai.operators import baseline, grab
 from kedai.operators import roster as ro
+from kedai.session import run_dir
 
 # The default three-month report range of a baseline run.
 RANGE_START, RANGE_END = "2026-02-01", "2026-04-30"
@@ -80,30 +82,51 @@ def recompute_averages(spark: SparkSession, root: str) -> DataFrame:
                        F.col("Rata-rata Omzet").alias("avg_sales"), F.col("Rata-rata Order").alias("avg_orders"))
 
 
-def outlet_scorecard(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Per outlet: platform averages, their totals, owner and an Indonesian report date."""
-    combined, n = combined_baselines(spark, root)
+def _scorecard(spark: SparkSession, root: str, combined: DataFrame, n: int, as_of: str) -> DataFrame:
     outlets = combined.select(F.col("merchant").alias("outlet")).distinct()
     owners = ro.lookup_owner(outlets, Tables(spark, root).roster)
     date = indonesian_long_date(F.lit(dt.date.fromisoformat(as_of)))
     return baseline.outlet_scorecard(combined, n, owners, date)
 
 
+def outlet_scorecard(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Per outlet: platform averages, their totals, owner and an Indonesian report date."""
+    return _scorecard(spark, root, *combined_baselines(spark, root), as_of)
+
+
+def report_sections(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> dict[str, DataFrame]:
+    """The report's tables by name: three platform baselines, the combined sheet, platform summary and scorecard.
+
+    Platform baselines and their combination are computed once, into the shared
+    folder, and all sections read them there.
+    """
+    folder = run_dir(spark, "baseline_report")
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    names = ("grab_baseline", "shopee_baseline", "gofood_baseline")
+    parts = {name: keep(name, df) for name, df in zip(names, _platform_parts(spark, root), strict=True)}
+    combined = keep("combined", baseline.combine_baselines(list(parts.values())))
+    n = combined.agg(F.max("month_no")).first()[0] or 0
+    return {
+        **parts, "gofood_baseline": parts["gofood_baseline"].drop("row_id"),
+        "combined": baseline.baseline_wide(combined, n, key_cols=("row_id", "merchant", "aplikasi")).drop("row_id"),
+        "platform_summary": baseline.platform_summary(combined, n),
+        "outlet_scorecard": _scorecard(spark, root, combined, n, as_of),
+    }
+
+
 def baseline_report(spark: SparkSession, root: str) -> DataFrame:
-    """The full baseline report's main table: the combined baseline in sheet layout."""
-    return combined_sheet(spark, root)
+    """The full baseline report: all its tables as one, named by ``section``; columns a section lacks are null."""
+    sections = [df.select(F.lit(name).alias("section"), "*") for name, df in report_sections(spark, root).items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
 
 
 def write_baseline_report(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write the per-platform baselines, combined table, platform summary and scorecard."""
-    outputs = {
-        "grab_baseline": grab_baseline(spark, root),
-        "combined": combined_sheet(spark, root),
-        "platform_summary": platform_summary(spark, root),
-        "outlet_scorecard": outlet_scorecard(spark, root),
-    }
+    """Write each section of the baseline report to a folder of its name."""
     paths = {}
-    for name, df in outputs.items():
+    for name, df in report_sections(spark, root).items():
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
         paths[name] = path

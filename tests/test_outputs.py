@@ -3,9 +3,10 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from kedai.operators import warehouse as wh
-from kedai.plans import outputs, shopee_reports, warehouse_jobs
+from kedai.plans import baselines, outputs, shopee_reports, warehouse_jobs
 from kedai.sinks import read_snapshot
 from kedai.sources.reports import MissingColumnsError
 
@@ -48,3 +49,13 @@ def test_validate_exports_names_missing_columns(spark, small_dir):
     with pytest.raises(MissingColumnsError) as err:
         outputs.validate_exports(spark, small_dir)
     assert "created_on" in str(err.value) or "net_sales" in str(err.value) or "category" in str(err.value)
+
+
+def test_baseline_report_has_every_section(spark, small_dir):
+    paths = baselines.write_baseline_report(spark, small_dir, tempfile.mkdtemp(prefix="report-"))
+    written = {name: spark.read.parquet(path).count() for name, path in paths.items()}
+    assert set(written) == {"grab_baseline", "shopee_baseline", "gofood_baseline", "combined", "platform_summary", "outlet_scorecard"}
+    report = baselines.baseline_report(spark, small_dir)
+    assert {r.section: r["count"] for r in report.groupBy("section").count().collect()} == written and all(written.values())
+    summary = report.where("section = 'platform_summary'").select("platform", "merchants", F.col("avg_sales").cast("bigint"), "avg_orders")
+    assert summary.exceptAll(baselines.platform_summary(spark, small_dir)).isEmpty()
