@@ -25,9 +25,12 @@ from kedai.catalog import table
 from kedai.llm.frames import Scratch
 from kedai.llm.revisits import canonical_url
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|button|head)\b.*?(?:</\1\s*>|$)"
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|button|title)\b.*?(?:</\1\s*>|$)"
                    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-NAMED = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NAMING = frozenset(["class", "id", "role"])
+#: Words that make a class say what a page has or lacks, as in ``no-sidebar``; other compounds name a part, as in ``site-footer``.
+STATES = frozenset("has is no not with without".split())
 #: Elements inside a line of text; all others begin and end blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,6 +44,19 @@ ARTICLE = frozenset(["article", "main"])
 LEAST_PAGES = 3
 
 
+def names_of(attributes: str) -> list[str]:
+    """The words that name an element: those of its class, id and role, and ``hidden`` where it has that attribute."""
+    out: set[str] = set()
+    for key, *values in ATTRIBUTE.findall(attributes):
+        if key.lower() == "hidden":
+            out.add("hidden")
+        elif key.lower() in NAMING:
+            for token in "".join(values).lower().split():
+                words = re.findall("[a-z]+", token)
+                out.update(["-".join(words)] if STATES & set(words) else words)
+    return sorted(out)
+
+
 def slots(page: str | None) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with the name of its slot."""
     out: list[tuple[str, str]] = []
@@ -69,9 +85,8 @@ def slots(page: str | None) -> list[tuple[str, str]]:
             last = stack[-1].split(":")[0] if stack else ""
             if last == "p" and name in CLOSES_PARAGRAPH or last == name and name in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 stack.pop()
-            if name not in VOID and name not in ("html", "body") and not m[4].endswith("/"):
-                words = sorted({w for k, a, b, c in NAMED.findall(m[4]) for w in re.findall("[a-z]+", ("hidden" if k.lower() == "hidden" else a or b or c).lower())})
-                stack.append(":".join([name, *words]))
+            if name not in VOID and name not in ("html", "head", "body") and not m[4].endswith("/"):
+                stack.append(":".join([name, *names_of(m[4])]))
     parts.append(page[at:])
     end_block()
     return out

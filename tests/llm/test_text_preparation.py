@@ -154,6 +154,12 @@ def test_main_text_without_the_frame(spark):
     assert got == {1: "Title & more\nOne two\nthree", 2: "", 3: "plain"}
 
 
+@pytest.mark.parametrize("around", ["style='overflow:hidden'", "aria-hidden=false", "class='no-sidebar'", "class='page content-with-sidebar'", "data-role='menu'"])
+def test_attributes_that_hide_nothing(around):
+    found = wrappers.slots(f"<head><meta charset=utf-8><title>t</title><body><div {around}><article><p>Text</article></div><div class='site-footer'>End</div><p hidden>No")
+    assert [(t, wrappers.is_frame(s)) for s, t in found] == [("Text", False), ("End", True), ("No", True)]
+
+
 def test_unlabelled_text_teaches_toxic_words():
     plain = [linear.word_buckets(pa.array([prose(i, 40)]))[0] for i in range(300)]
     bad = linear.word_buckets(pa.array(["badword"]))[0]
