@@ -36,15 +36,23 @@ def profile(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(topics, pa.int32())], ["tokens", "topic"])
 
 
-def rake(cells: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER) -> DataFrame:
+def rake(cells: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER, shares: dict[str, dict] | None = None) -> DataFrame:
     """``cells`` (the margins and ``tokens``) with ``weight``: raked over true tokens.
 
-    Wanted totals of each margin follow from ``temper``.  Null is a value like
+    Wanted totals of each margin follow from ``temper``, except for values with a
+    wanted share in ``shares``, such as ``{"source": {"books": 0.2}}``; the
+    margin's other values divide the rest by ``temper``.  Null is a value like
     any other; cells without tokens weigh nothing.
     """
     out = cells.withColumn("raked", F.col("tokens").cast("double"))
     for m in MARGINS:
         out = out.withColumn(f"want_{m}", F.pow(F.sum("tokens").over(Window.partitionBy(m)).cast("double"), F.lit(temper)))
+    for m, wanted in (shares or {}).items():
+        if m not in MARGINS or min(wanted.values(), default=0) < 0 or sum(wanted.values()) > 1 + 1e-9:
+            raise ValueError(f"shares of {m} must belong to one of {MARGINS} and add up to 1 at most")
+        share = F.coalesce(*(F.when(F.col(m).eqNullSafe(F.lit(v)), F.lit(float(x))) for v, x in wanted.items()), F.lit(None).cast("double"))
+        others = out.where(share.isNull()).groupBy(m).agg(F.first(f"want_{m}").alias("want")).agg(F.sum("want")).first()[0] or 1.0
+        out = out.withColumn(f"want_{m}", F.coalesce(share, F.col(f"want_{m}") * max(0.0, 1 - sum(wanted.values())) / others))
     for _ in range(rounds):
         for m in MARGINS:
             total = F.sum("raked").over(Window.partitionBy(m))
@@ -52,9 +60,11 @@ def rake(cells: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER) -> Data
     return out.select(*MARGINS, "tokens", F.when(F.col("tokens") > 0, F.col("raked") / F.col("tokens")).otherwise(0.0).alias("weight"))
 
 
-def mix(docs: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER, seed: int = 7, tokens: int | None = None) -> DataFrame:
+def mix(docs: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER, seed: int = 7, tokens: int | None = None,
+        shares: dict[str, dict] | None = None) -> DataFrame:
     """``docs`` with ``tokens, topic, weight, chance, copies`` and ``kept``.
 
+    ``shares`` are wanted shares as in ``rake``.
     ``weight`` is the expected number of copies: the cell's raked weight, scaled
     so that the mix expects ``tokens`` tokens, by default as many as there are.
     ``copies`` is its whole part, and one more as often as the rest says, so
@@ -68,7 +78,7 @@ def mix(docs: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER, seed: int
     docs = docs.select("row", "source", "lang", "p.tokens", "p.topic")
     with Scratch(docs.sparkSession, "mixing") as scratch:
         cells = scratch.keep(docs.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
-        cells = scratch.keep(rake(cells, rounds, temper), result=True)
+        cells = scratch.keep(rake(cells, rounds, temper, shares), result=True)
     present, raked = cells.agg(F.sum("tokens"), F.sum(F.col("weight") * F.col("tokens"))).first()
     scale = (present if tokens is None else tokens) / raked if raked else 0.0
     cells = cells.select(*(F.col(m).alias(f"of_{m}") for m in MARGINS), (F.col("weight") * scale).alias("weight"))

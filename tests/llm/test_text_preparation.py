@@ -61,6 +61,15 @@ def test_raking_reaches_all_wanted_shares(spark):
         assert np.allclose(share, want / want.sum(), atol=1e-6)
 
 
+def test_stated_shares_are_reached(spark):
+    cells = spark.createDataFrame([(s, lang, 0, 100 * (1 + i)) for i, s in enumerate("abc") for lang in ("en", None)], "source string, lang string, topic int, tokens long")
+    raked = mixing.rake(cells, shares={"source": {"a": 0.2}, "lang": {None: 0.7}}).toPandas()
+    mass = raked.tokens * raked.weight / (raked.tokens * raked.weight).sum()
+    assert np.isclose(mass[raked.source == "a"].sum(), 0.2) and np.isclose(mass[raked.lang.isna()].sum(), 0.7)
+    with pytest.raises(ValueError):
+        mixing.rake(cells, shares={"source": {"a": 0.8, "b": 0.3}})
+
+
 def test_mix_keeps_columns_and_rows(docs):
     made = mixing.mix(docs)
     assert made.count() == docs.count() and made.columns[:5] == docs.columns
