@@ -17,16 +17,24 @@ BUCKETS = 1 << 18
 BLOCK = 1 << 19
 
 
-def word_buckets(texts: pa.Array, codes: np.ndarray = PLAIN) -> list[np.ndarray]:
-    """The distinct hashed words of each text."""
+def word_buckets(texts: pa.Array, codes: np.ndarray = PLAIN, stems: tuple[int, ...] = ()) -> list[np.ndarray]:
+    """The distinct hashed words of each text, and their beginnings of as many bytes as ``stems`` says."""
     out = []
     for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-        words, bounds = word_hashes(part.column(0), codes)
-        hashed = (words % np.uint64(BUCKETS)).astype(np.int32)
-        out += [np.unique(hashed[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+        own = []
+        for reach in (None, *stems):
+            words, bounds = word_hashes(part.column(0), codes, reach)
+            hashed = (words % np.uint64(BUCKETS)).astype(np.int32)
+            own.append([np.unique(hashed[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)])
+        out += own[0] if len(own) == 1 else [np.unique(np.concatenate(x)) for x in zip(*own, strict=True)]
     return out
 
 
+def drawn(share: float, *by: Column | str) -> Column:
+    """True for about ``share`` of all rows, however small, by a 64-bit hash of the given columns."""
+    return F.xxhash64(*by).cast("double") / float(1 << 64) + 0.5 < share
+
+
 class Sample:
     """Rows of hashed words as one flat array, worked through in blocks of bounded size."""
 
@@ -35,6 +43,13 @@ class Sample:
         self.row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
         self.bucket = np.concatenate([np.empty(0, np.int32), *rows])
 
+    def only(self, chosen: np.ndarray) -> Sample:
+        """The chosen rows as a sample of their own."""
+        out = Sample([])
+        out.size, own = int(chosen.sum()), chosen[self.row]
+        out.row, out.bucket = (np.cumsum(chosen) - 1).astype(np.int32)[self.row[own]], self.bucket[own]
+        return out
+
     def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for i in range(0, len(self.row), BLOCK):
             yield self.row[i:i + BLOCK], self.bucket[i:i + BLOCK]
@@ -53,18 +68,23 @@ class Sample:
         return out
 
 
-def sample_rows(df: DataFrame, most: int, *extra: Column, codes: np.ndarray = PLAIN) -> tuple[Sample, list]:
-    """About ``most`` rows of ``df`` at most, chosen by a hash of the text, as hashed words and other columns."""
-    share = min(1.0, most / max(1, df.count()))
-
+def hashed_rows(df: DataFrame, *extra: Column | str, codes: np.ndarray = PLAIN, stems: tuple[int, ...] = ()) -> tuple[Sample, list]:
+    """All rows of ``df`` on the driver, as hashed words of ``text`` and other columns; only for samples of bounded size."""
     def words(texts: pa.Array) -> pa.Array:
-        return pa.array([b.tobytes() for b in word_buckets(texts, codes)], pa.binary())
-    hashed = F.arrow_udf(words, "binary")
-    chosen = df.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = chosen.select(hashed("text").alias("words"), *extra).collect()
+        return pa.array([b.tobytes() for b in word_buckets(texts, codes, stems)], pa.binary())
+    rows = df.select(F.arrow_udf(words, "binary")("text").alias("words"), *extra).collect()
     return Sample([np.frombuffer(r[0], np.int32) for r in rows]), rows
 
 
+def sample_rows(df: DataFrame, most: int, *extra: Column, codes: np.ndarray = PLAIN) -> tuple[Sample, list]:
+    """About ``most`` rows of ``df`` at most, chosen by a hash of the text, as hashed words and other columns."""
+    count = df.count()
+    sample, rows = hashed_rows(df.where(drawn(most / max(1, count), "text", "doc_id")), *extra, codes=codes)
+    if count and not rows:
+        raise ValueError(f"none of {count} rows was drawn for a sample of {most}")
+    return sample, rows
+
+
 def fit(slopes: Callable[[np.ndarray], np.ndarray], data: Sample, start: float, steps: int = 100,
         rate: float = 0.03, sparsity: float = 1e-4) -> np.ndarray:
     """Weights after ``steps`` of Adam, each shrunk toward zero by ``sparsity``.
@@ -86,9 +106,9 @@ def fit(slopes: Callable[[np.ndarray], np.ndarray], data: Sample, start: float,
     return weights
 
 
-def score(text: Column, weights: np.ndarray, codes: np.ndarray = PLAIN) -> Column:
+def score(text: Column, weights: np.ndarray, codes: np.ndarray = PLAIN, stems: tuple[int, ...] = ()) -> Column:
     """Probability of the positive class for whole texts; null texts count as empty."""
     def run(texts: pa.Array) -> pa.Array:
-        rows = Sample(word_buckets(texts, codes))
+        rows = Sample(word_buckets(texts, codes, stems))
         return pa.array(1 / (1 + np.exp(-np.clip(rows.scores(weights), -30, 30))))
     return F.arrow_udf(run, "double")(text)

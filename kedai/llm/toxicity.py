@@ -6,6 +6,10 @@ and the share of toxic text: what unlabelled text costs as negatives, less what
 its toxic part costs, which the confirmed examples tell.  That difference can't
 truly be below zero; where the estimate is, the fit has begun to memorise the
 unlabelled sample, and the step goes the other way.
+
+The unlabelled sample consists of labelled texts whose labels are hidden from the
+fit, so both samples are bounded and the share of toxic text is theirs.  Beside
+words, their beginnings count: an insult stays one with another ending.
 """
 
 from __future__ import annotations
@@ -15,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.catalog import table
-from kedai.llm.linear import Sample, fit, sample_rows, score
+from kedai.llm.linear import Sample, drawn, fit, hashed_rows, score
 
-#: Texts of each kind that a fit uses at most, about.
-MOST_TOXIC, MOST_UNLABELLED = 6_000, 12_000
+#: Labelled texts that a fit uses at most, about: toxic examples, and any texts with their labels hidden.
+MOST_TOXIC, MOST_HIDDEN = 4_000, 8_000
+#: Bytes of word beginnings that count beside whole words.
+STEMS = (5, 6, 7, 8)
 #: A document at or above this score counts as toxic.
 THRESHOLD = 0.3
 
@@ -45,17 +51,20 @@ def train(toxic: Sample, unlabelled: Sample, prior: float) -> np.ndarray:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
-    """Weights from ``docs`` and the rows of ``labels`` (doc_id, toxic); None without toxic examples.
+    """Weights from the texts in ``docs`` that ``labels`` (doc_id, toxic) covers; None without toxic examples.
 
-    Only labels of 1 serve as examples; all labels together give the share of toxic text.
+    Only labels of 1 serve as examples; all labels together give the share of toxic
+    text.  The rows to read are chosen among the labels first, so no text is shuffled.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total, positive = known.agg(F.count("*"), F.sum("toxic")).first()
     if not positive:
         return None
-    toxic = sample_rows(docs.join(known.where("toxic = 1"), "doc_id", "left_semi"), MOST_TOXIC)[0]
-    unlabelled = sample_rows(docs, MOST_UNLABELLED)[0]
-    return train(toxic, unlabelled, min(0.9, positive / total)) if toxic.size and unlabelled.size else None
+    example = (F.col("toxic") == 1) & drawn(MOST_TOXIC / positive, "doc_id")
+    chosen = known.select("doc_id", example.alias("example"), drawn(MOST_HIDDEN / total, "doc_id", F.lit("hidden")).alias("hidden")).where("example or hidden")
+    both, rows = hashed_rows(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "example", "hidden", stems=STEMS)
+    toxic, hidden = (both.only(np.array([r[k] for r in rows], bool)) for k in (1, 2))
+    return train(toxic, hidden, min(0.9, positive / total)) if toxic.size and hidden.size else None
 
 
 def fold(doc_id: str = "doc_id"):
@@ -71,7 +80,7 @@ def weights_for(spark: SparkSession, root: str) -> np.ndarray | None:
 
 def with_score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     """``docs`` with ``score``: 0 to 1, higher for likelier toxic; 0 where nothing was learned."""
-    return docs.withColumn("score", F.lit(0.0) if weights is None else score(F.col("text"), weights))
+    return docs.withColumn("score", F.lit(0.0) if weights is None else score(F.col("text"), weights, stems=STEMS))
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -73,10 +73,11 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0]:offsets[-1]]
 
 
-def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, codes: np.ndarray, reach: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words in order, and where each text's words begin and end.
 
-    Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.
+    Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.  With ``reach``,
+    only so many first bytes of each word count.
     """
     offsets, data = _bytes_of(texts)
     code = codes[data]
@@ -89,6 +90,8 @@ def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndar
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
+    if reach:
+        ends = np.minimum(ends, starts + reach - 1)
     out = np.empty(len(starts), np.uint64)
     cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), STRETCH)), len(starts)))
     for i, j in zip(cuts[:-1], cuts[1:], strict=True):
