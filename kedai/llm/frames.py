@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,11 +21,13 @@ class Scratch:
 
     ``keep`` writes a frame there once and reads it back: its lineage ends, and
     the planner knows its true size.  Leaving the ``with`` block deletes what the
-    block kept, except frames kept with ``result=True``, which callers still read.
+    block kept, except frames kept with ``result=True``: callers still read them,
+    so they go when the process ends.
     """
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark, self.root, self.made, self.count = spark, run_dir(spark, job), [], 0
+        self.hadoop = spark._jsc.hadoopConfiguration()
 
     def __enter__(self) -> Scratch:
         return self
@@ -33,15 +36,19 @@ class Scratch:
         path = f"{self.root}/{self.count}"
         self.count += 1
         df.write.parquet(path)
-        if not result:
+        if result:
+            atexit.register(self._delete, path)
+        else:
             self.made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _delete(self, name: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(self.hadoop).delete(path, True)
+
     def __exit__(self, *error: object) -> None:
-        jvm = self.spark._jvm
         for name in self.made:
-            path = jvm.org.apache.hadoop.fs.Path(name)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._delete(name)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -49,16 +56,21 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def table_sum(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
-    """Sum over all partitions of the ``size`` counts that ``count`` makes of each.
+def table_sum(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, flags: bool = False) -> np.ndarray:
+    """Sum over all partitions of the ``size`` counts that ``count`` makes of each; with ``flags``, where any isn't 0.
 
-    Only ``size`` numbers reach the driver, whatever the input.
+    Only ``size`` numbers reach the driver, whatever the input: 8 bytes each, or a bit for a flag.
     """
+    def packed(counts: np.ndarray) -> bytes:
+        return np.packbits(counts > 0).tobytes() if flags else counts.astype(np.int64).tobytes()
+
     def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"counts": [count(batches).astype(np.int64).tobytes()]})
+        yield pa.RecordBatch.from_pydict({"counts": [packed(count(batches))]})
 
     def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a + b
+        return a | b if flags else a + b
 
-    rows = df.mapInArrow(one, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int64))
-    return rows.treeAggregate(np.zeros(size, np.int64), add, add, depth=2)
+    kind = np.uint8 if flags else np.int64
+    rows = df.mapInArrow(one, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], kind))
+    total = rows.treeAggregate(np.zeros(-(-size // 8) if flags else size, kind), add, add, depth=2)
+    return np.unpackbits(total, count=size).astype(bool) if flags else total

@@ -4,8 +4,8 @@ Texts become sets of hashed shingles; equal sets are one node from then on.
 Two sets that reach the wanted Jaccard similarity must share a shingle among
 the first few of each in any common order, so nodes meet in tiles: one shingle
 and one band of set sizes.  In a tile a pair first has to pass two cheap upper
-bounds, its sizes and the bits set in only one of two hashed bitmaps, before
-the sorted sets are intersected.
+bounds, its sizes and the bits in which two hashed bitmaps differ, before the
+sorted sets are intersected.
 
 Copies of one page can fill a tile by the thousand.  They are joined first to
 one member of the tile each, over a few passes with other members; only nodes
@@ -31,7 +31,7 @@ from kedai.llm.words import SPACED, mixed, slices, window_hashes, word_hashes
 COUNTERS = 1 << 18
 FLAGS = 1 << 20
 #: 64-bit words of a bitmap.
-BITMAP = 16
+BITMAP = 32
 #: Passes that compare the nodes of a family with its head and then with so many other members.
 STAR_PASSES = 2
 STARS = 4
@@ -73,10 +73,13 @@ def set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def bitmaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each set hashed to one bit a value, as BITMAP numbers a set."""
-    bits = np.zeros(len(sizes) * BITMAP * 64, np.uint8)
-    bits[np.repeat(np.arange(len(sizes)), sizes) * BITMAP * 64 + ((values >> np.uint64(20)) % np.uint64(BITMAP * 64)).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.int64)
+    """Each set hashed to BITMAP numbers: a bit tells whether an odd number of its values fell there.
+
+    Values in both of two sets cancel out, so two bitmaps never differ in more bits
+    than their sets in values, and those of long texts don't fill up.
+    """
+    place = np.repeat(np.arange(len(sizes)), sizes) * BITMAP * 64 + ((values >> np.uint64(20)) % np.uint64(BITMAP * 64)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=len(sizes) * BITMAP * 64) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _least_shared(size: int, percent: int) -> int:
@@ -152,7 +155,7 @@ def _sets(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             counts[batch.column("node").to_numpy().view(np.uint64) % np.uint64(FLAGS)] = 1
         return counts
-    flags = docs.sparkSession.sparkContext.broadcast(table_sum(nodes, mark, FLAGS) > 0)
+    flags = docs.sparkSession.sparkContext.broadcast(table_sum(nodes, mark, FLAGS, flags=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,10 +178,9 @@ def _sets(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
 
 def _may_link(percent: int) -> str:
     """SQL over ``x`` and ``y``: what sizes and bitmaps leave possible."""
-    only = " + ".join(f"bit_count({{0}}.bits[{k}] & ~{{1}}.bits[{k}])" for k in range(BITMAP))
-    most = f"least(x.size - ({only.format('x', 'y')}), y.size - ({only.format('y', 'x')}))"
+    apart = " + ".join(f"bit_count(x.bits[{k}] ^ y.bits[{k}])" for k in range(BITMAP))
     return (f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size) "
-            f"and {100 + percent} * {most} >= {percent} * (x.size + y.size)")
+            f"and {100 + percent} * ({apart}) <= {100 - percent} * (x.size + y.size)")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
