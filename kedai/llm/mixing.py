@@ -71,9 +71,10 @@ def mix(docs: DataFrame, rounds: int = ROUNDS, temper: float = TEMPER, seed: int
     expected tokens have the raked shares exactly and a small cell is repeated
     instead of thinning out the others.  ``chance`` is that of one copy or more,
     and ``kept`` says whether there is one.  Copies depend on a document's id,
-    text and ``seed`` alone.  Documents without words are never kept.
+    text and ``seed`` alone.  Documents without words are never kept.  Columns that
+    are named like the new ones are replaced.
     """
-    own = docs.columns
+    own = [c for c in docs.columns if c.lower() not in ("tokens", "topic", "weight", "chance", "copies", "kept")]
     docs = docs.select(F.struct("*").alias("row"), F.col("source").alias("source"), F.col("lang").alias("lang"), F.arrow_udf(profile, "struct<tokens:long,topic:int>")("text").alias("p"))
     docs = docs.select("row", "source", "lang", "p.tokens", "p.topic")
     with Scratch(docs.sparkSession, "mixing") as scratch:

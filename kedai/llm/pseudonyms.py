@@ -8,21 +8,26 @@ linked across documents.  Only built-in functions are used.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.catalog import table
 from kedai.llm.frames import let
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: Each form begins where it can't have begun before, so long unbroken text is read once.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\d/-]|\.\d)"
+DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{1,2}/\d{1,2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d/-]|\.\d)"
+#: Bank account numbers with a country and check digits.
+ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"
 PHONE = r"(?<![\w.])\+?\d{0,3}[ -]?\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\w)|(?<![\w.])\+\d{1,3}(?:[ -]?\d{2,4}){2,5}(?!\w)"
-#: Grouped numbers without a country's plus sign: a leading zero and 9 to 12 digits, or three, three and four digits.
-NATIONAL = (r"(?<![\w.+-])(?:(?=(?:\d[ .-]?){8,11}\d(?![\w-]))0\d{1,4}(?:[ .-]\d{2,8}){1,4}"
-            r"|(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4})(?![\w-]|\.\d)")
-ANY = "|".join((EMAIL, ADDRESS, DATE, NATIONAL, CARD, PHONE))
+#: Numbers without a country's plus sign: a leading zero and 9 to 12 digits, or three, two or three, and four digits.
+NATIONAL = (r"(?<![\w.+-])(?:(?=(?:\d[ .-]?){8,11}\d(?![\w-]))0\d{1,4}(?:[ .-]\d{2,8}){1,4}|0[1-9]\d{8,10}"
+            r"|(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}|\d{3}-\d{2}-\d{4})(?![\w-]|\.\d)")
+ANY = "|".join((EMAIL, ACCOUNT, ADDRESS, DATE, NATIONAL, CARD, PHONE))
 ROUNDS = 8
 #: Dates from 1900-01-01 on as a number below 251 * 291; both parts are mixed in turn.
 FIRST_DAY, HIGH, LOW = "1900-01-01", 251, 291
@@ -71,14 +76,33 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.sequence(F.lit(1), F.length(digits)), one), F.lit(0), lambda a, b: a + b)
 
 
-def _refill(form: Column, digits: Column) -> Column:
-    """``form`` with its digits replaced by ``digits`` in order."""
+def _refill(form: Column, signs: Column, kind: str = "0-9") -> Column:
+    """``form`` with its digits, or what else ``kind`` names, replaced by ``signs`` in order."""
     def one(i: Column) -> Column:
         c = form.substr(i, F.lit(1))
-        return F.when(c.rlike("[0-9]"), digits.substr(F.length(F.regexp_replace(form.substr(F.lit(1), i), "[^0-9]", "")), F.lit(1))).otherwise(c)
+        return F.when(c.rlike(f"[{kind}]"), signs.substr(F.length(F.regexp_replace(form.substr(F.lit(1), i), f"[^{kind}]", "")), F.lit(1))).otherwise(c)
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(form)), one), "")
 
 
+def _remainder(text: Column) -> Column:
+    """By 97, of the number that ``text`` makes with A as 10 and Z as 35."""
+    def step(r: Column, i: Column) -> Column:
+        code = F.ascii(text.substr(i, F.lit(1)))
+        return F.when(code > 57, r * 100 + code - 55).otherwise(r * 10 + code - 48) % 97
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), step)
+
+
+def _account(value: Column, key: Column) -> Column:
+    """Account numbers keep their country and get right check digits."""
+    signs = F.regexp_replace(value, " ", "")
+    country, check, body = F.left(signs, F.lit(2)), signs.substr(3, 2), signs.substr(F.lit(5), F.length(signs))
+
+    def made(new: Column) -> Column:
+        digits = F.lpad((98 - _remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+        return _refill(value, F.concat(country, digits, new), "A-Z0-9")
+    return F.when(_remainder(F.concat(body, country, check)) == 1, let(permute_text(body, key), made)).otherwise(value)
+
+
 def _card(value: Column, digits: Column, key: Column) -> Column:
     def checked(body: Column) -> Column:
         return F.concat(body, F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
@@ -87,19 +111,22 @@ def _card(value: Column, digits: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    """Dates with slashes or dots are read day first, or month first where only that is a date, and keep their order."""
-    def parsed(day: int, month: int) -> Column:
-        return F.try_to_date(F.concat_ws("-", value.substr(7, 4), value.substr(month, 2), value.substr(day, 2)), "yyyy-MM-dd")
-    day_first = parsed(1, 4)
+    """Dates that end with the year are read day first, or month first where only that is a date, and keep their order."""
+    part, mark = F.split(value, "[-/.]"), F.regexp_extract(value, "[-/.]", 0)
+
+    def parsed(year: int, month: int, day: int) -> Column:
+        return F.try_to_date(F.concat_ws("-", part[year], part[month], part[day]), "yyyy-M-d")
+    year_first, day_first, short = F.length(part[0]) == 4, parsed(2, 1, 0).isNotNull(), value.rlike("(?:^|[-/.])[0-9](?:[-/.]|$)")
 
     def moved(day: Column) -> Column:
         pair = permute_pair(F.floor(day / LOW), day % LOW, HIGH, LOW, key)
         date = F.date_add(F.lit(FIRST_DAY).cast("date"), let(pair, lambda p: p["a"] * LOW + p["b"]).cast("int"))
-        mark = value.substr(3, 1)
-        first, second = (F.when(day_first.isNotNull(), F.date_format(date, a)).otherwise(F.date_format(date, b)) for a, b in (("dd", "MM"), ("MM", "dd")))
-        text = F.when(value.rlike("^[0-9]{4}-"), F.date_format(date, "yyyy-MM-dd")).otherwise(F.concat_ws("", first, mark, second, mark, F.date_format(date, "yyyy")))
-        return F.when(day.between(0, HIGH * LOW - 1), text).otherwise(value)
-    found = F.when(value.rlike("^[0-9]{4}-"), F.try_to_date(value, "yyyy-MM-dd")).otherwise(F.coalesce(day_first, parsed(4, 1)))
+
+        def written(*forms: str) -> Column:
+            return F.concat(*(x for f in forms for x in (mark, F.when(short, F.date_format(date, f[:1] if f != "yyyy" else f)).otherwise(F.date_format(date, f)))))
+        text = F.when(year_first, written("yyyy", "MM", "dd")).when(day_first, written("dd", "MM", "yyyy")).otherwise(written("MM", "dd", "yyyy"))
+        return F.when(day.between(0, HIGH * LOW - 1), text.substr(F.lit(2), F.length(text))).otherwise(value)
+    found = F.when(year_first, parsed(0, 1, 2)).otherwise(F.coalesce(parsed(2, 1, 0), parsed(2, 0, 1)))
     return let(F.date_diff(found, F.lit(FIRST_DAY).cast("date")), moved)
 
 
@@ -115,6 +142,7 @@ def pseudonym(value: Column, key: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     made = (F.when(value.contains("@"), F.concat(permute_text(F.lower(name), key), F.lit("@"), host))
+            .when(value.rlike("^[A-Z]"), _account(value, key))
             .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
             .when(value.rlike(f"^(?:{CARD})$"), let(digits, lambda d: _card(value, d, key)))
@@ -140,5 +168,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with pseudonyms for personal values, keyed by ``kedai.pseudonym.key`` of the session."""
-    return pseudonymise(table(spark, root, "documents"), spark.conf.get("kedai.pseudonym.key", "kedai"))
+    """All documents with pseudonyms for personal values.
+
+    The session's ``kedai.pseudonym.key`` links values across runs.  Without it, each
+    run draws a key that nobody keeps, so its pseudonyms can't be undone.
+    """
+    return pseudonymise(table(spark, root, "documents"), spark.conf.get("kedai.pseudonym.key", None) or secrets.token_hex(32))

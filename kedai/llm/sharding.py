@@ -16,8 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Parts of a shard that are numbered side by side.
-BLOCKS = 256
+#: Rows of a shard's parts, about; parts are numbered side by side.
+BLOCK_ROWS = 50_000
+#: Shards that stand in full regions; those added later are regions of their own.
+FIRST = 30
 
 
 class Shard(NamedTuple):
@@ -27,10 +29,15 @@ class Shard(NamedTuple):
     weight: float = 1.0
 
 
-def even_shards(count: int, racks: int = 2, per_rack: int = 5) -> list[Shard]:
-    """``count`` equal shards: full regions first, and each shard beyond them a region of its own."""
-    full = count - count % (racks * per_rack)
-    return [Shard(f"region-{i // (racks * per_rack)}" if i < full else f"single-{i}", f"rack-{i // per_rack}" if i < full else f"single-{i}", i) for i in range(count)]
+def even_shards(count: int, racks: int = 2, per_rack: int = 5, first: int = FIRST) -> list[Shard]:
+    """``count`` equal shards: the ``first`` ones fill regions, and each later one is a region of its own.
+
+    From ``first`` shards on, one more takes documents only into itself.  Below,
+    the region that it joins gains weight, so documents also move within that region.
+    """
+    def place(i: int) -> tuple[str, str]:
+        return (f"region-{i // (racks * per_rack)}", f"rack-{i // per_rack}") if i < first else (f"single-{i}", f"single-{i}")
+    return [Shard(*place(i), i) for i in range(count)]
 
 
 def _branches(shards: list[Shard], depth: int) -> Column:
@@ -60,12 +67,14 @@ def place(docs: DataFrame, shards: list[Shard], key: str = "doc_id") -> DataFram
     """``docs`` with ``shard`` and ``slot``, a gapless number from 0 within the shard.
 
     Slots are counted in blocks of each shard side by side, so a shard of any
-    size is numbered by many tasks.  Equal rows get neighbouring slots.
+    size is numbered by many tasks.  Equal rows get neighbouring slots.  Columns
+    that are named like the new ones are replaced.
     """
-    own = docs.columns
+    own = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    parts = 1 + docs.count() // (len(shards) * BLOCK_ROWS)
     text = F.coalesce(F.col("text"), F.lit(""))
     placed = docs.select(F.struct("*").alias("row"), shard_of(F.col(key), shards).alias("shard"),
-                         F.pmod(F.xxhash64(F.col(key), text), F.lit(BLOCKS)).alias("block"), F.col(key).alias("id"), F.xxhash64(text).alias("tie"))
+                         F.pmod(F.xxhash64(F.col(key), text), F.lit(parts)).alias("block"), F.col(key).alias("id"), F.xxhash64(text).alias("tie"))
     blocks = placed.groupBy("shard", "block").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("block")) - F.col("count")
     blocks = blocks.select(F.col("shard").alias("s"), F.col("block").alias("b"), before.alias("before"))

@@ -1,6 +1,7 @@
 """Text preparation on small built tables; all texts are made up for these tests."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -195,3 +196,31 @@ def test_empty_tables_stay_empty(spark):
     for made in (shingle_join.link_similar(none), shingle_join.one_of_each(none), mixing.mix(none), quality.flag_outliers(none), weak_labels.with_quality(none),
                  sharding.place(none, sharding.even_shards(4)), pseudonyms.pseudonymise(none, "k"), wrappers.extract_text(none.selectExpr("text url", "text html"))):
         assert made.isEmpty()
+
+
+@pytest.mark.parametrize("count", [39, 40, 41, 49, 50])
+def test_one_more_shard_takes_rows_only_into_itself(spark, count):
+    key = F.col("id")
+    before, after = (sharding.shard_of(key, sharding.even_shards(n)) for n in (count, count + 1))
+    moved = spark.range(20_000).select(before.alias("before"), after.alias("after")).where("before <> after")
+    assert {r.after for r in moved.select("after").distinct().collect()} == {count}
+
+
+def test_more_forms_are_replaced_in_kind(spark):
+    # Made-up numbers and dates; the account number is the common documentation example.
+    values = ["123-45-6789", "GB82 WEST 1234 5698 7654 32", "081234567890", "5/3/2024", "1984/05/03", "05.03.2024", "12/25/2024"]
+    docs = spark.createDataFrame([(i, f"see {v}, please") for i, v in enumerate(values)] + [(90, "x" * 1_000_000), (91, "GB83 WEST 1234 5698 7654 32")], "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "secret").collect()}
+    forms = [r"\d{3}-\d{2}-\d{4}", r"GB\d{2} [A-Z]{4} \d{4} \d{4} \d{4} \d{2}", r"\d{12}", r"\d{1,2}/\d{1,2}/\d{4}", r"\d{4}/\d\d/\d\d", r"\d\d\.\d\d\.\d{4}", r"\d\d/\d\d/\d{4}"]
+    for i, form in enumerate(forms):
+        assert re.fullmatch(f"see {form}, please", got[i].text) and values[i] not in got[i].text, got[i].text
+    signs = got[1].text[4:-8].replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1
+    assert got[90].n_replaced == got[91].n_replaced == 0
+
+
+def test_columns_named_like_results_are_replaced(docs):
+    clash = docs.withColumn("Shard", F.lit("x")).withColumn("tokens", F.lit("y"))
+    placed = sharding.place(clash, sharding.even_shards(3))
+    assert placed.columns == [*docs.columns, "tokens", "shard", "slot"] and placed.where("tokens = 'y'").count() == docs.count()
+    assert mixing.mix(clash).columns[:6] == [*docs.columns, "Shard"]
