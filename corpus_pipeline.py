@@ -34,7 +34,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def sample_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mixed documents with ``copies``; tokens times copies have the raked shares of source, language and topic."""
-    return mixing.mix(docs).where("kept").select(*docs.columns, "copies")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
+    return mixing.mix(rows).where("kept").select(*(F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "copies"), "copies")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
