@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kedai.operators.shopee import net_sales_publish
+
 # Published Grab sheet header, in sheet order.
 GRAB_SHEET_HEADER = [
     "Flag", "Month", "Merchant Name", "Merchant ID", "Store Name", "Store ID",
@@ -54,6 +56,24 @@ GRAB_LEDGER_HEADERS = {
 }
 
 
+# Master column names behind the Shopee sheet headers, in sheet order.
+SHOPEE_MASTER_COLUMNS = [
+    "flag", "month", "store_id", "store_name", "transaction_type", "transaction_id", "complete_time", "status",
+    "food_original_price", "item_discounts", "flash_sale_discount", "surcharge_fee", "merchant_voucher_subsidy",
+    "platform_flash_sale_subsidy", "food_voucher_subsidy", "food_direct_discount", "transaction_amount",
+    "checkout_murah_price", "notes", "net_sales", "commission", "revenue", "move_to_oe_op",
+]
+
+
+def shopee_sheet_rows(master: DataFrame) -> DataFrame:
+    """Shopee master rows with the sheet's columns in order; null text becomes '', amounts stay numbers."""
+    net = net_sales_publish(F.col("food_original_price"), F.col("item_discounts"))
+    tagged = tag_for_publish(master, "complete_time").withColumn("net_sales", net)
+    text = dict(tagged.dtypes)
+    cells = [F.coalesce(F.col(c), F.lit("")).alias(c) if text[c] == "string" else F.col(c) for c in SHOPEE_MASTER_COLUMNS]
+    return tagged.select(*cells, "source_file", "source_row")
+
+
 def tag_for_publish(df: DataFrame, time_col: str) -> DataFrame:
     """Add Flag 'Final OP', a blank Move to OE/OP, and Month from the time text.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kedai.functions.text import as_col, usable
+from kedai.functions.text import as_col, nullif_unusable, usable
 
 
 def lower_trim(c) -> Column:
@@ -392,3 +392,22 @@ def expand_account_stores(roster: DataFrame) -> DataFrame:
     return j.select("source_row", "account", F.coalesce("listed_id", "store_id").alias("store_id"),
                     F.when(F.col("listed_id").isNotNull(), resolved).otherwise(F.col("nama_outlet")).alias("outlet_name"),
                     F.coalesce("listed_branch", "cabang").alias("cabang")).distinct()
+
+
+def roster_gaps(roster: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stores where roster and sales disagree: ``platform, store_id, finding, orders``.
+
+    ``orders`` has ``platform``, ``store_id`` and ``order_id``.  A store with
+    orders is 'unlisted' without a roster row on its platform and 'not live'
+    without a live one; a live store without orders has 'no sales'.
+    """
+    label = F.regexp_replace(F.lower("aplikasi"), r"\s", "")
+    platform = F.coalesce(*(F.when(label.contains(p), p) for p in ("grab", "shopee", "gofood")))
+    live = F.coalesce(lower_trim("status") == "live", F.lit(False))
+    listed = roster.select(platform.alias("platform"), nullif_unusable("store_id").alias("store_id"), live.alias("live")).dropna(subset=["platform", "store_id"])
+    listed = listed.groupBy("platform", "store_id").agg(F.max("live").alias("live"))
+    sold = orders.select("platform", nullif_unusable("store_id").alias("store_id"), F.trim("order_id").alias("order_id")).where("store_id is not null and order_id <> ''")
+    sold = sold.groupBy("platform", "store_id").agg(F.count_distinct("order_id").alias("orders"))
+    finding = (F.when(F.col("orders").isNull(), F.when(F.col("live"), "no sales")).when(F.col("live").isNull(), "unlisted").when(~F.col("live"), "not live"))
+    both = sold.join(listed, ["platform", "store_id"], "full").withColumn("finding", finding).where("finding is not null")
+    return both.select("platform", "store_id", "finding", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))

@@ -112,7 +112,8 @@ GRAB_FACT_INPUTS = ["long_order_id", "store_id", "merchant_id", "merchant_name",
                     "discount_merchant_funded", "delivery_fee_discount_merchant_funded", "marketing_success_fee",
                     "order_commission", "ingested_at"]
 SHOPEE_FACT_INPUTS = ["transaction_id", "store_id", "store_name", "status", "complete_time", "food_original_price",
-                      "item_discounts", "transaction_amount", "revenue", "ingested_at"]
+                      "item_discounts", "flash_sale_discount", "merchant_voucher_subsidy", "food_voucher_subsidy",
+                      "transaction_amount", "revenue", "ingested_at"]
 
 
 def _stage(rows: DataFrame, key: str, columns: list[str], updates: list[str], with_raw: bool,
@@ -267,6 +268,9 @@ def _calendar(ts: Column) -> dict[str, Column]:
     return {"transaction_date": d, "year": F.year(d), "month": month_name_padded(d), "week": iso_week_label(d)}
 
 
+# What a Shopee merchant gives away on an order.
+SHOPEE_GIVEN_AWAY = ["item_discounts", "flash_sale_discount", "merchant_voucher_subsidy", "food_voucher_subsidy"]
+
 FACT_COLUMNS = ["platform", "external_id", "transaction_date", "year", "month", "week", "merchant_id",
                 "group_code", "outlet_name", "branch_name", "status", "gross_amount", "net_sales", "commission",
                 "ofd_fees", "revenue"]
@@ -281,7 +285,8 @@ def grab_facts(stg: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("fact_merchant_id").alias("merchant_id"), "group_code", "outlet_name", "branch_name", "status",
         F.col("amount").cast(MONEY_15_2).alias("gross_amount"), a["net_sales"].alias("net_sales"),
         F.col("order_commission").cast(MONEY_15_2).alias("commission"), a["ofd_fees"].alias("ofd_fees"),
-        a["revenue"].alias("revenue"))
+        a["revenue"].alias("revenue"),
+        (-_z("discount_merchant_funded") - _z("delivery_fee_discount_merchant_funded")).cast(MONEY_15_2).alias("discounts"))
 
 
 def shopee_facts(stg: DataFrame, dim: DataFrame) -> DataFrame:
@@ -295,7 +300,8 @@ def shopee_facts(stg: DataFrame, dim: DataFrame) -> DataFrame:
         _z("food_original_price").cast(MONEY_15_2).alias("gross_amount"),
         (_z("food_original_price") - _z("item_discounts")).cast(MONEY_15_2).alias("net_sales"),
         commission.alias("commission"), commission.alias("ofd_fees"),
-        (amount * F.lit("0.75").cast("decimal(4,2)")).cast(MONEY_15_2).alias("revenue"))
+        (amount * F.lit("0.75").cast("decimal(4,2)")).cast(MONEY_15_2).alias("revenue"),
+        sum(map(_z, SHOPEE_GIVEN_AWAY), F.lit(0)).cast(MONEY_15_2).alias("discounts"))
 
 
 def fact_rows(grab_stg: DataFrame, shopee_stg: DataFrame, dim: DataFrame, as_of: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.catalog import Tables
-from kedai.functions import times
+from kedai.functions import money, times
 from kedai.operators import audit, grab, masters, publish
 from kedai.operators.dedupe import dedupe_transactions as _dedupe
 from kedai.operators.dedupe import usable_transaction_id
@@ -162,13 +162,43 @@ def brand_grab_master(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_grab_sheet(spark: SparkSession, root: str) -> DataFrame:
     """Grab master rows tagged for the published sheet, nulls as ''."""
-    tagged = publish.tag_for_publish(grab_range_master(spark, root), "updated_on")
-    cols = ["flag", "month", "merchant_name", "store_id", "updated_on", "status", "transaction_id",
+    tagged = publish.tag_for_publish(grab_range_master(spark, root), "created_on")
+    cols = ["flag", "month", "merchant_name", "store_id", "updated_on", "created_on", "status", "transaction_id",
             "long_order_id", "net_sales", "move_to_oe_op"]
     return publish.blank_nulls(tagged, cols).select(*cols, "source_file", "source_row")
 
 
 def grab_sheet(spark: SparkSession, root: str) -> DataFrame:
     """The Grab master in the full published header order."""
-    tagged = publish.tag_for_publish(grab_range_master(spark, root), "updated_on")
+    tagged = publish.tag_for_publish(grab_range_master(spark, root), "created_on")
     return publish.conform_to_header(tagged, publish.GRAB_SHEET_HEADER, publish.GRAB_LEDGER_HEADERS)
+
+
+def order_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose status or total differs between the first and the last export that holds them.
+
+    Of each file only a transaction's first row counts.  First and last versions
+    are a least and a greatest struct, so hot IDs are combined before the shuffle.
+    """
+    rows = reports.scan_report_folder(Tables(spark, root).grab_ledger).where(usable_transaction_id())
+    values = [F.lower(F.trim("status")).alias("status"), money.decimal_or_null("total", 15, 2).alias("total")]
+    found = rows.groupBy("transaction_id").agg(
+        F.count_distinct("source_file").alias("versions"),
+        F.min(F.struct("landed_at", "source_file", "source_row", *values)).alias("a"),
+        F.max(F.struct("landed_at", "source_file", (-F.col("source_row")).alias("row"), *values)).alias("b"))
+    changed = ~(F.col("a.status").eqNullSafe(F.col("b.status")) & F.col("a.total").eqNullSafe(F.col("b.total")))
+    return found.where(changed).select(
+        "transaction_id", "versions", F.col("a.status").alias("first_status"), F.col("b.status").alias("last_status"),
+        F.col("a.total").alias("first_total"), F.col("b.total").alias("last_total"),
+        (F.col("b.total") - F.col("a.total")).cast("decimal(15,2)").alias("change"))
+
+
+EXPORT_COLUMNS = ["store_id", "created_on", "updated_on", "category", "status", "transaction_id", "long_order_id",
+                  "net_sales", "total", "description"]
+
+
+def load_exports(exports: DataFrame, rejects: str) -> DataFrame:
+    """All rows of the complete Grab CSV exports, by column name; rejected files are listed in a table at ``rejects``."""
+    loaded, rejected = reports.load_csv_exports(exports, REQUIRED_GRAB_COLUMNS, EXPORT_COLUMNS)
+    rejected.write.parquet(rejects)
+    return loaded

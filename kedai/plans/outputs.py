@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.catalog import Tables
+from kedai.functions import money
 from kedai.operators import metrics, publish, wallet
 from kedai.operators import roster as ro
 from kedai.operators import warehouse as wh
 from kedai.plans import grab_reports, shopee_reports
-from kedai.sinks import read_snapshot, write_snapshot
+from kedai.operators.tables import union_exports
+from kedai.session import run_dir
+from kedai.sinks import read_reports, read_snapshot, write_reports, write_snapshot
 from kedai.sources import reports
 
 AS_OF = "2026-07-01 00:00:00"
@@ -93,11 +96,59 @@ def publish_grab_sheet(spark: SparkSession, root: str, out: str, merchants: list
     master = grab_reports.grab_range_master(spark, root)
     if merchants:
         master = master.where(F.col("merchant").isin(merchants))
-    sheet = publish.conform_to_header(publish.tag_for_publish(master, "updated_on"),
+    sheet = publish.conform_to_header(publish.tag_for_publish(master, "created_on"),
                                       publish.GRAB_SHEET_HEADER, publish.GRAB_LEDGER_HEADERS)
     return publish.publish_table(sheet, f"{out}/grab_sheet", filtered=bool(merchants))
 
 
+def publish_shopee_sheet(spark: SparkSession, root: str, out: str, merchants: list[str] | None = None) -> str:
+    """Publish the Shopee master under the sheet's headers; a run for some merchants appends."""
+    master = shopee_reports.shopee_merged_master(spark, root)
+    if merchants:
+        master = master.where(F.col("merchant_name").isin(merchants))
+    rows = publish.shopee_sheet_rows(master).drop("source_file", "source_row")
+    return publish.publish_table(rows.toDF(*publish.SHOPEE_SHEET_HEADER), f"{out}/shopee_sheet", filtered=bool(merchants))
+
+
+REPORT_KEYS = ["platform", "range", "merchant"]
+
+
+def report_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the Grab and Shopee masters by platform, report range and merchant.
+
+    ``sales`` is the row's net sales, and ``report`` holds the three names as they
+    are, since a folder's name can't tell empty from missing.
+    """
+    grab = grab_reports.grab_range_master(spark, root).withColumn("platform", F.lit("grab"))
+    grab = grab.withColumn("sales", money.decimal_or_zero("net_sales", 15, 2))
+    shopee = shopee_reports.shopee_merged_master(spark, root)
+    dates = [F.regexp_extract("source_file", r"_Transactions_(\d\d)(\d\d)(\d{4})_(\d\d)(\d\d)(\d{4})", i) for i in range(7)]
+    span = F.concat_ws("_", F.concat_ws("-", dates[3], dates[2], dates[1]), F.concat_ws("-", dates[6], dates[5], dates[4]))
+    sales = (F.col("food_original_price") - F.col("item_discounts")).cast("decimal(15,2)")
+    shopee = shopee.withColumns({"platform": F.lit("shopee"), "range": F.when(dates[0] != "", span), "merchant": F.col("merchant_name"), "sales": sales})
+    return union_exports([grab, shopee]).withColumn("report", F.struct(*REPORT_KEYS))
+
+
+def write_merchant_reports(spark: SparkSession, root: str, out: str, merchants: list[str] | None = None) -> DataFrame:
+    """Write one report per platform, range and merchant below ``out``; returns the index of what stands there.
+
+    A full run becomes a new version beside the earlier ones.  A run for some
+    merchants replaces only their reports in the latest version.
+    """
+    rows = report_rows(spark, root)
+    if merchants:
+        rows = rows.where(F.col("merchant").isin(merchants))
+    write_reports(spark, rows, out, REPORT_KEYS, chosen=bool(merchants))
+    found = read_reports(spark, out, rows.schema).groupBy("report").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("sales").cast("decimal(18,2)").alias("net_sales"))
+    return found.select("report.*", "row_count", "net_sales")
+
+
+def merchant_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The index of all merchants' reports, written to a new shared folder."""
+    return write_merchant_reports(spark, root, run_dir(spark, "merchant_reports"))
+
+
 def append_order_ids(spark: SparkSession, root: str, out: str) -> int:
     """Append the masters' new order IDs (Grab first) to the order registry; returns its version."""
     path = f"{out}/order_registry"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from kedai.plans import baselines, grab_reports, shopee_reports
+from kedai.plans import baselines, grab_reports, outputs, shopee_reports
 from kedai.plans import gofood_reports as _g
 from kedai.plans import page_jobs as _p
 from kedai.plans import roster_reports as _r
@@ -131,3 +131,11 @@ JOBS.update({
 JOBS.update({
     "grab_baseline_sheet": baselines.grab_baseline_sheet,
 })
+
+JOBS.update({
+    "publish_shopee_sheet": shopee_reports.publish_shopee_sheet,
+    "merchant_reports": outputs.merchant_reports,
+    "order_revisions": grab_reports.order_revisions,
+    "outlet_statement": _w.outlet_statement,
+    "roster_gaps": _r.roster_gaps,
+})

@@ -197,3 +197,12 @@ def unmatched_baseline_accounts(spark: SparkSession, root: str) -> DataFrame:
     updates = grab_reports.account_wide(spark, root).select(
         "account", "month_no", F.col("sales").cast("bigint").alias("sales"), "orders")
     return _update(sheet, updates, "account", "source_row")[1]
+
+
+def roster_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stores with sales but no live listing, and live listings without any sales."""
+    t = Tables(spark, root)
+    orders = (t.grab_ledger.select(F.lit("grab").alias("platform"), "store_id", F.col("long_order_id").alias("order_id"))
+              .unionByName(t.shopee_orders.select(F.lit("shopee").alias("platform"), "store_id", text.clean_order_id(F.trim("transaction_id")).alias("order_id")))
+              .unionByName(t.bookings.where(~F.col("id").startswith("FP")).select(F.lit("gofood").alias("platform"), F.col("merchant_id").alias("store_id"), F.col("id").alias("order_id"))))
+    return ro.roster_gaps(t.roster, orders)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kedai.catalog import Tables
 from kedai.functions import money, rupiah, text, times
-from kedai.operators import baseline, shopee
+from kedai.operators import baseline, publish, shopee
 from kedai.operators.masters import grab_range_master
 from kedai.operators.validity import not_batal
 
@@ -114,3 +114,8 @@ def new_order_ids(spark: SparkSession, root: str, registry: DataFrame | None = N
     if registry is not None:
         new = new.join(registry.select("order_id"), "order_id", "left_anti")
     return new
+
+
+def publish_shopee_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Shopee master rows as published: sheet columns in order, then what identifies the row here."""
+    return publish.shopee_sheet_rows(shopee_merged_master(spark, root))

@@ -84,6 +84,20 @@ def upsert_fact_replay(spark: SparkSession, root: str, cutoff: str = REPLAY_CUTO
     return merged.select("platform", "external_id", "status", "revenue", "net_sales", "transaction_date")
 
 
+def outlet_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Per outlet, platform and month: gross sales, discounts, net sales, platform fees and revenue.
+
+    Cancelled orders are left out; orders without a date form a month of their own.
+    """
+    t = Tables(spark, root)
+    facts = _facts(spark, root, t.grab_ledger, t.shopee_orders, AS_OF)
+    status = F.lower(F.col("status"))
+    kept = facts.where(~F.coalesce(status.contains("cancel") | status.contains("batal"), F.lit(False)))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("decimal(18,2)").alias(c) for c in ("gross_amount", "discounts", "net_sales", "ofd_fees", "revenue")]
+    return kept.groupBy("platform", "group_code", "outlet_name", "branch_name", F.trunc("transaction_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("orders"), *sums)
+
+
 def cross_platform_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Per merchant group and calendar month: net sales and orders of each platform and all together."""
     t = Tables(spark, root)

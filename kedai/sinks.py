@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 VERSION_LOG = "_versions"
@@ -47,20 +48,22 @@ def write_snapshot(spark: SparkSession, df: DataFrame, root: str, version: int |
     return version
 
 
-def write_report(df: DataFrame, root: str, keys: list[str], mode: str = "versioned",
-                 fmt: str = "parquet", run: str | None = None) -> None:
-    """Write per-key report outputs under ``root``.
+def write_reports(spark: SparkSession, df: DataFrame, root: str, keys: list[str], chosen: bool = False) -> int:
+    """Write one report for each combination of ``keys``; returns the version written.
 
-    ``versioned`` keeps earlier runs: each run writes below its own ``run=``
-    folder.  ``replace`` overwrites only the key partitions present in ``df``
-    (dynamic partition overwrite), leaving other merchants' outputs alone.
+    A full run makes a new numbered version and leaves the earlier ones as they
+    are.  A run for ``chosen`` keys only replaces the reports that ``df`` holds
+    within the latest version; all others stay.  Large reports are written by
+    several tasks.
     """
-    if mode == "versioned":
-        run = run or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        df.write.mode("overwrite").partitionBy(*keys).format(fmt).option("header", "true") \
-            .save(f"{root}/run={run}")
-    elif mode == "replace":
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*keys).format(fmt).option("header", "true").save(root))
-    else:
-        raise ValueError(mode)
+    df = df.hint("rebalance", *keys)
+    latest = latest_version(spark, root)
+    if not chosen or latest is None:
+        return write_snapshot(spark, df, root, partition_by=keys)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(f"{root}/v={latest:08d}")
+    return latest
+
+
+def read_reports(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The reports of the latest version; keys keep the types that ``schema`` gives them."""
+    return spark.read.schema(schema).parquet(f"{root}/v={latest_version(spark, root):08d}")

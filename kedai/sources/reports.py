@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.session import run_dir
@@ -70,28 +72,39 @@ def latest_export(exports: DataFrame, account_col: str = "merchant", path_col: s
                        F.col(f"b.{landed_col}").alias(landed_col), F.col("b.rows").alias("rows"))
 
 
-def read_csv_exports(spark, path: str, glob: str = "*.csv") -> DataFrame:
-    """Landed CSV exports as (source_file, source_row, cells) with each file's own header.
+def read_csv_exports(spark: SparkSession, path: str, glob: str = "*.csv",
+                     name: Callable[[Column], Column] = lambda path: path) -> DataFrame:
+    """Landed CSV exports as (source_file, source_row, cells), each read by its own header.
 
-    Files differ in column order and in which columns they carry, so one
-    schema cannot be imposed on a multi-file read.  Each file is read whole
-    (exports are per outlet and week), split into numbered lines, and every
-    data line is zipped with its own file's header into a cell map; earlier
-    outputs are skipped.  ``source_row`` is the 1-based data-line number.
-    Quoted fields spanning lines are not supported.
+    Files differ in column order and in which columns they carry.  All are read at
+    once by the native CSV reader into as many text fields as the widest line may
+    have; each file's first record then names the fields.  Quoted fields keep their
+    commas, quotes and line breaks.  ``name`` turns a file's path into the export's
+    name; earlier outputs are skipped.  ``source_row`` numbers a file's data records
+    from 1.  Of columns with one name the first counts, and empty cells are null.
+    """
+    reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    width = 1 + (reader.text(path).agg(F.max(commas)).first()[0] or 0)
+    fields = reader.schema(", ".join(f"f{i} string" for i in range(width))).options(multiLine=True, quote='"', escape='"').csv(path)
+    records = fields.select(name(F.col("_metadata.file_path")).alias("source_file"), F.monotonically_increasing_id().alias("_at"),
+                            F.array(*fields.columns).alias("_fields")).where(~is_earlier_output("source_file"))
+    first = records.groupBy("source_file").agg(F.min("_at").alias("_first"), F.min_by("_fields", "_at").alias("_names"))
+    named = F.transform("_names", lambda h: F.trim(F.regexp_replace(h, "^\ufeff", "")))
+    rows = records.join(first.select("source_file", "_first", named.alias("_names")), "source_file").where(F.col("_at") > F.col("_first"))
+    pairs = F.transform("_names", lambda h, i: F.struct(h.alias("name"), F.nullif(F.get("_fields", i), F.lit("")).alias("value")))
+    own = F.filter(pairs, lambda x, i: x["name"].isNotNull() & (F.array_position("_names", x["name"]) == i + 1))
+    return rows.select("source_file", (F.col("_at") - F.col("_first")).alias("source_row"), F.map_from_entries(own).alias("cells"))
+
+
+def load_csv_exports(exports: DataFrame, required: list[str], columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows of complete exports with ``columns`` by name, and the rejected files with what each lacks.
+
+    ``exports`` comes from :func:`read_csv_exports`.  A file without all of
+    ``required`` is rejected whole; other columns that a file lacks are null.
     """
-    from kedai.sources.ragged_csv import csv_fields
-    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-             .text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("source_file"), "value"))
-    files = files.where(~is_earlier_output("source_file"))
-    lines = files.select("source_file", F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n"))
-                         .alias("line_no", "line"))
-    header = lines.where(F.col("line_no") == 0).select(
-        "source_file", F.transform(csv_fields(F.col("line")), lambda h: F.trim(h)).alias("header"))
-    data = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
-    joined = data.join(header, "source_file")
-    fields = csv_fields(F.col("line"))
-    n = F.least(F.size("header"), F.size(fields))
-    cells = F.map_from_arrays(F.slice("header", 1, n), F.slice(fields, 1, n))
-    return joined.select("source_file", F.col("line_no").cast("bigint").alias("source_row"), cells.alias("cells"))
+    files = exports.groupBy("source_file").agg(F.min_by(F.map_keys("cells"), "source_row").alias("names"))
+    files = files.withColumn("missing", F.array_except(F.array(*map(F.lit, sorted(required))), "names")).drop("names")
+    rows = exports.join(files.where(F.size("missing") == 0), "source_file", "left_semi")
+    loaded = rows.select("source_file", "source_row", *[F.col("cells")[c].alias(c) for c in columns if c not in ("source_file", "source_row")])
+    return loaded, files.where(F.size("missing") > 0)
