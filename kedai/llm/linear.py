@@ -43,13 +43,6 @@ class Sample:
         self.row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
         self.bucket = np.concatenate([np.empty(0, np.int32), *rows])
 
-    def only(self, chosen: np.ndarray) -> Sample:
-        """The chosen rows as a sample of their own."""
-        out = Sample([])
-        out.size, own = int(chosen.sum()), chosen[self.row]
-        out.row, out.bucket = (np.cumsum(chosen) - 1).astype(np.int32)[self.row[own]], self.bucket[own]
-        return out
-
     def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for i in range(0, len(self.row), BLOCK):
             yield self.row[i:i + BLOCK], self.bucket[i:i + BLOCK]

@@ -22,32 +22,28 @@ from kedai.catalog import table
 from kedai.llm.linear import Sample, drawn, fit, hashed_rows, score
 
 #: Labelled texts that a fit uses at most, about: toxic examples, and any texts with their labels hidden.
-MOST_TOXIC, MOST_HIDDEN = 4_000, 8_000
+MOST_TOXIC, MOST_HIDDEN = 3_000, 6_000
 #: Bytes of word beginnings that count beside whole words.
 STEMS = (5, 6, 7, 8)
 #: A document at or above this score counts as toxic.
 THRESHOLD = 0.3
 
 
-def train(toxic: Sample, unlabelled: Sample, prior: float) -> np.ndarray:
-    """Weights that minimise the non-negative risk with the logistic loss."""
-    both = Sample([])
-    both.size = toxic.size + unlabelled.size
-    both.row = np.concatenate([toxic.row, unlabelled.row + np.int32(toxic.size)])
-    both.bucket = np.concatenate([toxic.bucket, unlabelled.bucket])
-    p, u = slice(0, toxic.size), slice(toxic.size, None)
+def train(texts: Sample, toxic: np.ndarray, hidden: np.ndarray, prior: float) -> np.ndarray:
+    """Weights that minimise the non-negative risk with the logistic loss.
+
+    ``toxic`` and ``hidden`` choose the rows of ``texts`` that serve as examples and
+    as unlabelled text; a row may serve as both.
+    """
+    examples, others = toxic / toxic.sum(), hidden / hidden.sum()
 
     def slopes(scores: np.ndarray) -> np.ndarray:
         chance = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
         negative = np.logaddexp(0, scores)
-        out = np.empty(len(scores))
-        if negative[u].mean() >= prior * negative[p].mean():
-            out[p] = -prior * (1 - chance[p]) / toxic.size - prior * chance[p] / toxic.size
-            out[u] = chance[u] / unlabelled.size
-        else:
-            out[p], out[u] = prior * chance[p] / toxic.size, -chance[u] / unlabelled.size
-        return out
-    return fit(slopes, both, float(np.log(prior / (1 - prior))), sparsity=0.1 * prior * toxic.size ** -0.5)
+        if others @ negative >= prior * (examples @ negative):
+            return others * chance - prior * examples
+        return (prior * examples - others) * chance
+    return fit(slopes, texts, float(np.log(prior / (1 - prior))), sparsity=0.1 * prior * toxic.sum() ** -0.5)
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
@@ -62,9 +58,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
         return None
     example = (F.col("toxic") == 1) & drawn(MOST_TOXIC / positive, "doc_id")
     chosen = known.select("doc_id", example.alias("example"), drawn(MOST_HIDDEN / total, "doc_id", F.lit("hidden")).alias("hidden")).where("example or hidden")
-    both, rows = hashed_rows(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "example", "hidden", stems=STEMS)
-    toxic, hidden = (both.only(np.array([r[k] for r in rows], bool)) for k in (1, 2))
-    return train(toxic, hidden, min(0.9, positive / total)) if toxic.size and hidden.size else None
+    texts, rows = hashed_rows(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "example", "hidden", stems=STEMS)
+    toxic, hidden = np.array([r[1:] for r in rows], bool).reshape(-1, 2).T
+    del rows
+    return train(texts, toxic, hidden, min(0.9, positive / total)) if toxic.any() and hidden.any() else None
 
 
 def fold(doc_id: str = "doc_id"):

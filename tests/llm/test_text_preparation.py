@@ -174,7 +174,8 @@ def test_unlabelled_text_teaches_toxic_words():
     plain = [linear.word_buckets(pa.array([prose(i, 40)]))[0] for i in range(300)]
     bad = linear.word_buckets(pa.array(["badword"]))[0]
     toxic = [np.union1d(p, bad) for p in plain[:60]]
-    weights = toxicity.train(linear.Sample(toxic), linear.Sample(plain[60:] + toxic[:20]), 0.1)
+    texts = toxic + plain[60:]
+    weights = toxicity.train(linear.Sample(texts), np.arange(len(texts)) < len(toxic), (np.arange(len(texts)) < 20) | (np.arange(len(texts)) >= len(toxic)), 0.1)
     scores = linear.Sample([np.union1d(linear.word_buckets(pa.array([prose(999, 40)]))[0], bad), linear.word_buckets(pa.array([prose(998, 40)]))[0]]).scores(weights)
     assert scores[0] > scores[1] + 1
 
@@ -224,3 +225,14 @@ def test_columns_named_like_results_are_replaced(docs):
     placed = sharding.place(clash, sharding.even_shards(3))
     assert placed.columns == [*docs.columns, "tokens", "shard", "slot"] and placed.where("tokens = 'y'").count() == docs.count()
     assert mixing.mix(clash).columns[:6] == [*docs.columns, "Shard"]
+
+
+def test_toxicity_learns_from_odd_tables(spark):
+    rows = [(i, f"{prose(i, 40)} {'rotten' if i % 4 == 0 else 'gentle'}{'abc'[i % 3]}", None) for i in range(200)] + [(900, None, "x"), (901, "", "x"), (902, prose(9, 50_000), "x"), (4, prose(4), "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)] + [(None, 1), (900, None)], "doc_id long, toxic int")
+    scored = toxicity.with_score(docs, toxicity.learn(docs, labels)).collect()
+    assert len(scored) == len(rows) and all(0 <= r.score <= 1 for r in scored)
+    late = {r.doc_id: r.score for r in scored if r.doc_id >= 100}
+    assert np.mean([late[i] for i in range(100, 200, 4)]) > 2 * np.mean([late[i] for i in range(101, 200, 4)])
+    assert toxicity.learn(docs, labels.limit(0)) is None and toxicity.learn(docs.limit(0), labels) is None
