@@ -30,8 +30,8 @@ from kedai.llm.words import SPACED, mixed, slices, window_hashes, word_hashes
 #: Hashed counters that tell common shingles from rare ones, and flags for nodes that have company.
 COUNTERS = 1 << 18
 FLAGS = 1 << 20
-#: 64-bit words of a bitmap.
-BITMAP = 32
+#: 64-bit words of a bitmap, and of a further one for sets of at least LONG values, which would fill the first.
+BITMAP, WIDE, LONG = 32, 512, 1500
 #: Passes that compare the nodes of a family with its head and then with so many other members.
 STAR_PASSES = 2
 STARS = 4
@@ -72,14 +72,14 @@ def set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def bitmaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each set hashed to BITMAP numbers: a bit tells whether an odd number of its values fell there.
+def bitmaps(values: np.ndarray, sizes: np.ndarray, words: int = BITMAP) -> np.ndarray:
+    """Each set hashed to ``words`` numbers: a bit tells whether an odd number of its values fell there.
 
     Values in both of two sets cancel out, so two bitmaps never differ in more bits
     than their sets in values, and those of long texts don't fill up.
     """
-    place = np.repeat(np.arange(len(sizes)), sizes) * BITMAP * 64 + ((values >> np.uint64(20)) % np.uint64(BITMAP * 64)).astype(np.int64)
-    return np.packbits((np.bincount(place, minlength=len(sizes) * BITMAP * 64) & 1).astype(np.uint8)).view(np.int64)
+    place = np.repeat(np.arange(len(sizes)), sizes) * words * 64 + ((values >> np.uint64(20)) % np.uint64(words * 64)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=len(sizes) * words * 64) & 1).astype(np.uint8)).view(np.int64)
 
 
 def _least_shared(size: int, percent: int) -> int:
@@ -149,7 +149,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
 
 
 def _sets(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
-    """``node, size, bits, members`` of the given nodes, from the texts."""
+    """``node, size, bits, wide, members`` of the given nodes, from the texts; ``wide`` is empty for short sets."""
     def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(FLAGS, np.int64)
         for batch in batches:
@@ -167,12 +167,14 @@ def _sets(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
                 chosen = first & (sizes > 0) & flags.value[keys.view(np.uint64) % np.uint64(FLAGS)]
                 if chosen.any():
                     values, sizes = values[np.repeat(chosen, sizes)], sizes[chosen]
-                    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                    ends, long = np.append(0, np.cumsum(sizes)).astype(np.int32), sizes >= LONG
+                    wide = np.array([bitmaps(values[i:j], np.array([j - i]), WIDE).tobytes() for i, j in zip(ends[:-1][long], ends[1:][long], strict=True)], object)
                     yield pa.RecordBatch.from_pydict({
                         "node": keys[chosen], "size": sizes.astype(np.int32),
                         "bits": pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * BITMAP, bitmaps(values, sizes)),
+                        "wide": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long)).astype(np.int32) * WIDE), np.frombuffer(b"".join(wide), np.int64)),
                         "members": pa.ListArray.from_arrays(ends, values.view(np.int64))})
-    made = docs.mapInArrow(run, "node long, size int, bits array<long>, members array<long>")
+    made = docs.mapInArrow(run, "node long, size int, bits array<long>, wide array<long>, members array<long>")
     return made.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
@@ -186,10 +188,17 @@ def _may_link(percent: int) -> str:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Those of the pairs ``a, b`` whose sets are similar enough.
 
-    While the pairs are few, they go to the sets, which are much larger.
+    While the pairs are few, they go to the sets, which are much larger.  Pairs of
+    long sets first compare their wide bitmaps, a small part of the sets' own size.
     """
     pairs = scratch.keep(pairs)
     sent = F.broadcast if pairs.count() <= MOST_SENT else lambda df: df
+    x = sets.select(F.col("node").alias("a"), F.col("size").alias("m"), F.col("wide").alias("x"))
+    y = sets.select(F.col("node").alias("b"), F.col("size").alias("n"), F.col("wide").alias("y")).join(sent(pairs.select("b").distinct()), "b", "left_semi")
+    apart = F.aggregate(F.zip_with("x", "y", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits)
+    both_long = (F.size("x") > 0) & (F.size("y") > 0)
+    near = ~both_long | F.when(both_long, (100 + percent) * apart <= (100 - percent) * (F.col("m") + F.col("n")))
+    pairs = scratch.keep(x.join(sent(pairs), "a").join(y, "b").where(near).select("a", "b"))
     x = sets.select(F.col("node").alias("a"), F.col("members").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.col("members").alias("y")).join(sent(pairs.select("b").distinct()), "b", "left_semi")
     both = F.size(F.array_intersect("x", "y"))
