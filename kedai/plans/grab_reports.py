@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,6 +128,16 @@ def account_wide(spark: SparkSession, root: str) -> DataFrame:
     return grab.account_wide(monthly_summary(spark, root))
 
 
+def account_wide_sheet(spark: SparkSession, root: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
+    """One row per account: the sales of its own months in order, then their orders.
+
+    The sheet has as many months as the report range, whatever the accounts have.
+    """
+    first, last = (dt.date.fromisoformat(d) for d in (start, end))
+    months = 12 * (last.year - first.year) + last.month - first.month + 1
+    return grab.account_wide_columns(grab.account_wide(monthly_summary(spark, root, start, end)), months)
+
+
 def scan_report_folder(spark: SparkSession, root: str) -> DataFrame:
     """Usable rows of the Grab report folder, tagged with names from their file."""
     rows = reports.scan_report_folder(Tables(spark, root).grab_ledger)

@@ -136,6 +136,7 @@ JOBS.update({
     "publish_shopee_sheet": shopee_reports.publish_shopee_sheet,
     "merchant_reports": outputs.merchant_reports,
     "order_revisions": grab_reports.order_revisions,
+    "account_wide_sheet": grab_reports.account_wide_sheet,
     "outlet_statement": _w.outlet_statement,
     "roster_gaps": _r.roster_gaps,
 })

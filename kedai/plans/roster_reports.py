@@ -11,6 +11,7 @@ from kedai.catalog import Tables
 from kedai.functions import text, times
 from kedai.operators import roster as ro
 from kedai.sources.ragged_csv import scan_ragged_csv as _scan_ragged
+from kedai.sources.reports import scan_report_folder
 
 # Report weeks a pending-work check covers (Mondays of the first and last week).
 FIRST_WEEK, LAST_WEEK = "2025-12-29", "2026-06-29"
@@ -148,9 +149,9 @@ def wallet_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fan_out_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Each account's ledger rows copied to every outlet of the account."""
+    """Each account's landed ledger rows copied to every outlet of the account; earlier outputs are skipped."""
     t = Tables(spark, root)
-    out = ro.fan_out_accounts(t.grab_ledger, t.roster)
+    out = ro.fan_out_accounts(scan_report_folder(t.grab_ledger), t.roster)
     return out.select("label", "account", "source_file", "source_row", "transaction_id", "long_order_id")
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from kedai.operators import publish, roster
-from kedai.plans import grab_reports, outputs, shopee_reports, warehouse_jobs
+from kedai.plans import grab_reports, outputs, roster_reports, shopee_reports, warehouse_jobs
 from kedai.sources import reports
 
 LEDGER = ("source_file string, source_row long, landed_at timestamp_ntz, merchant_name string, merchant_id string, store_name string, store_id string, "
@@ -101,10 +101,22 @@ def test_only_lasting_changes_are_revisions(spark, tables):
 def test_statement_adds_what_merchants_give_away(spark, tables):
     rows = {(r.platform, r.month_start): r[5:] for r in warehouse_jobs.outlet_statement(spark, tables).collect()}
     assert rows[("ShopeeFood", dt.date(2026, 5, 1))] == (1, Decimal(12500), Decimal(623), Decimal(12000), Decimal(3000), Decimal(9000))
-    assert rows[("GrabFood", None)] == (1, 0, 0, 0, 0, 0) and len(rows) == 2
+    assert rows[("GrabFood", None)] == (1, 0, 0, 0, 0, 0) and len(rows) == 3
 
 
 def test_roster_gaps(spark):
     stores = spark.createDataFrame([("Grab Food", "a", "Live"), ("GRAB", "b", "closed"), ("Go Food", "c", "LIVE "), ("web", "d", "Live"), ("GoFood", "-", "Live")], "aplikasi string, store_id string, status string")
     orders = spark.createDataFrame([("grab", " a", "1"), ("grab", "b", "1"), ("grab", "b", " 1"), ("grab", "d", "2"), ("gofood", "c", " "), ("grab", None, "3")], "platform string, store_id string, order_id string")
     assert {tuple(r) for r in roster.roster_gaps(stores, orders).collect()} == {("grab", "b", "not live", 1), ("grab", "d", "unlisted", 1), ("gofood", "c", "no sales", 0)}
+
+
+def test_wide_layout_has_all_sales_before_all_orders(spark, tmp_path):
+    file = "grab/2026-02-02_2026-02-08/{}"
+    rows = [{"source_file": file.format(f), "source_row": i, "landed_at": dt.datetime(2026, 5, 1), "category": "Payment", "status": "Completed", "transaction_id": f"t{i}", "long_order_id": f"A-{i}",
+             "net_sales": str(n), "updated_on": f"5 {m} 2026 1:05 PM"} for i, (f, m, n) in enumerate([("X.csv", "Apr", 5), ("X.csv", "Feb", 7), ("X.csv", "Feb", 1), ("Y.csv", "Mar", 3), ("MASTER_X.csv", "Mar", 9)])]
+    stores = [{"source_row": 1, "aplikasi": "GrabFood", "status": "Live", "nama_outlet": "X", "cabang": "B", "nama_pengguna": "X"}]
+    root = landed(spark, tmp_path, rows, stores=stores)
+    sheet = grab_reports.account_wide_sheet(spark, root)
+    assert sheet.columns == ["account", *(f"{k} Month {i}" for k in ("Sales", "Orders") for i in (1, 2, 3))]
+    assert {tuple(r) for r in sheet.collect()} == {("X", 8, 5, None, 2, 1, None), ("Y", 3, None, None, 1, None, None)}
+    assert roster_reports.fan_out_accounts(spark, root).where("source_file like '%MASTER%'").isEmpty()
