@@ -4,9 +4,13 @@ A page is a sequence of text slots, each named by the elements around it.
 Repeated runs of slots are folded into groups.  The sequences of one host are
 then aligned one after another: slots in both stay, others become optional.
 What results is a regular expression without alternatives that fits all pages
-of the host, for example ``nav.li+ div:ad? article.h1 article.p+ footer``.  Slots of
-the article are extracted; on hosts without an article all slots are, save those
-that belong to the page's frame or say the same on every page.
+of the host, for example ``nav.li+ div:ad? article.h1 article.p+ footer``.
+
+The expression chooses the text.  Its slots in the article are extracted, or all
+slots where a page has none there.  Slots named as parts of the page's frame are
+left out, and so are links that repeat outside an article, which are menus
+whatever their element is called.  Without an article, slots that say the same on
+every page are left out too, unless they hold most of a page's text.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ from kedai.llm.frames import Scratch
 from kedai.llm.revisits import canonical_url
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|button|title)\b.*?(?:</\1\s*>|$)"
-                   r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+                   r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s<>\"'][^\s<>]*)|[^<>])*+)>|<[!?][^>]*>", re.S | re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*)))?")
 NAMING = frozenset(["class", "id", "role"])
 #: Words that make a class say what a page has or lacks, as in ``no-sidebar``; other compounds name a part, as in ``site-footer``.
 STATES = frozenset("has is no not with without".split())
@@ -58,25 +62,36 @@ def names_of(attributes: str) -> list[str]:
 
 
 def slots(page: str | None) -> list[tuple[str, str]]:
-    """The text blocks of a page in order, each with the name of its slot."""
+    """The text blocks of a page in order, each with the name of its slot.
+
+    The name of a block that is one link ends in ``link``, that of several links in ``links``.
+    """
     out: list[tuple[str, str]] = []
     stack: list[str] = []
     parts: list[str] = []
+    links, in_link, plain = 0, False, False
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((".".join(stack), text))
+            out.append((".".join(stack + ([] if plain or not links else ["links" if links > 1 else "link"])), text))
         parts.clear()
     at, page = 0, page or ""
     for m in TOKEN.finditer(page):
         parts.append(page[at:m.start()])
+        plain |= not in_link and not parts[-1].isspace() and parts[-1] != ""
         at, name = m.end(), (m[3] or "").lower()
+        if name == "a":
+            in_link = not m[2] and "href" in m[4].lower()
+            links += in_link
         if name == "br":
             parts.append(" ")
         if not name or name in INLINE:
             continue
         end_block()
+        # A link that is never closed ends with the element around it.
+        in_link &= not m[2]
+        links, plain = int(in_link), False
         if m[2]:
             places = [i for i, x in enumerate(stack) if x.split(":")[0] == name]
             if places:
@@ -88,6 +103,7 @@ def slots(page: str | None) -> list[tuple[str, str]]:
             if name not in VOID and name not in ("html", "head", "body") and not m[4].endswith("/"):
                 stack.append(":".join([name, *names_of(m[4])]))
     parts.append(page[at:])
+    plain |= not in_link and page[at:].strip() != ""
     end_block()
     return out
 
@@ -138,6 +154,30 @@ def in_article(slot: str) -> bool:
     return any(e.split(":")[0] in ARTICLE or "main" in e.split(":")[1:] for e in slot.split("."))
 
 
+def content_slots(wrapper: str) -> tuple[set[str], set[str]]:
+    """The slots of an expression that hold content: those in the article, and all of them."""
+    menus, body = set(), set()
+    for slot in wrapper.split("\n"):
+        name = slot.rstrip("+?*")
+        kind = name.rsplit(".", 1)[-1]
+        if (kind == "links" or kind == "link" and slot[-1] in "+*") and not any(e.split(":")[0] == "article" for e in name.split(".")):
+            menus.add(name)
+        elif not is_frame(name):
+            body.add(name)
+    body -= menus
+    return {s for s in body if in_article(s)}, body
+
+
+def chosen_text(found: list[tuple[str, str]], article: set[str], body: set[str], fixed: set[str]) -> str:
+    """The main text among the blocks of a page, by what ``content_slots`` chose and the host's ``fixed`` slots."""
+    if taken := [t for s, t in found if s in article]:
+        return "\n".join(taken)
+    taken = [t for s, t in found if s in body]
+    fresh = [t for s, t in found if s in body and s not in fixed]
+    # Where most of the text never changes, the pages are versions of one text.
+    return "\n".join(fresh if 2 * sum(map(len, fresh)) > sum(map(len, taken)) else taken)
+
+
 def infer_wrappers(pages: DataFrame, scratch: Scratch) -> DataFrame:
     """``host, wrapper, fixed``: the expression of each host, and its slots that say the same on every page."""
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +222,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
         out, chosen = [], {}
         for page, wrapper, same in zip(pages.to_pylist(), wrappers.to_pylist(), fixed.to_pylist(), strict=True):
             if wrapper not in chosen:
-                names = [s.rstrip("+?*") for s in (wrapper or "").split("\n")]
-                body = {s for s in names if not is_frame(s)}
-                chosen[wrapper] = body, {s for s in body if in_article(s)}
-            body, article = chosen[wrapper]
-            found = slots(page)
-            taken = [t for s, t in found if s in article] or [t for s, t in found if s in body and s not in (same or ())]
-            out.append("\n".join(taken))
+                chosen[wrapper] = content_slots(wrapper or "")
+            out.append(chosen_text(slots(page), *chosen[wrapper], set(same or ())))
         return pa.array(out, pa.string())
     joined = pages.join(wrappers, "host", "left")
     made = joined.withColumn("main_text", F.arrow_udf(main_text, "string")("html", "wrapper", "fixed"))

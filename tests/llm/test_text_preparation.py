@@ -170,6 +170,23 @@ def test_attributes_that_hide_nothing(around):
     assert [(t, wrappers.is_frame(s)) for s, t in found] == [("Text", False), ("End", True), ("No", True)]
 
 
+def test_equal_pages_keep_their_text_and_changing_menus_go(spark):
+    """On hosts without an article, the inferred expression tells text from menus."""
+    equal = [(k, f"http://same.org/{k}", "<div>One text</div><p>that all pages share") for k in range(3)]
+    menu = "<div class=links><span><a href=/{0}>Go {0}</a></span> <a href=/x>Or {0}</a></div><ul><li><a href=/1>To {0}</a><li><a href=/2>Far {0}</a></ul>"
+    varied = [(10 + k, f"http://menu.org/{k}", menu.format(k) + f"<p data-x=it's>Hello, this is page {k}, see <a href=/y>that</a><p><a href=/z>Source {k}</a>") for k in range(3)]
+    rows = spark.createDataFrame(equal + varied, "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in wrappers.extract_text(rows).collect()}
+    assert got == {**{k: "One text\nthat all pages share" for k in range(3)}, **{10 + k: f"Hello, this is page {k}, see that\nSource {k}" for k in range(3)}}
+
+
+def test_the_expression_chooses_the_text():
+    found = wrappers.slots("<div><p>Text</p></div><div><a href=/>Link</a></div>")
+    assert [s for s, _ in found] == ["div.p", "div.link"]
+    assert wrappers.chosen_text(found, *wrappers.content_slots("div.p\ndiv.link?"), set()) == "Text\nLink"
+    assert wrappers.chosen_text(found, *wrappers.content_slots("div.p\ndiv.link*"), set()) == "Text"
+
+
 def test_unlabelled_text_teaches_toxic_words():
     plain = [linear.word_buckets(pa.array([prose(i, 40)]))[0] for i in range(300)]
     bad = linear.word_buckets(pa.array(["badword"]))[0]
