@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kedai.llm.frames import Scratch, table_sum
@@ -32,6 +32,8 @@ COUNTERS = 1 << 18
 FLAGS = 1 << 20
 #: 64-bit words of a bitmap, and of a further one for sets of at least LONG values, which would fill the first.
 BITMAP, WIDE, LONG = 32, 512, 1500
+#: Listed values that a task compares with one another before it hands them on.
+LISTED = 1 << 21
 #: Passes that compare the nodes of a family with its head and then with so many other members.
 STAR_PASSES = 2
 STARS = 4
@@ -117,7 +119,10 @@ def _keys(docs: DataFrame, width: int, scratch: Scratch) -> tuple[DataFrame, np.
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """``token, node, size``: the first values of each set, rare counters first.
+    """``token, node, size, asks``: the first values of each set, rare counters first.
+
+    ``asks`` marks at most two nodes of a token in each task.  They must look for
+    company in other tasks; the token's other nodes have found it in their own.
 
     Tokens keep 32 bits of a hash: a chance match costs a comparison, no more.
     Beyond what similarity needs, a fiftieth of the set is listed; so a node
@@ -126,8 +131,19 @@ def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
     level = np.log2(np.maximum(counts, 1)).astype(np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(level)
 
+    def compared(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        token, node, size = (np.concatenate(x) for x in zip(*blocks, strict=True))
+        order = np.lexsort((node, token))
+        order = order[np.append(True, (np.diff(token[order]) != 0) | (np.diff(node[order]) != 0))]
+        first = np.append(True, np.diff(token[order]) != 0)
+        # Rows stay in the order of nodes, which packs them well.
+        fresh, asks = np.zeros(len(token), bool), np.zeros(len(token), bool)
+        fresh[order], asks[order] = True, first | np.append(False, first[:-1])
+        return pa.RecordBatch.from_pydict({"token": token[fresh], "node": node[fresh], "size": size[fresh], "asks": asks[fresh]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = shared.value
+        blocks, held = [], 0
         for batch in batches:
             for part in slices(batch):
                 values, bounds = shingle_sets(part, width)
@@ -142,10 +158,15 @@ def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
                         sizes.append(j - i)
                 if taken:
                     listed = [len(t) for t in taken]
-                    yield pa.RecordBatch.from_pydict({
-                        "token": (values[np.concatenate(taken)] >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                        "node": np.repeat(np.array(nodes, np.int64), listed), "size": np.repeat(np.array(sizes, np.int32), listed)})
-    return docs.mapInArrow(run, "token int, node long, size int")
+                    blocks.append(((values[np.concatenate(taken)] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                                   np.repeat(np.array(nodes, np.int64), listed), np.repeat(np.array(sizes, np.int32), listed)))
+                    held += sum(listed)
+                if held >= LISTED:
+                    yield compared(blocks)
+                    blocks, held = [], 0
+        if blocks:
+            yield compared(blocks)
+    return docs.mapInArrow(run, "token int, node long, size int, asks boolean")
 
 
 def _sets(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
@@ -246,19 +267,22 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
 def node_groups(docs: DataFrame, width: int, percent: int, counts: np.ndarray, scratch: Scratch) -> DataFrame:
     """``node, root`` for the set keys that have a similar set besides their own."""
-    short = F.col("node").bitwiseAND(0x7FFFFFFF).cast("int")
+    peers = Window.partitionBy("token")
     with Scratch(docs.sparkSession, "shingles") as brief:
         listed = brief.keep(_prefixes(docs, width, percent, counts))
-        met = listed.groupBy("token").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low <> high").select("token")
+        asking = listed.where("asks").withColumn("low", F.min("node").over(peers)).withColumn("high", F.max("node").over(peers)).where("low <> high")
+        met = asking.select("token", "node", "size").union(listed.where("not asks").select("token", "node", "size"))
         # A partner may be smaller by the similarity, and so list fewer values.
-        shared = scratch.keep(listed.join(met, "token").groupBy("node", "size").agg(F.collect_set("token").alias("tokens"))
+        shared = scratch.keep(met.groupBy("node", "size").agg(F.collect_set("token").alias("tokens"))
                         .where(F.size("tokens") > F.floor(F.col("size") * percent / 5000)))
     sets = scratch.keep(_sets(docs, width, shared.select("node")))
     band = F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100) + 1e-9)
-    tiles = scratch.keep(shared.withColumn("band", F.explode(F.array(band, band + 1))).withColumn("token", F.explode("tokens"))
-                   .select("node", F.xxhash64("token", "band").alias("tile")))
-    crowd = tiles.groupBy("tile").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    tiles = scratch.keep(tiles.join(crowd, "tile", "left_semi"))
+    # The node of a tile with the most listed values in common is its head, the likely original of the others.
+    rank = F.shiftleft(((1 - F.size("tokens") / F.col("size")) * (1 << 20)).cast("long"), 42).bitwiseOR(F.col("node").bitwiseAND((1 << 42) - 1))
+    tiles = scratch.keep(shared.withColumn("rank", rank).withColumn("band", F.explode(F.array(band, band + 1))).withColumn("token", F.explode("tokens"))
+                         .select("node", "rank", F.xxhash64("token", "band").alias("tile")))
+    crowd = tiles.groupBy("tile").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min_by("node", "rank").alias("head")).where("low <> high")
+    tiles = scratch.keep(tiles.select("node", "tile").join(crowd.select("tile", "head"), "tile"))
     roots = tiles.select("node").distinct().withColumn("root", F.col("node"))
     small = sets.select("node", "size", "bits")
 
@@ -270,10 +294,7 @@ def node_groups(docs: DataFrame, width: int, percent: int, counts: np.ndarray, s
         return scratch.keep(roots.join(new, roots.root == new.old, "left").select("node", F.coalesce("new", "root").alias("root")))
 
     x, y = small.alias("x"), small.alias("y")
-    # The node of a tile with the most listed values in common is the likely original of the others.
-    ranked = tiles.join(shared.select("node", (-F.size("tokens") / F.col("size")).alias("rank")), "node")
-    head = ranked.groupBy("tile").agg(F.min(F.struct("rank", F.col("node").alias("head"))).alias("h"))
-    often = tiles.join(head, "tile").groupBy("node", "h.head").count().groupBy("node")
+    often = tiles.groupBy("node", "head").count().groupBy("node")
     families = scratch.keep(often.agg(F.max(F.struct("count", "head")).alias("h")).select("node", F.col("h.head").alias("family")))
     for turn in range(STAR_PASSES):
         lane = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(STARS))
