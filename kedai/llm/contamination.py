@@ -77,22 +77,31 @@ def _windows(items: list[tuple[int | None, np.ndarray]]) -> tuple[np.ndarray, np
     return np.concatenate(rows), np.array(lengths, np.int64), np.array(owner, np.int64)
 
 
-def matches_in(texts: pa.Array, items: list[tuple[int | None, np.ndarray]]) -> tuple[np.ndarray, list[list[dict]]]:
-    """Word counts, and for each text its longest matches with each item as item_id, start and length in words."""
+def prepared(items: list[tuple[int | None, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The distinct words of all windows, sorted, then each window as positions among them, its length and its item."""
+    windows, lengths, owner = _windows(items)
+    vocabulary = np.unique(windows)
+    return vocabulary, np.searchsorted(vocabulary, windows).astype(np.int64), lengths, owner
+
+
+def matches_in(texts: pa.Array, items: list[tuple[int | None, np.ndarray]], searched: tuple[np.ndarray, ...]) -> tuple[np.ndarray, list[list[dict]]]:
+    """Word counts, and for each text its longest matches with each item as item_id, start and length in words.
+
+    ``searched`` is what ``prepared`` makes of the items, so that many slices of text share it.
+    """
     words, bounds = word_hashes(texts, PLAIN)
     out: list[list[dict]] = [[] for _ in range(len(texts))]
-    windows, lengths, owner = _windows(items)
+    vocabulary, windows, lengths, owner = searched
     if not len(words) or not len(windows):
         return np.diff(bounds), out
     # A separator of its own ends each text, so no match crosses texts.
-    vocabulary = np.unique(windows)
     ids = np.searchsorted(vocabulary, words)
     ids[vocabulary[np.minimum(ids, len(vocabulary) - 1)] != words] = len(vocabulary)
     text = np.full(len(words) + len(texts), len(vocabulary) + 1, np.int64)
     owner_text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     text[np.arange(len(words)) + owner_text] = ids
     order = suffix_order(text, WINDOW)
-    low, high = occurrences(np.append(text, np.full(WINDOW, -1)), order, np.searchsorted(vocabulary, windows).astype(np.int64), lengths)
+    low, high = occurrences(np.append(text, np.full(WINDOW, -1)), order, windows, lengths)
     count = high - low
     at = order[np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
     item, length = np.repeat(owner, count), np.repeat(lengths, count)
@@ -124,10 +133,14 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int | None, np.ndarray]]]:
 
 
 def _search(block: Broadcast) -> Callable:
+    searched: list[tuple[np.ndarray, ...]] = []
+
     def run(texts: pa.Array) -> pa.Array:
+        if not searched:
+            searched.append(prepared(block.value))
         counts, found = [], []
         for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-            n, spans = matches_in(part.column(0), block.value)
+            n, spans = matches_in(part.column(0), block.value, searched[0])
             counts += n.tolist()
             found += spans
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("length", pa.int32())]))
