@@ -72,3 +72,11 @@ def test_csv_exports_each_with_own_header(spark):
         ("A_Outlet.csv", 2, (("Category", "Adjustment"), ("Long Order ID", "A-2"), ("Net Sales", "1,5"))),
         ("B_Outlet.csv", 1, (("Category", "Payment"), ("Long Order ID", "B-1"))),
     ]
+
+
+def test_csv_files_are_read_once(spark, tmp_path):
+    from kedai.sources.reports import read_csv_exports
+    (tmp_path / "A_Outlet.csv").write_text("Long Order ID,Sum\nA-1,5\n")
+    rows = read_csv_exports(spark, str(tmp_path))
+    assert not any(f.startswith(f"file://{tmp_path}") for f in rows.inputFiles())
+    assert [r.cells for r in rows.collect()] == [{"Long Order ID": "A-1", "Sum": "5"}]
