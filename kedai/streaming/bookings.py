@@ -1,60 +1,44 @@
 """Daily booking counts maintained while bookings stream in.
 
 Bookings are revised by new rows with a larger ``event_ms``, and rows may
-arrive days late.  A stateful operator keyed by booking id keeps each
-booking's current version in Spark's checkpointed state store and emits
-count deltas: minus the old version's (store, day) contribution and plus the
-new one's.  Each micro-batch adds its deltas to the daily count table, kept
-as snapshot versions named after the batch id, so a replayed batch rewrites
-the same version from the same inputs.  No watermark: nothing arriving late
-is dropped.
+arrive days late.  Each micro-batch adds the newest versions of its bookings
+to a table beside the counts and emits count deltas: minus the contribution
+that a booking's earlier version made to its store and day, plus the new
+one's.  The deltas are added to the daily count table, kept as snapshot
+versions.  Versions and counts are named after the batch id, so a replayed
+batch rewrites its own from the same inputs.  No watermark: nothing arriving
+late is dropped.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kedai.functions.times import jakarta_day
-from kedai.operators.bookings import TEST_PREFIX
+from kedai.operators.bookings import current_bookings
 from kedai.streaming.ingest import commit_snapshot, latest_snapshot, snapshot_before
 
-# Ship the state function to Python workers by value (no installed package needed).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+BOOKINGS = "_bookings"
 
-DELTA_SCHEMA = "store_id string, day date, completed long, total long"
-STATE_SCHEMA = "event_ms long, store_id string, day date, completed long"
 
+def booking_versions(bookings: DataFrame) -> DataFrame:
+    """The newest version of each booking: when it was made, its store and day, and 1 if it is completed."""
+    done = F.coalesce(F.col("data.status") == "COMPLETED", F.lit(False)).cast("long")
+    return current_bookings(bookings).select("id", "event_ms", F.col("merchant_id").alias("store_id"), "day", done.alias("completed"))
 
-def _revise(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["event_ms"].idxmax()]
-    out = []
-    if state.exists:
-        old_ms, old_store, old_day, old_completed = state.get
-        if newest["event_ms"] <= old_ms:
-            return
-        out.append((old_store, old_day, -int(old_completed), -1))
-    completed = int(bool(newest["completed"]))
-    out.append((newest["store_id"], newest["day"], completed, 1))
-    state.update((int(newest["event_ms"]), newest["store_id"], newest["day"], completed))
-    yield pd.DataFrame(out, columns=["store_id", "day", "completed", "total"])
 
+def booking_deltas(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Count deltas per store and day when the versions ``new`` follow all ``earlier`` ones."""
+    version = F.struct("event_ms", "store_id", "day", "completed")
+    was = earlier.join(new.select("id"), "id", "left_semi").groupBy("id").agg(F.max(version).alias("was"))
+    changed = new.select("id", version.alias("now")).join(was, "id", "left")
+    changed = changed.where(F.col("was").isNull() | (F.col("now.event_ms") > F.col("was.event_ms")))
 
-def booking_deltas(bookings: DataFrame) -> DataFrame:
-    """Count deltas per (store, day) from a (streaming) booking DataFrame."""
-    rows = bookings.where(~F.col("id").startswith(TEST_PREFIX)).select(
-        "id", "event_ms", F.col("merchant_id").alias("store_id"), jakarta_day(F.col("time")).alias("day"),
-        F.coalesce(F.col("data.status") == "COMPLETED", F.lit(False)).alias("completed"))
-    return rows.groupBy("id").applyInPandasWithState(
-        _revise, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    def part(version: str, sign: int) -> DataFrame:
+        of = changed.where(F.col(version).isNotNull())
+        return of.select(f"{version}.store_id", f"{version}.day", (sign * F.col(f"{version}.completed")).alias("completed"), F.lit(sign).cast("long").alias("total"))
+    return part("now", 1).unionByName(part("was", -1))
 
 
 def add_deltas(counts: DataFrame | None, deltas: DataFrame) -> DataFrame:
@@ -74,13 +58,15 @@ def stream_daily_bookings(spark: SparkSession, landing: str, counts_root: str, c
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    deltas = booking_deltas(reader.parquet(landing))
+    known = f"{counts_root}/{BOOKINGS}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = add_deltas(snapshot_before(spark, counts_root, batch_id), batch)
-        commit_snapshot(spark, merged, counts_root, batch_id)
+        booking_versions(batch).write.mode("overwrite").parquet(f"{known}/batch={batch_id}")
+        versions = spark.read.parquet(known)
+        deltas = booking_deltas(versions.where(F.col("batch") == batch_id), versions.where(F.col("batch") < batch_id))
+        commit_snapshot(spark, add_deltas(snapshot_before(spark, counts_root, batch_id), deltas), counts_root, batch_id)
 
-    return (deltas.writeStream.outputMode("update").foreachBatch(apply)
+    return (reader.parquet(landing).writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
