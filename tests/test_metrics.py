@@ -155,3 +155,22 @@ def test_flatten_histograms_positions(spark, data_root):
                 want.add((r.response_id, i, int(b["key"])))
     got = {(r.response_id, r.idx, r.key) for r in g.flatten_histograms(spark, root).collect()}
     assert got == want
+
+
+def test_many_responses_are_parsed_in_little_memory():
+    """Made-up responses of 40 buckets each."""
+    import json
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from kedai.sources import histograms
+    buckets = [{"key": k, "doc_count": k, "sum": {"value": k / 2}} for k in range(1, 41)]
+    bodies = pa.array([json.dumps({"responses": [{"status": 200, "aggregations": {"a": {"buckets": buckets}}}]}), None] * 1500)
+    tracemalloc.start()
+    parsed = histograms._parse_batch.func(bodies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
+    assert len(parsed) == 3000 and parsed[2998]["buckets"][39].as_py() == {"key": 40, "doc_count": 40, "value": 20.0}
+    assert parsed[2999].as_py() == {"status": None, "total": None, "has_buckets": None, "buckets": None}
