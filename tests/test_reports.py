@@ -120,3 +120,14 @@ def test_wide_layout_has_all_sales_before_all_orders(spark, tmp_path):
     assert sheet.columns == ["account", *(f"{k} Month {i}" for k in ("Sales", "Orders") for i in (1, 2, 3))]
     assert {tuple(r) for r in sheet.collect()} == {("X", 8, 5, None, 2, 1, None), ("Y", 3, None, None, 1, None, None)}
     assert roster_reports.fan_out_accounts(spark, root).where("source_file like '%MASTER%'").isEmpty()
+
+
+def test_master_carries_only_the_columns_asked_for(spark):
+    """Made-up ledger rows; the second is a copy of the first transaction."""
+    from kedai.operators.masters import grab_range_master
+    rows = [("a/2026-01-05_2026-01-11/X.csv", i, "t1", o, "long text", None, None, None) for i, o in ((1, "A-1"), (2, "A-2"))]
+    ledger = spark.createDataFrame(rows, "source_file string, source_row long, transaction_id string, long_order_id string, "
+                                         "notes string, updated_on string, created_on string, transfer_date string")
+    master = grab_range_master(ledger, keep=["long_order_id"])
+    assert "notes" not in master._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+    assert [tuple(r) for r in master.collect()] == [("A-1",)]
