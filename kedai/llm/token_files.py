@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -44,6 +45,8 @@ BLOCK = 2048
 FILE_IDS = 1 << 23
 #: Share of a block's distances, in percent, that the packed width has room for.
 FITTING = 95
+#: Pieces of text whose ids a worker remembers, about.
+KNOWN = 1 << 20
 
 
 def pack_block(ids: np.ndarray, fitting: float = FITTING) -> bytes:
@@ -114,22 +117,52 @@ class TokenFile:
             i = j
 
 
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts in a row, and where each text's ids begin and end; null is empty.
+class Encoder:
+    """Turns texts into ids and remembers the ids of words, since most of them recur.
 
     The tokenizer must drop white space and treat what stands between it on its
-    own.  Each distinct such piece is then encoded once.
+    own.  Each distinct such piece is then encoded once, until ``KNOWN`` pieces
+    are remembered and the memory starts anew.
     """
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    coded = pieces.flatten().dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    known = np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum()))
-    piece = coded.indices.to_numpy()
-    ends = np.cumsum(sizes[piece])
-    jump = np.repeat((np.cumsum(sizes) - sizes)[piece] - (ends - sizes[piece]), sizes[piece])
-    edges = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-    return known[jump + np.arange(len(jump))], np.append(0, ends)[edges]
+
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        self.forget()
+
+    def forget(self) -> None:
+        self.pieces, self.ids, self.ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, pieces: pa.Array) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and where each text's ids begin and end; null is empty."""
+        if len(self.pieces) > KNOWN:
+            self.forget()
+        pieces = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        coded = pieces.flatten().dictionary_encode()
+        place, known = pc.index_in(coded.dictionary, value_set=self.pieces), len(self.pieces)
+        new = place.is_null().to_numpy(zero_copy_only=False)
+        if new.any():
+            self.learn(coded.dictionary.filter(pa.array(new)))
+        place = place.fill_null(0).to_numpy().astype(np.int64)
+        place[new] = known + np.arange(new.sum())
+        piece = place[coded.indices.to_numpy()]
+        starts, sizes = self.ends[piece], self.ends[piece + 1] - self.ends[piece]
+        ends = np.cumsum(sizes)
+        jump = np.repeat(starts - (ends - sizes), sizes)
+        edges = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
+        return self.ids[jump + np.arange(len(jump))].astype(np.int64), np.append(0, ends)[edges]
+
+
+@lru_cache(maxsize=1)
+def encoder(model: str) -> Encoder:
+    """The encoder of a Python worker, which its tasks share."""
+    return Encoder(model)
 
 
 def write(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -> None:
@@ -144,7 +177,7 @@ def write(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -> None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own = Tokenizer.from_str(model.value)
+        own = encoder(model.value)
         number, part, doc_ids, sizes, ids = 0, 0, [], [], []
 
         def file() -> pa.RecordBatch:
@@ -152,7 +185,7 @@ def write(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -> None
         for batch in batches:
             for piece in slices(batch):
                 part = piece.column("part")[0].as_py()
-                found, bounds = encode(own, piece.column("text"))
+                found, bounds = own.encode(piece.column("text"))
                 ids.append(np.insert(found, bounds[1:], end_id))
                 doc_ids += piece.column("doc_id").to_pylist()
                 sizes += (np.diff(bounds) + 1).tolist()

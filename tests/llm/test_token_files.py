@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,3 +61,18 @@ def test_files_hold_what_the_tokenizer_says(spark, tmp_path, monkeypatch):
 def test_no_documents_give_no_rows(spark, tmp_path):
     token_files.write(spark.createDataFrame([], "doc_id long, text string"), PATH, f"file://{tmp_path}/ids")
     assert token_files.digests(spark, f"file://{tmp_path}/ids").isEmpty()
+
+
+@pytest.mark.skipif(not os.path.exists(PATH), reason="needs the tokenizer files")
+def test_words_seen_before_are_not_encoded_again(monkeypatch):
+    encoder = token_files.Encoder(Tokenizer.from_file(PATH).to_str())
+    learnt, learn = [], encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda pieces: (learnt.extend(pieces.to_pylist()), learn(pieces)))
+    first = encoder.encode(pa.array(["good day", None, "good night"]))
+    again = encoder.encode(pa.array(["night", "new day"]))
+    assert sorted(learnt) == ["", "day", "good", "new", "night"]
+    for texts, (ids, bounds) in ((["good day", "", "good night"], first), (["night", "new day"], again)):
+        want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [ids[i:j].tolist() for i, j in zip(bounds[:-1], bounds[1:])] == want
+    monkeypatch.setattr(token_files, "KNOWN", 3)
+    assert encoder.encode(pa.array(["day"]))[0].tolist() == want[1][-1:] and len(encoder.pieces) == 1
