@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import atexit
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,21 +55,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def table_sum(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, flags: bool = False) -> np.ndarray:
-    """Sum over all partitions of the ``size`` counts that ``count`` makes of each; with ``flags``, where any isn't 0.
+@contextmanager
+def few_rows(spark: SparkSession, most: int = 1000) -> Iterator[None]:
+    """In jobs that run within the block, Python workers get ``most`` rows at a time.
 
-    Only ``size`` numbers reach the driver, whatever the input: 8 bytes each, or a bit for a flag.
+    Whole texts in batches of the usual 10,000 rows take much memory on both sides.
     """
-    def packed(counts: np.ndarray) -> bytes:
-        return np.packbits(counts > 0).tobytes() if flags else counts.astype(np.int64).tobytes()
-
-    def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"counts": [packed(count(batches))]})
-
-    def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a | b if flags else a + b
-
-    kind = np.uint8 if flags else np.int64
-    rows = df.mapInArrow(one, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], kind))
-    total = rows.treeAggregate(np.zeros(-(-size // 8) if flags else size, kind), add, add, depth=2)
-    return np.unpackbits(total, count=size).astype(bool) if flags else total
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(most, int(before)) if int(before) > 0 else most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -23,17 +23,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kedai.llm.frames import Scratch, table_sum
+from kedai.llm.frames import Scratch, few_rows
 from kedai.llm.graph import components
 from kedai.llm.words import SPACED, mixed, slices, window_hashes, word_hashes
 
-#: Hashed counters that tell common shingles from rare ones, and flags for nodes that have company.
-COUNTERS = 1 << 18
+#: Hashed counters that tell common shingles from rare ones; rows carry so many of them each.
+COUNTERS, PART = 1 << 22, 1 << 13
+#: Flags for nodes that have company.
 FLAGS = 1 << 20
 #: 64-bit words of a bitmap, and of a further one for sets of at least LONG values, which would fill the first.
 BITMAP, WIDE, LONG = 32, 512, 1500
+#: Bytes of text that a task hashes at a time.
+SLICE = 1 << 20
 #: Listed values that a task compares with one another before it hands them on.
-LISTED = 1 << 21
+LISTED = 1 << 19
+#: One in so many values of a set is listed beyond those that similar sets need to meet.
+SPARE = 20
 #: Passes that compare the nodes of a family with its head and then with so many other members.
 STAR_PASSES = 2
 STARS = 4
@@ -89,47 +94,64 @@ def _least_shared(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def _levels(counts: DataFrame) -> np.ndarray:
+    """How common the shingles of each hashed counter are, in quarters of a binary logarithm.
+
+    ``counts`` has rows ``part, counts`` with one byte per counter.  They are added up in
+    tasks, one byte per counter reaches the driver.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int64)
+        levels = [np.rint(4 * np.log2(np.maximum(t, 1))).astype(np.uint8).tobytes() for t in totals.values()]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(totals, pa.int32()), "levels": pa.array(levels, pa.binary())})
+    out = np.zeros((COUNTERS // PART, PART), np.uint8)
+    for row in counts.repartition("part").mapInArrow(add, "part int, levels binary").toLocalIterator():
+        out[row["part"]] = np.frombuffer(row["levels"], np.uint8)
+    return out.ravel()
+
+
 def _keys(docs: DataFrame, width: int, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
-    """``doc_id, tie, n_shingles, node`` of each row, and how many sets hold the shingles of each hashed counter.
+    """``doc_id, tie, n_shingles, node`` of each row, and how common the shingles of each hashed counter are.
 
-    Both come from one pass over the texts: each task adds a row with its counts.
+    Both come from one pass over the texts: each task adds rows with its counts, which stop at 255.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SLICE):
                 values, bounds = shingle_sets(part, width)
-                counts += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                found, times = np.unique((values % np.uint64(COUNTERS)).astype(np.uint32), return_counts=True)
+                counts[found] = np.minimum(counts[found] + times, 255)
                 sizes = np.diff(bounds)
+                none = pa.nulls(len(sizes))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id"), "tie": part.column("tie"), "n_shingles": pa.array(sizes.astype(np.int64)),
-                    "node": pa.array(set_keys(values, bounds), mask=sizes == 0), "counts": pa.nulls(len(sizes), pa.binary())})
-        one = pa.nulls(1, pa.int64())
-        yield pa.RecordBatch.from_pydict({"doc_id": one, "tie": one, "n_shingles": one, "node": one, "counts": pa.array([counts.astype(np.int32).tobytes()])})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for counts in batch.column(0):
-                total += np.frombuffer(counts.as_py(), np.int32)
-        return total
+                    "node": pa.array(set_keys(values, bounds), mask=sizes == 0), "part": none.cast(pa.int32()), "counts": none.cast(pa.binary())})
+        parts = counts.reshape(-1, PART)
+        used = np.flatnonzero(parts.any(axis=1))
+        none = pa.nulls(len(used), pa.int64())
+        yield pa.RecordBatch.from_pydict({"doc_id": none, "tie": none, "n_shingles": none, "node": none, "part": pa.array(used.astype(np.int32)),
+                                          "counts": pa.array([parts[k].tobytes() for k in used], pa.binary())})
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"))
-    made = scratch.keep(texts.mapInArrow(run, "doc_id long, tie long, n_shingles long, node long, counts binary"), result=True)
-    return made.where("counts is null").drop("counts"), table_sum(made.where("counts is not null").select("counts"), add, COUNTERS)
+    made = scratch.keep(texts.mapInArrow(run, "doc_id long, tie long, n_shingles long, node long, part int, counts binary"), result=True)
+    return made.where("part is null").drop("part", "counts"), _levels(made.where("part is not null").select("part", "counts"))
 
 
-def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
+def _prefixes(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
     """``token, node, size, asks``: the first values of each set, rare counters first.
 
     ``asks`` marks at most two nodes of a token in each task.  They must look for
     company in other tasks; the token's other nodes have found it in their own.
 
     Tokens keep 32 bits of a hash: a chance match costs a comparison, no more.
-    Beyond what similarity needs, a fiftieth of the set is listed; so a node
-    with a partner has that share of listed values in common with others.
+    Beyond what similarity needs, one in SPARE values of the set is listed; so a
+    node with a partner has that share of listed values in common with others, and
+    few nodes reach it by chance.
     """
-    level = np.log2(np.maximum(counts, 1)).astype(np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(level)
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def compared(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         token, node, size = (np.concatenate(x) for x in zip(*blocks, strict=True))
@@ -145,14 +167,14 @@ def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
         level = shared.value
         blocks, held = [], 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SLICE):
                 values, bounds = shingle_sets(part, width)
                 keys, levels = set_keys(values, bounds), level[values % np.uint64(COUNTERS)]
                 taken, nodes, sizes = [], [], []
                 for k in np.unique(keys, return_index=True)[1]:
                     i, j = bounds[k], bounds[k + 1]
                     if i < j:
-                        most = j - i - _least_shared(j - i, percent) + 1 + (j - i) // 50
+                        most = j - i - _least_shared(j - i, percent) + 1 + (j - i) // SPARE
                         taken.append(i + np.argsort(levels[i:j], kind="stable")[:most])
                         nodes.append(keys[k])
                         sizes.append(j - i)
@@ -171,16 +193,14 @@ def _prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
 
 def _sets(docs: DataFrame, width: int, nodes: DataFrame) -> DataFrame:
     """``node, size, bits, wide, members`` of the given nodes, from the texts; ``wide`` is empty for short sets."""
-    def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(FLAGS, np.int64)
-        for batch in batches:
-            counts[batch.column("node").to_numpy().view(np.uint64) % np.uint64(FLAGS)] = 1
-        return counts
-    flags = docs.sparkSession.sparkContext.broadcast(table_sum(nodes, mark, FLAGS, flags=True))
+    packed = np.zeros(FLAGS // 8, np.uint8)
+    found = nodes.groupBy(F.shiftright(F.col("node").bitwiseAND(FLAGS - 1), 3).alias("at")).agg(F.expr("bit_or(shiftright(128, int(node & 7)))").alias("bits")).toArrow()
+    packed[found["at"].to_numpy()] = found["bits"].to_numpy()
+    flags = docs.sparkSession.sparkContext.broadcast(np.unpackbits(packed).astype(bool))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SLICE):
                 values, bounds = shingle_sets(part, width)
                 keys, sizes = set_keys(values, bounds), np.diff(bounds)
                 first = np.zeros(len(keys), bool)
@@ -236,9 +256,9 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     Repeated rows are documents of their own that are equal.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    with Scratch(docs.sparkSession, "shingle_join") as scratch:
-        keys, counts = _keys(docs, width, scratch)
-        roots = scratch.keep(node_groups(docs, width, percent, counts, scratch), result=True)
+    with Scratch(docs.sparkSession, "shingle_join") as scratch, few_rows(docs.sparkSession):
+        keys, levels = _keys(docs, width, scratch)
+        roots = scratch.keep(node_groups(docs, width, percent, levels, scratch), result=True)
     named = keys.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     least = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -252,9 +272,9 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     own = docs.columns
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    with Scratch(docs.sparkSession, "one_of_each") as scratch:
-        keys, counts = _keys(texts, width, scratch)
-        roots = node_groups(texts, width, percent, counts, scratch)
+    with Scratch(docs.sparkSession, "one_of_each") as scratch, few_rows(docs.sparkSession):
+        keys, levels = _keys(texts, width, scratch)
+        roots = node_groups(texts, width, percent, levels, scratch)
         rank = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "tie")
         first = keys.where("node is not null").join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min(rank).alias("first"))
         first = scratch.keep(first.select("first.*"), result=True)
@@ -265,16 +285,16 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     return kept.unionByName(rows.where("not worded")).select(*(F.col("row")[c].alias(c) for c in own))
 
 
-def node_groups(docs: DataFrame, width: int, percent: int, counts: np.ndarray, scratch: Scratch) -> DataFrame:
+def node_groups(docs: DataFrame, width: int, percent: int, levels: np.ndarray, scratch: Scratch) -> DataFrame:
     """``node, root`` for the set keys that have a similar set besides their own."""
     peers = Window.partitionBy("token")
     with Scratch(docs.sparkSession, "shingles") as brief:
-        listed = brief.keep(_prefixes(docs, width, percent, counts))
+        listed = brief.keep(_prefixes(docs, width, percent, levels))
         asking = listed.where("asks").withColumn("low", F.min("node").over(peers)).withColumn("high", F.max("node").over(peers)).where("low <> high")
         met = asking.select("token", "node", "size").union(listed.where("not asks").select("token", "node", "size"))
         # A partner may be smaller by the similarity, and so list fewer values.
         shared = scratch.keep(met.groupBy("node", "size").agg(F.collect_set("token").alias("tokens"))
-                        .where(F.size("tokens") > F.floor(F.col("size") * percent / 5000)))
+                        .where(F.size("tokens") > F.floor(F.col("size") * percent / (100 * SPARE))))
     sets = scratch.keep(_sets(docs, width, shared.select("node")))
     band = F.floor(F.log(F.col("size").cast("double")) / -math.log(percent / 100) + 1e-9)
     # The node of a tile with the most listed values in common is its head, the likely original of the others.

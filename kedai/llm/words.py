@@ -53,13 +53,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about SLICE_BYTES of text each; a longer text comes alone."""
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``most`` bytes of text each; a longer text comes alone."""
     sizes = _bytes_of(batch.column(column))[0][1:]
     start = 0
     while start < batch.num_rows:
         before = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kedai.llm import contamination, shingle_join
+from kedai.llm.frames import Scratch
 
 
 def texts(seed: int) -> list[str | None]:
@@ -43,6 +46,17 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
     assert len(set(least)) < len(rows) - 5
 
 
+def test_shingles_of_few_texts_stand_out_among_a_million(spark):
+    """Made-up texts of words that occur once, eight of them with one phrase in common."""
+    phrase = " ".join(f"p{i}" for i in range(40))
+    rows = [(k, " ".join(f"{k}x{i}" for i in range(1000)) + f" {phrase}" * (k < 8)) for k in range(1000)]
+    with Scratch(spark, "levels") as scratch:
+        levels = shingle_join._keys(spark.createDataFrame(rows, "doc_id long, text string"), 4, scratch)[1]
+    def found(text: str) -> np.ndarray:
+        return levels[shingle_join.shingle_sets(pa.RecordBatch.from_pydict({"text": [text]}), 4)[0] % np.uint64(len(levels))]
+    assert found(phrase).min() > np.quantile(found(rows[500][1]), 0.99)
+
+
 def test_matches_equal_a_search_for_every_window(spark):
     docs = list(enumerate(texts(9)))
     items = [(k, " ".join((t or "").split()[3:30])) for k, t in docs[7::5]] + [(900, "One"), (901, None), (902, "A  b, C d"), (903, "absent words")]
