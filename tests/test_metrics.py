@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kedai.plans import gofood_reports as g
 
@@ -157,20 +158,35 @@ def test_flatten_histograms_positions(spark, data_root):
     assert got == want
 
 
-def test_many_responses_are_parsed_in_little_memory():
-    """Made-up responses of 40 buckets each."""
-    import json
+def test_many_responses_are_parsed_in_little_memory(spark):
+    """Made-up responses of 40 buckets each; no Python worker takes part."""
     import tracemalloc
 
-    import pyarrow as pa
-
     from kedai.sources import histograms
     buckets = [{"key": k, "doc_count": k, "sum": {"value": k / 2}} for k in range(1, 41)]
-    bodies = pa.array([json.dumps({"responses": [{"status": 200, "aggregations": {"a": {"buckets": buckets}}}]}), None] * 1500)
+    body = json.dumps({"responses": [{"status": 200, "aggregations": {"a": {"buckets": buckets}}}]})
+    bodies = spark.createDataFrame(list(enumerate([body, None] * 1500)), "i int, body string")
     tracemalloc.start()
-    parsed = histograms._parse_batch.func(bodies)
+    parsed = bodies.select("i", histograms.parsed_response(F.col("body")).alias("p"))
+    assert "EvalPython" not in parsed._jdf.queryExecution().executedPlan().toString()
+    assert parsed.where("p.status is null or size(p.buckets) = 40").count() == 3000
+    last = {r.i: r.p.asDict(recursive=True) for r in parsed.where("i >= 2998").collect()}
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 5_000_000
-    assert len(parsed) == 3000 and parsed[2998]["buckets"][39].as_py() == {"key": 40, "doc_count": 40, "value": 20.0}
-    assert parsed[2999].as_py() == {"status": None, "total": None, "has_buckets": None, "buckets": None}
+    assert last[2998]["buckets"][39] == {"key": 40, "doc_count": 40, "value": 20.0}
+    assert last[2999] == {"status": None, "total": None, "has_buckets": None, "buckets": None}
+
+
+def test_first_buckets_in_written_order_count(spark):
+    """Made-up responses with odd members: names within texts, buckets without an array, values of other types."""
+    from kedai.sources import histograms
+    odd = {"responses": [{"status": 200, "hits": {"total": 7}, "note": 'a","buckets":[1]', "z": [{"buckets": {"k": 1}}, {"buckets": [
+        5, {"key": 1.5e12, "doc_count": "3", "n": '{"value":9}', "p": {"q": 1}, "s": {"value": "2.5"}, "a": {"value": 4}},
+        {"key": None, "s": {"value": None}, "t": {"value": 4}}]}], "buckets": [{"key": 3}]}]}
+    bodies = [json.dumps(odd, indent=2), json.dumps(odd)[:-1], '{"responses":[]}']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    got = [r.p for r in rows.select("i", histograms.parsed_response(F.col("body")).alias("p")).orderBy("i").collect()]
+    assert (got[0].status, got[0].total, got[0].has_buckets) == (200, 7, True)
+    assert [tuple(b) for b in got[0].buckets] == [(None, None, None), (1_500_000_000_000, 3, 2.5), (None, None, None)]
+    assert [tuple(p) for p in got[1:]] == [(None, None, None, None)] * 2
