@@ -8,6 +8,7 @@ import pytest
 
 from kedai.operators import publish, roster
 from kedai.plans import grab_reports, outputs, roster_reports, shopee_reports, warehouse_jobs
+from kedai.sinks import write_reports
 from kedai.sources import reports
 
 LEDGER = ("source_file string, source_row long, landed_at timestamp_ntz, merchant_name string, merchant_id string, store_name string, store_id string, "
@@ -80,6 +81,24 @@ def test_full_runs_keep_versions_and_chosen_merchants_replace_their_own(spark, t
     assert before == {f for _, _, names in os.walk(other) for f in names} and "v=00000002" not in os.listdir(out)
 
 
+def test_the_index_needs_no_report_to_be_opened(spark, tables, tmp_path):
+    out = f"{tmp_path}/reports"
+    index = outputs.write_merchant_reports(spark, tables, out)
+    assert index.inputFiles() and all("/v=00000000/platform=" not in f for f in index.inputFiles())
+
+
+def test_reports_without_an_index_stay_listed(spark, tables, tmp_path):
+    rows, out = outputs.report_rows(spark, tables), f"{tmp_path}/reports"
+    write_reports(spark, rows, out, outputs.REPORT_KEYS)
+    index = outputs.write_merchant_reports(spark, tables, out, ["A1"])
+    assert sorted(map(str, index.collect())) == sorted(map(str, outputs.report_index(rows).select("report.*", "row_count", "net_sales").collect()))
+
+
+def test_orders_are_not_sent_through_the_driver_to_find_their_merchant(spark, tables):
+    plan = shopee_reports.shopee_merged_master(spark, tables)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.splitlines()[1].strip(" +-:").startswith("ShuffledHashJoin [source_file") and "BuildRight" in plan.splitlines()[1]
+
+
 def test_shopee_sheet(spark, tables, tmp_path):
     rows = sorted(shopee_reports.publish_shopee_sheet(spark, tables).collect(), key=lambda r: r.transaction_id)
     assert [(r.month, r.transaction_id, r.complete_time, r.notes, r.net_sales, r.surcharge_fee, r.revenue, r.move_to_oe_op) for r in rows] == [
