@@ -57,6 +57,13 @@ def test_grab_baseline_worked_example(spark):
     assert sum(r["Omzet Bulan ke-1"] + r["Omzet Bulan ke-2"] for r in wide) == 60001
 
 
+def test_platform_summary_starts_no_python_worker(spark):
+    combined = spark.sql("select 'GoFood' aplikasi, 's' row_id, 1 month_no, 30L sales, 3L orders")
+    summary = baseline.platform_summary(combined, 2)
+    assert "ExistingRDD" not in summary._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in summary.collect()} == {("grab", 0, 0, 0), ("shopee", 0, 0, 0), ("go", 1, 15, 2)}
+
+
 def test_combine_aligns_by_month_number(spark):
     grab = spark.createDataFrame([("A", "GrabFood", 1, 10, 1, 5.0, 1), ("A", "GrabFood", 2, 0, 0, 5.0, 1)],
                                  "merchant string, aplikasi string, month_no int, sales long, orders long, "
