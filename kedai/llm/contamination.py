@@ -3,7 +3,9 @@
 Documents are taken in shards.  A shard's words become one long sequence whose
 suffixes are sorted; every suffix of every benchmark item is then placed in
 that order by binary search, which gives the places where it occurs word for
-word.  The benchmark goes to the tasks in blocks of bounded size.
+word.  Only stretches in which each two neighbours are also neighbours in an item
+are sorted; no match lies elsewhere.  The benchmark goes to the tasks in blocks of
+bounded size.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.catalog import table
-from kedai.llm.words import PLAIN, slices, word_hashes
+from kedai.llm.words import PLAIN, mixed, slices, word_hashes
 
 #: Words in a match; shorter items match as a whole.
 WINDOW = 10
@@ -77,11 +79,34 @@ def _windows(items: list[tuple[int | None, np.ndarray]]) -> tuple[np.ndarray, np
     return np.concatenate(rows), np.array(lengths, np.int64), np.array(owner, np.int64)
 
 
+def _neighbours(words: np.ndarray, size: int) -> np.ndarray:
+    """For each word but the last, a number below ``size``, a power of two, that it and the next word give."""
+    return (mixed(words[:-1] * np.uint64(3) + words[1:]) & np.uint64(size - 1)).astype(np.int64)
+
+
 def prepared(items: list[tuple[int | None, np.ndarray]]) -> tuple[np.ndarray, ...]:
-    """The distinct words of all windows, sorted, then each window as positions among them, its length and its item."""
+    """The distinct words of all windows, sorted, then each window as positions among them, its length and its item.
+
+    Last come flags for the neighbours in items, at most one in eight set.
+    """
     windows, lengths, owner = _windows(items)
     vocabulary = np.unique(windows)
-    return vocabulary, np.searchsorted(vocabulary, windows).astype(np.int64), lengths, owner
+    flags = np.zeros(1 << (8 * sum(len(words) for _, words in items)).bit_length(), bool)
+    for _, words in items:
+        flags[_neighbours(words, len(flags))] = True
+    return vocabulary, np.searchsorted(vocabulary, windows).astype(np.int64), lengths, owner, flags
+
+
+def _stretches(words: np.ndarray, bounds: np.ndarray, flags: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches of at least ``least`` words begin in which all neighbours have a flag, and their sizes.
+
+    None crosses the ``bounds`` of texts.
+    """
+    joined = np.append(False, flags[_neighbours(words, len(flags))])
+    joined[bounds[bounds < len(words)]] = False
+    heads = np.flatnonzero(~joined)
+    sizes = np.diff(np.append(heads, len(words)))
+    return heads[sizes >= least], sizes[sizes >= least]
 
 
 def matches_in(texts: pa.Array, items: list[tuple[int | None, np.ndarray]], searched: tuple[np.ndarray, ...]) -> tuple[np.ndarray, list[list[dict]]]:
@@ -91,22 +116,29 @@ def matches_in(texts: pa.Array, items: list[tuple[int | None, np.ndarray]], sear
     """
     words, bounds = word_hashes(texts, PLAIN)
     out: list[list[dict]] = [[] for _ in range(len(texts))]
-    vocabulary, windows, lengths, owner = searched
+    vocabulary, windows, lengths, owner, flags = searched
     if not len(words) or not len(windows):
         return np.diff(bounds), out
-    # A separator of its own ends each text, so no match crosses texts.
-    ids = np.searchsorted(vocabulary, words)
-    ids[vocabulary[np.minimum(ids, len(vocabulary) - 1)] != words] = len(vocabulary)
-    text = np.full(len(words) + len(texts), len(vocabulary) + 1, np.int64)
-    owner_text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    text[np.arange(len(words)) + owner_text] = ids
+    heads, sizes = _stretches(words, bounds, flags, int(lengths.min()))
+    if not len(heads):
+        return np.diff(bounds), out
+    # A separator ends each stretch, so no match crosses stretches or texts.
+    slot = np.arange(sizes.sum()) + np.repeat(np.arange(len(heads)), sizes)
+    chosen = np.arange(sizes.sum()) + np.repeat(heads - np.cumsum(sizes) + sizes, sizes)
+    ids = np.searchsorted(vocabulary, words[chosen])
+    ids[vocabulary[np.minimum(ids, len(vocabulary) - 1)] != words[chosen]] = len(vocabulary)
+    text = np.full(len(slot) + len(heads), len(vocabulary) + 1, np.int64)
+    text[slot] = ids
+    # Places count all words, and one more between texts.
+    place = np.zeros(len(text), np.int64)
+    place[slot] = chosen + np.repeat(np.arange(len(texts)), np.diff(bounds))[chosen]
     order = suffix_order(text, WINDOW)
     low, high = occurrences(np.append(text, np.full(WINDOW, -1)), order, windows, lengths)
     count = high - low
-    at = order[np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
+    at = place[order[np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]]
     item, length = np.repeat(owner, count), np.repeat(lengths, count)
-    place = np.lexsort((at, item))
-    at, item, length = at[place], item[place], length[place]
+    by_item = np.lexsort((at, item))
+    at, item, length = at[by_item], item[by_item], length[by_item]
     if len(at):
         # Overlapping windows of an item are one match.
         fresh = np.append(True, (item[1:] != item[:-1]) | (at[1:] > at[:-1] + length[:-1]))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kedai.llm.words import PLAIN, slices, word_hashes
+from kedai.llm.words import PLAIN, slices, stem_hashes
 
 #: Hashed features of a scorer; the last weight is the intercept.
 BUCKETS = 1 << 18
@@ -21,12 +21,16 @@ def word_buckets(texts: pa.Array, codes: np.ndarray = PLAIN, stems: tuple[int, .
     """The distinct hashed words of each text, and their beginnings of as many bytes as ``stems`` says."""
     out = []
     for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-        own = []
-        for reach in (None, *stems):
-            words, bounds = word_hashes(part.column(0), codes, reach)
-            hashed = (words % np.uint64(BUCKETS)).astype(np.int32)
-            own.append([np.unique(hashed[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)])
-        out += own[0] if len(own) == 1 else [np.unique(np.concatenate(x)) for x in zip(*own, strict=True)]
+        words, bounds, begun = stem_hashes(part.column(0), codes, stems)
+        # One sort serves all texts: each value has its text's number above the bucket.
+        text = np.repeat(np.arange(len(part)) * BUCKETS, np.diff(bounds))
+        hashed = [text + (words % np.uint64(BUCKETS)).astype(np.int64)]
+        hashed += [text[which] + (stem % np.uint64(BUCKETS)).astype(np.int64) for which, stem in begun]
+        values = np.sort(np.concatenate(hashed))
+        values = values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+        ends = np.searchsorted(values, np.arange(len(part) + 1) * BUCKETS).tolist()
+        buckets = (values % BUCKETS).astype(np.int32)
+        out += [buckets[i:j] for i, j in zip(ends[:-1], ends[1:], strict=True)]
     return out
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kedai.llm.frames import Scratch
-from kedai.llm.words import PLAIN, slices, word_hashes
+from kedai.llm.words import PLAIN, distinct, slices, word_hashes
 
 MARGINS = ("source", "lang", "topic")
 TOPIC_BITS = 3
@@ -28,11 +28,14 @@ def profile(texts: pa.Array) -> pa.Array:
     tokens, topics = [], []
     for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
         words, bounds = word_hashes(part.column(0), PLAIN)
-        for i, j in zip(bounds[:-1], bounds[1:], strict=True):
-            own = np.unique(words[i:j])
-            sides = [2 * int(((own >> np.uint64(40 + b)) & np.uint64(1)).sum()) > len(own) for b in range(TOPIC_BITS)]
-            tokens.append(int(j - i))
-            topics.append(sum(s << b for b, s in enumerate(sides)))
+        tokens.append(np.diff(bounds))
+        own, bounds = distinct(words, bounds)
+        topic = np.zeros(len(part), np.int32)
+        for b in range(TOPIC_BITS):
+            above = np.append(0, np.cumsum((own >> np.uint64(40 + b)) & np.uint64(1), dtype=np.int64))[bounds]
+            topic += (2 * np.diff(above) > np.diff(bounds)).astype(np.int32) << b
+        topics.append(topic)
+    tokens, topics = np.concatenate([np.empty(0, np.int64), *tokens]), np.concatenate([np.empty(0, np.int32), *topics])
     return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(topics, pa.int32())], ["tokens", "topic"])
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kedai.llm.frames import Scratch, few_rows
 from kedai.llm.graph import components
-from kedai.llm.words import SPACED, mixed, slices, window_hashes, word_hashes
+from kedai.llm.words import SPACED, distinct, mixed, slices, window_hashes, word_hashes
 
 #: Hashed counters that tell common shingles from rare ones; rows carry so many of them each.
 COUNTERS, PART = 1 << 22, 1 << 13
@@ -62,11 +62,7 @@ def shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndar
         whole[bounds[i]] = True
         hashes[bounds[i]] = window_hashes(words[bounds[i]:bounds[i + 1]], int(counts[i]))[0]
     values, bounds = hashes[whole], np.append(0, np.cumsum(whole))[bounds]
-    for i, j in zip(bounds[:-1], bounds[1:], strict=True):
-        values[i:j].sort()
-    fresh = np.append(True, values[1:] != values[:-1])[:len(values)]
-    fresh[bounds[:-1][np.diff(bounds) > 0]] = True
-    return values[fresh], np.append(0, np.cumsum(fresh))[bounds]
+    return distinct(values, bounds)
 
 
 def set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -330,9 +326,10 @@ def node_groups(docs: DataFrame, width: int, percent: int, levels: np.ndarray, s
     most = placed.groupBy("family").agg(F.mode("root", True).alias("most"))
     x, y = placed.join(most, "family").where("root <> most").alias("x"), placed.alias("y")
     within = x.join(y, F.expr(f"x.family = y.family and x.root <> y.root and {_may_link(percent)}"))
-    crossed = tiles.join(placed.select("node", "family"), "node")
-    most = scratch.keep(crossed.groupBy("tile").agg(F.mode("family", True).alias("most"), F.min("family").alias("low"), F.max("family").alias("high"))
-                        .where("low <> high").select("tile", "most"))
+    # Few tiles have more than one family, and only those need the costly count of each.
+    mixed_tiles = scratch.keep(tiles.join(families, "node").groupBy("tile").agg(F.min("family").alias("low"), F.max("family").alias("high"))
+                               .where("low <> high").select("tile"))
+    most = scratch.keep(tiles.join(mixed_tiles, "tile").join(families, "node").groupBy("tile").agg(F.mode("family", True).alias("most")))
     crossed = tiles.join(most, "tile").join(placed, "node")
     x, y = crossed.where("family <> most").alias("x"), crossed.alias("y")
     across = x.join(y, F.expr(f"x.tile = y.tile and x.family <> y.family and x.root <> y.root and {_may_link(percent)}"))

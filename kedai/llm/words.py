@@ -73,11 +73,18 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0]:offsets[-1]]
 
 
-def word_hashes(texts: pa.Array, codes: np.ndarray, reach: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words in order, and where each text's words begin and end.
 
-    Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.  With ``reach``,
-    only so many first bytes of each word count.
+    Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+    return stem_hashes(texts, codes, ())[:2]
+
+
+def stem_hashes(texts: pa.Array, codes: np.ndarray, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """As ``word_hashes``, and for each of ``stems`` which words have more bytes, with the hashes of their first so many.
+
+    A beginning has the hash of the word that consists of it.
     """
     offsets, data = _bytes_of(texts)
     code = codes[data]
@@ -90,17 +97,30 @@ def word_hashes(texts: pa.Array, codes: np.ndarray, reach: int | None = None) ->
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-    if reach:
-        ends = np.minimum(ends, starts + reach - 1)
-    out = np.empty(len(starts), np.uint64)
+    longer = [np.flatnonzero(ends - starts >= size) for size in stems]
+    out, begun = np.empty(len(starts), np.uint64), [np.empty(len(x), np.uint64) for x in longer]
     cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), STRETCH)), len(starts)))
     for i, j in zip(cuts[:-1], cuts[1:], strict=True):
         a, b = starts[i], ends[j - 1] + 1
         up, down = _powers(1 << int(max(b - a, STRETCH) - 1).bit_length())
         total = np.zeros(b - a + 1, np.uint64)
         np.cumsum(code[a:b] * up[:b - a], out=total[1:])
-        out[i:j] = (total[ends[i:j] + 1 - a] - total[starts[i:j] - a]) * down[starts[i:j] - a]
-    return mixed(out), np.searchsorted(starts, offsets)
+        at = starts[i:j] - a
+        out[i:j] = (total[ends[i:j] + 1 - a] - total[at]) * down[at]
+        for size, which, hashes in zip(stems, longer, begun, strict=True):
+            p, q = np.searchsorted(which, (i, j))
+            at = starts[which[p:q]] - a
+            hashes[p:q] = (total[at + size] - total[at]) * down[at]
+    return mixed(out), np.searchsorted(starts, offsets), [(which, mixed(hashes)) for which, hashes in zip(longer, begun, strict=True)]
+
+
+def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of each text, and where each text's begin and end; sorts ``values`` in place."""
+    for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        values[i:j].sort()
+    fresh = np.append(True, values[1:] != values[:-1])[:len(values)]
+    fresh[bounds[:-1][np.diff(bounds) > 0]] = True
+    return values[fresh], np.append(0, np.cumsum(fresh))[bounds]
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -35,6 +35,30 @@ def test_word_hashes_match_words_across_slices():
     assert found[0] == found[2] == found[4] == found[6] and len(set(found.tolist())) == 4
 
 
+def test_word_beginnings_count_once_and_cost_no_further_pass(monkeypatch):
+    passes, read = [], words._bytes_of
+    monkeypatch.setattr(words, "_bytes_of", lambda texts: passes.append(len(texts)) or read(texts))
+    texts = ["Wonderful wonder, wonders", None, "", "abcde abcdef é", "abcde"]
+    found = linear.word_buckets(pa.array(texts), stems=(5, 6))
+    # Once to cut the column into slices and once to hash it.
+    assert passes == [5, 5]
+    begun = [" ".join({w[:k] for w in re.findall("[a-zé]+", (t or "").lower()) for k in (5, 6, None)}) for t in texts]
+    assert [b.tolist() for b in found] == [b.tolist() for b in linear.word_buckets(pa.array(begun))]
+    assert [len(b) for b in found] == [4, 0, 0, 3, 1]
+
+
+def test_only_text_like_the_benchmark_is_sorted(monkeypatch):
+    ordered, order = [], contamination.suffix_order
+    monkeypatch.setattr(contamination, "suffix_order", lambda text, depth: ordered.append(len(text)) or order(text, depth))
+    items = [(k, words.word_hashes(pa.array([t]), words.PLAIN)[0]) for k, t in enumerate([" ".join(prose(7).split()[20:35]), "one two"])]
+    # Matches that touch are one match, also where no item has the words at the border side by side.
+    texts = pa.array([*(prose(i, 2000) for i in range(20)), prose(7), "so one two one two"])
+    counts, found = contamination.matches_in(texts, items, contamination.prepared(items))
+    assert counts[-1] == 5 and found[-1] == [{"item_id": 1, "start": 1, "length": 4}]
+    assert found[-2] == [{"item_id": 0, "start": 20, "length": 15}]
+    assert sum(ordered) < sum(counts) / 4
+
+
 def test_similar_texts_share_a_component(docs):
     got = {(r.doc_id, r.component_id) for r in shingle_join.link_similar(docs).collect()}
     assert {(30, 3), (31, 3), (3, 3), (32, 32), (33, 33), (34, 34), (35, 35), (None, None)} <= got
